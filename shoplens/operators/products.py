@@ -196,7 +196,7 @@ def review_rating_summary(reviews_with_category: DataFrame) -> DataFrame:
         F.avg("rating").alias("mean_rating"),
         (F.avg("verified_purchase") * F.lit(100.0)).alias("verified_pct"),
         F.sum("helpful_votes").cast("bigint").alias("helpful_votes"),
-        F.count_if(text.isNull() | text.rlike(r"(?U)^\s*$")).cast("bigint").alias("blank_text"),
+        F.count_if(text.isNull() | text.rlike(r"^[\s\p{Z}]*$")).cast("bigint").alias("blank_text"),
     )
 
 

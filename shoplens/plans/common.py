@@ -54,3 +54,92 @@ class Inputs:
 
     def out(self, *parts: str) -> str:
         return output_path(self.spark, *parts)
+
+
+# Reference SQL (DuckDB) for the jobs' results, over views named after the raw
+# tables. This prelude states the cleaning rules once; each job's SQL appends
+# its own common table expressions (", name AS (...)") or a final SELECT.
+TABLES_SQL = """
+WITH
+line_versions AS (
+    SELECT * EXCLUDE (_rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY transaction_id, line_no ORDER BY ingested_at DESC) AS _rn
+        FROM order_lines) t
+    WHERE _rn = 1
+),
+cur AS (
+    SELECT transaction_id, line_no, customer_id, product_id, transaction_ts, quantity, unit_price,
+           total_amount, discount_applied, lower(trim(status)) AS status, payment_method, shipping_cost,
+           CAST(year(transaction_ts) AS INTEGER) AS year,
+           CAST(month(transaction_ts) AS INTEGER) AS month,
+           CAST(quarter(transaction_ts) AS INTEGER) AS quarter,
+           CAST(hour(transaction_ts) AS INTEGER) AS hour,
+           strftime(transaction_ts, '%Y-%m') AS year_month,
+           CAST(isodow(transaction_ts) - 1 AS INTEGER) AS day_of_week,
+           dayname(transaction_ts) AS day_of_week_name,
+           CAST(CASE WHEN transaction_ts IS NULL THEN NULL WHEN isodow(transaction_ts) >= 6 THEN 1 ELSE 0 END
+                AS INTEGER) AS is_weekend
+    FROM line_versions
+),
+done_any AS (SELECT * FROM cur WHERE status = 'completed'),
+done AS (SELECT * FROM done_any WHERE transaction_ts IS NOT NULL),
+shopper_versions AS (
+    SELECT * EXCLUDE (_rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) AS _rn
+        FROM shoppers) t
+    WHERE _rn = 1
+),
+shop AS (
+    SELECT customer_id, signup_date, age,
+           CASE WHEN lower(trim(gender)) IN ('m', 'male') THEN 'M'
+                WHEN lower(trim(gender)) IN ('f', 'female') THEN 'F'
+                WHEN lower(trim(gender)) = 'non-binary' THEN 'Non-binary'
+                WHEN lower(trim(gender)) = 'prefer not to say' THEN 'Prefer not to say' END AS gender,
+           upper(trim(country)) AS country, segment, is_churned, lifetime_value, email_opt_in, has_app,
+           updated_at
+    FROM shopper_versions
+),
+spelling_counts AS (
+    SELECT trim(category) AS spelling, count(*) AS n FROM products WHERE category IS NOT NULL GROUP BY 1
+),
+spelling AS (
+    SELECT lower(spelling) AS category_key, spelling AS category_clean FROM (
+        SELECT *, row_number() OVER (PARTITION BY lower(spelling) ORDER BY n DESC, spelling) AS _rn
+        FROM spelling_counts) t
+    WHERE _rn = 1
+),
+prod AS (
+    SELECT p.product_id, p.product_name, s.category_clean AS category, p.brand, p.price, p.avg_rating,
+           p.num_ratings, p.stock_quantity, p.discount_pct, p.is_featured, p.weight_kg
+    FROM products p LEFT JOIN spelling s ON lower(trim(p.category)) = s.category_key
+),
+sess AS (
+    SELECT session_id, customer_id, session_start, lower(trim(device)) AS device, channel, duration_seconds,
+           pages_viewed, converted, bounced, cart_additions,
+           CAST(year(session_start) AS INTEGER) AS year,
+           CAST(month(session_start) AS INTEGER) AS month,
+           strftime(session_start, '%Y-%m') AS year_month,
+           CAST(isodow(session_start) - 1 AS INTEGER) AS day_of_week,
+           CAST(hour(session_start) AS INTEGER) AS hour,
+           CAST(CASE WHEN isodow(session_start) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend
+    FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY ingested_at) AS _rn
+          FROM web_sessions) t
+    WHERE _rn = 1
+),
+rev AS (
+    SELECT * EXCLUDE (_rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY review_date) AS _rn FROM reviews) t
+    WHERE _rn = 1
+)
+"""
+
+
+def pct_sql(num: str, den: str) -> str:
+    """100 * num / den in doubles, as the jobs compute percents."""
+    return f"(100.0::DOUBLE * ({num}) / ({den}))"
+
+
+def round_sql(expr: str, digits: int = 2) -> str:
+    """Halves-to-even rounding of a double on its scaled binary value."""
+    scale = 10 ** digits
+    return f"(round_even(({expr})::DOUBLE * {scale}, 0) / {scale})"
