@@ -143,3 +143,19 @@ def round_sql(expr: str, digits: int = 2) -> str:
     """Halves-to-even rounding of a double on its scaled binary value."""
     scale = 10 ** digits
     return f"(round_even(({expr})::DOUBLE * {scale}, 0) / {scale})"
+
+
+def correlation_sql(source: str, cols, digits: int | None = None, with_n: bool = True) -> str:
+    """SELECT of Pearson r for every ordered pair of ``cols`` over rows of ``source`` where both are present."""
+    parts = []
+    for a in cols:
+        for b in cols:
+            y, x = f"{a}::DOUBLE", f"{b}::DOUBLE"
+            valid = f"regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0"
+            value = "1.0::DOUBLE" if a == b else f"regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x}))"
+            r = f"CASE WHEN {valid} THEN {value} END"
+            if digits is not None:
+                r = round_sql(r, digits)
+            n = f", regr_count({y}, {x}) AS n" if with_n else ""
+            parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {r} AS r{n} FROM {source}")
+    return "\nUNION ALL\n".join(parts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import customers
-from shoplens.plans.common import Inputs
+from shoplens.plans.common import TABLES_SQL, Inputs, pct_sql, round_sql
 from shoplens.sources.sinks import write_parquet
 
 
@@ -80,3 +80,156 @@ def customer_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, df in outputs.items():
         write_parquet(df, inp.out("reports", "customers", name))
     return customers.repurchase_headline(inp.raw.shoppers, done, inp.raw.web_sessions)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_COHORT = """
+, buyer_lines AS (SELECT * FROM done WHERE customer_id IS NOT NULL),
+cohorts AS (SELECT customer_id, min(year_month) AS cohort_month FROM buyer_lines GROUP BY customer_id),
+tagged AS (
+    SELECT l.*, c.cohort_month, l.year_month = c.cohort_month AS is_new
+    FROM buyer_lines l JOIN cohorts c USING (customer_id))
+"""
+
+FIRST_PURCHASE_COHORT_SQL = TABLES_SQL + _COHORT + """
+SELECT transaction_id, line_no, customer_id, year_month, cohort_month, is_new FROM tagged
+"""
+
+_NEW_VS_RETURNING = _COHORT + f"""
+, nvr AS (
+    SELECT year_month, sum(total_amount)::DOUBLE AS gmv,
+           coalesce(sum(total_amount) FILTER (WHERE is_new), 0)::DOUBLE AS new_gmv,
+           (sum(total_amount) - coalesce(sum(total_amount) FILTER (WHERE is_new), 0))::DOUBLE AS returning_gmv,
+           {pct_sql("coalesce(sum(total_amount) FILTER (WHERE is_new), 0)::DOUBLE", "sum(total_amount)::DOUBLE")}
+               AS new_gmv_pct,
+           count(DISTINCT transaction_id) AS orders, count(DISTINCT customer_id) AS buyers,
+           count(DISTINCT transaction_id) FILTER (WHERE is_new) AS new_orders,
+           count(DISTINCT customer_id) FILTER (WHERE is_new) AS new_buyers
+    FROM tagged GROUP BY year_month)
+"""
+
+NEW_VS_RETURNING_SQL = TABLES_SQL + _NEW_VS_RETURNING + "SELECT * FROM nvr"
+
+NEW_CUSTOMER_SUMMARY_SQL = TABLES_SQL + _NEW_VS_RETURNING + """
+SELECT count(*) AS months, avg(new_gmv_pct) AS mean_new_gmv_pct, avg(new_buyers) AS mean_new_buyers,
+       avg(buyers) AS mean_buyers
+FROM nvr
+"""
+
+_RETENTION = f"""
+, active_months AS (SELECT DISTINCT customer_id, year_month FROM done WHERE customer_id IS NOT NULL),
+first_months AS (SELECT customer_id, min(year_month) AS cohort_month FROM active_months GROUP BY customer_id),
+periods AS (
+    SELECT a.customer_id, f.cohort_month,
+           CAST(floor(datediff('day', CAST(f.cohort_month || '-01' AS DATE), CAST(a.year_month || '-01' AS DATE))
+                      / 30) AS INTEGER) AS period
+    FROM active_months a JOIN first_months f USING (customer_id)),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first_months GROUP BY cohort_month),
+retention AS (
+    SELECT p.cohort_month, p.period, count(DISTINCT p.customer_id) AS active, s.cohort_size,
+           {pct_sql('count(DISTINCT p.customer_id)', 's.cohort_size')} AS retention_pct
+    FROM periods p JOIN sizes s USING (cohort_month)
+    WHERE p.period <= 12
+    GROUP BY p.cohort_month, p.period, s.cohort_size)
+"""
+
+COHORT_RETENTION_SQL = TABLES_SQL + _RETENTION + "SELECT * FROM retention"
+
+RETENTION_SUMMARY_SQL = TABLES_SQL + _RETENTION + """
+, wanted AS (SELECT * FROM (VALUES (1), (3), (6)) t(period))
+SELECT CAST(w.period AS INTEGER) AS period, avg(r.retention_pct) AS mean_retention_pct,
+       count(r.cohort_month) AS cohorts
+FROM wanted w LEFT JOIN retention r USING (period) GROUP BY w.period
+"""
+
+REPURCHASE_INTERVALS_SQL = TABLES_SQL + """
+SELECT customer_id, count(DISTINCT transaction_id) AS orders, min(transaction_ts) AS first_order,
+       max(transaction_ts) AS last_order, sum(total_amount)::DOUBLE AS spend,
+       CASE WHEN count(DISTINCT transaction_id) > 1
+            THEN (datediff('second', min(transaction_ts), max(transaction_ts)) // 86400)::DOUBLE
+                 / (count(DISTINCT transaction_id) - 1) END AS mean_interval_days
+FROM done WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+ORDER_COUNT_DISTRIBUTION_SQL = TABLES_SQL + """
+SELECT orders, count(*) AS customers FROM (
+    SELECT customer_id, count(DISTINCT transaction_id) AS orders
+    FROM done WHERE customer_id IS NOT NULL GROUP BY customer_id) t
+WHERE orders BETWEEN 1 AND 20 GROUP BY orders
+"""
+
+LTV_DISTRIBUTION_SQL = TABLES_SQL + """
+, v AS (SELECT lifetime_value::DOUBLE AS ltv FROM shop WHERE lifetime_value IS NOT NULL),
+st AS (SELECT quantile_cont(ltv, 0.95) AS cap, avg(ltv) AS mean, quantile_cont(ltv, 0.5) AS median FROM v),
+capped AS (SELECT least(ltv, (SELECT cap FROM st)) AS x FROM v),
+rng AS (SELECT min(x) AS lo, max(x) AS hi FROM capped),
+binned AS (
+    SELECT CASE WHEN rng.hi = rng.lo THEN 1
+                ELSE least(CAST(floor((x - rng.lo) / ((rng.hi - rng.lo) / 50.0::DOUBLE)) AS INTEGER) + 1, 50)
+           END AS bin
+    FROM capped, rng),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 51))
+SELECT bins.bin, rng.lo + (bins.bin - 1) * ((rng.hi - rng.lo) / 50.0::DOUBLE) AS lower,
+       CASE WHEN bins.bin = 50 THEN rng.hi ELSE rng.lo + bins.bin * ((rng.hi - rng.lo) / 50.0::DOUBLE) END AS upper,
+       (SELECT count(*) FROM binned b WHERE b.bin = bins.bin) AS n, st.cap, st.mean, st.median
+FROM bins, rng, st
+"""
+
+LTV_BY_SEGMENT_SQL = TABLES_SQL + """
+SELECT segment, count(*) AS shoppers, avg(lifetime_value::DOUBLE) AS mean_ltv,
+       quantile_cont(lifetime_value::DOUBLE, 0.5) AS median_ltv
+FROM shop GROUP BY segment
+"""
+
+LTV_CONCENTRATION_SQL = TABLES_SQL + f"""
+, p AS (SELECT quantile_cont(lifetime_value::DOUBLE, 0.9) AS p90 FROM shop)
+SELECT p90, count(*) FILTER (WHERE lifetime_value::DOUBLE >= p90) AS top_shoppers,
+       {pct_sql("coalesce(sum(lifetime_value) FILTER (WHERE lifetime_value::DOUBLE >= p90), 0)::DOUBLE",
+                "sum(lifetime_value)::DOUBLE")} AS top_share_pct
+FROM shop, p GROUP BY p90
+"""
+
+CHURN_PROFILE_SQL = TABLES_SQL + f"""
+SELECT is_churned, count(*) AS shoppers, {round_sql('avg(age)')} AS mean_age,
+       {round_sql('avg(lifetime_value::DOUBLE)')} AS mean_ltv, {round_sql('avg(email_opt_in)')} AS email_opt_in_rate,
+       {round_sql('avg(has_app)')} AS has_app_rate
+FROM shop GROUP BY is_churned
+"""
+
+CHURN_RATES_SQL = TABLES_SQL + """
+, g AS (
+    SELECT 'country' AS dimension, country AS value, count(*) AS shoppers, avg(is_churned) AS churn_rate
+    FROM shop GROUP BY country
+    UNION ALL
+    SELECT 'segment', segment, count(*), avg(is_churned) FROM shop GROUP BY segment
+    UNION ALL
+    SELECT 'overall', NULL, count(*), avg(is_churned) FROM shop)
+SELECT dimension, value, shoppers, churn_rate,
+       CAST(row_number() OVER (PARTITION BY dimension ORDER BY churn_rate DESC NULLS LAST, value ASC NULLS LAST)
+            AS INTEGER) AS rank
+FROM g
+"""
+
+CUSTOMER_COVERAGE_SQL = TABLES_SQL + """
+, r AS (SELECT DISTINCT customer_id FROM shoppers WHERE customer_id IS NOT NULL),
+b AS (SELECT DISTINCT customer_id FROM done_any WHERE customer_id IS NOT NULL),
+w AS (SELECT DISTINCT customer_id FROM web_sessions WHERE customer_id IS NOT NULL)
+SELECT (SELECT count(*) FROM r) AS registered, (SELECT count(*) FROM b) AS buyers,
+       (SELECT count(*) FROM w) AS browsers,
+       (SELECT count(*) FROM b JOIN r USING (customer_id)) AS buyers_registered,
+       (SELECT count(*) FROM w JOIN r USING (customer_id)) AS browsers_registered,
+       (SELECT count(*) FROM b JOIN w USING (customer_id)) AS buying_browsers
+"""
+
+CUSTOMER_ANALYSIS_REPORT_SQL = TABLES_SQL + f"""
+, pb AS (
+    SELECT customer_id, count(DISTINCT transaction_id) AS orders
+    FROM done WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT (SELECT count(DISTINCT customer_id) FROM shoppers) AS registered, (SELECT count(*) FROM pb) AS buyers,
+       (SELECT count(DISTINCT customer_id) FROM web_sessions) AS browsers,
+       (SELECT count(*) FROM pb WHERE orders = 1) AS one_time_buyers,
+       (SELECT count(*) FROM pb WHERE orders > 1) AS repeat_buyers,
+       {pct_sql('(SELECT count(*) FROM pb WHERE orders > 1)', '(SELECT count(*) FROM pb)')} AS repeat_pct,
+       (SELECT avg(orders) FROM pb) AS mean_orders
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import approx, baskets, products, quality
-from shoplens.plans.common import Inputs
+from shoplens.plans.common import TABLES_SQL, Inputs, correlation_sql, pct_sql
 from shoplens.sources.sinks import write_parquet
 
 PERFORMANCE_VARIABLES = ["avg_rating", "orders", "gmv", "mean_unit_price"]
@@ -105,3 +105,125 @@ def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return approx.approx_monthly_buyers(inp.done(), inp.sessions)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CATEGORY_SALES = """
+, dc AS (SELECT d.*, p.category FROM done_any d LEFT JOIN prod p USING (product_id)),
+cs AS (
+    SELECT category, sum(total_amount)::DOUBLE AS gmv, count(DISTINCT transaction_id) AS orders,
+           CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT product_id) AS products,
+           count(DISTINCT customer_id) AS buyers, avg(unit_price::DOUBLE) AS mean_unit_price,
+           sum(total_amount)::DOUBLE / count(DISTINCT transaction_id) AS aov
+    FROM dc GROUP BY category)
+"""
+
+_PARETO = _CATEGORY_SALES + f"""
+, par AS (
+    SELECT *, sum(share_pct) OVER (ORDER BY gmv DESC, category ASC NULLS LAST
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_share_pct,
+           CAST(row_number() OVER (ORDER BY gmv DESC, category ASC NULLS LAST) AS INTEGER) AS rank
+    FROM (SELECT *, {pct_sql('gmv', 'sum(gmv) OVER ()')} AS share_pct FROM cs) t),
+med AS (SELECT quantile_cont(orders::DOUBLE, 0.5) AS med_orders, quantile_cont(aov, 0.5) AS med_aov FROM cs),
+quad AS (
+    SELECT category, orders, aov, med_orders, med_aov,
+           CASE WHEN orders >= med_orders AND aov >= med_aov THEN 'star'
+                WHEN orders >= med_orders THEN 'volume'
+                WHEN aov >= med_aov THEN 'premium' ELSE 'long_tail' END AS quadrant
+    FROM cs, med)
+"""
+
+CATALOG_SUMMARY_SQL = TABLES_SQL + """
+, sold AS (SELECT DISTINCT product_id FROM cur WHERE product_id IS NOT NULL)
+SELECT (SELECT count(DISTINCT product_id) FROM prod) AS products,
+       (SELECT count(DISTINCT category) FROM prod) AS categories,
+       (SELECT count(*) FROM sold WHERE product_id IN (SELECT product_id FROM prod)) AS sold_products,
+       (SELECT count(*) FROM sold WHERE product_id NOT IN (SELECT product_id FROM prod)) AS orphan_products
+"""
+
+CATEGORY_PARETO_SQL = TABLES_SQL + _PARETO + """
+SELECT category, gmv, orders, units, products, buyers, mean_unit_price, aov, share_pct, cum_share_pct, rank FROM par
+"""
+
+CATEGORY_QUADRANTS_SQL = TABLES_SQL + _PARETO + "SELECT * FROM quad"
+
+PRODUCT_ANALYSIS_REPORT_SQL = TABLES_SQL + _PARETO + """
+SELECT p.category, p.gmv, p.orders, p.share_pct AS gmv_share_pct, p.cum_share_pct,
+       CASE WHEN p.cum_share_pct <= 80 THEN 'A' WHEN p.cum_share_pct <= 95 THEN 'B' ELSE 'C' END AS abc_class,
+       q.quadrant
+FROM par p LEFT JOIN quad q ON p.category IS NOT DISTINCT FROM q.category
+"""
+
+BRAND_CATEGORY_MIX_SQL = TABLES_SQL + f"""
+, bl AS (
+    SELECT d.total_amount, p.brand, p.category FROM done_any d JOIN prod p USING (product_id)
+    WHERE p.brand IS NOT NULL AND p.category IS NOT NULL),
+cell AS (SELECT brand, category, sum(total_amount) AS g FROM bl GROUP BY brand, category),
+brands AS (SELECT brand, sum(g) AS bg FROM cell GROUP BY brand),
+top AS (SELECT brand, bg FROM brands ORDER BY bg DESC, brand LIMIT 10),
+cats AS (SELECT DISTINCT category FROM cell)
+SELECT t.brand, c.category, coalesce(cell.g, 0)::DOUBLE AS gmv,
+       {pct_sql('coalesce(cell.g, 0)::DOUBLE', 't.bg::DOUBLE')} AS pct
+FROM top t CROSS JOIN cats c LEFT JOIN cell ON cell.brand = t.brand AND cell.category = c.category
+"""
+
+DISCOUNT_BANDS_SQL = TABLES_SQL + """
+, b AS (
+    SELECT *, CASE WHEN discount_applied > -1 AND discount_applied <= 0 THEN 1
+                   WHEN discount_applied > 0 AND discount_applied <= 10 THEN 2
+                   WHEN discount_applied > 10 AND discount_applied <= 25 THEN 3
+                   WHEN discount_applied > 25 AND discount_applied <= 51 THEN 4 END AS band_no
+    FROM done_any),
+bands AS (SELECT * FROM (VALUES (1, '(-1,0]'), (2, '(0,10]'), (3, '(10,25]'), (4, '(25,51]')) t(band_no, band))
+SELECT CAST(bands.band_no AS INTEGER) AS band_no, bands.band, count(DISTINCT b.transaction_id) AS orders,
+       avg(b.quantity) AS mean_quantity, avg(b.total_amount::DOUBLE) AS mean_amount,
+       coalesce(sum(b.total_amount), 0)::DOUBLE AS gmv
+FROM bands LEFT JOIN b USING (band_no) GROUP BY bands.band_no, bands.band
+"""
+
+ORDER_BASKETS_SQL = TABLES_SQL + """
+, q AS (
+    SELECT transaction_id, product_id FROM done_any WHERE product_id IS NOT NULL
+    GROUP BY transaction_id, product_id HAVING sum(quantity) > 0),
+pop AS (SELECT product_id, count(*) AS n FROM q GROUP BY product_id),
+top AS (SELECT product_id FROM pop ORDER BY n DESC, product_id LIMIT 50)
+SELECT transaction_id, list_sort(list(DISTINCT product_id)) AS items
+FROM q WHERE product_id IN (SELECT product_id FROM top) GROUP BY transaction_id
+"""
+
+_PERFORMANCE = """
+, pp AS (
+    SELECT product_id, sum(total_amount)::DOUBLE AS gmv, count(DISTINCT transaction_id) AS orders,
+           avg(unit_price::DOUBLE) AS mean_unit_price
+    FROM done_any GROUP BY product_id),
+perf AS (
+    SELECT pp.product_id, pp.gmv, pp.orders, pp.mean_unit_price, p.avg_rating, p.num_ratings, p.category
+    FROM pp LEFT JOIN prod p USING (product_id))
+"""
+
+PRODUCT_PERFORMANCE_SQL = TABLES_SQL + _PERFORMANCE + "SELECT * FROM perf"
+
+RATING_BAND_SALES_SQL = TABLES_SQL + _PERFORMANCE + """
+, b AS (
+    SELECT *, CASE WHEN avg_rating > 0 AND avg_rating <= 2 THEN 1 WHEN avg_rating > 2 AND avg_rating <= 3 THEN 2
+                   WHEN avg_rating > 3 AND avg_rating <= 3.5 THEN 3 WHEN avg_rating > 3.5 AND avg_rating <= 4 THEN 4
+                   WHEN avg_rating > 4 AND avg_rating <= 4.5 THEN 5 WHEN avg_rating > 4.5 AND avg_rating <= 5.1 THEN 6
+              END AS band_no
+    FROM perf),
+bands AS (
+    SELECT * FROM (VALUES (1, '(0,2]'), (2, '(2,3]'), (3, '(3,3.5]'), (4, '(3.5,4]'), (5, '(4,4.5]'),
+                          (6, '(4.5,5.1]')) t(band_no, band))
+SELECT CAST(bands.band_no AS INTEGER) AS band_no, bands.band, count(b.product_id) AS products,
+       avg(b.orders) AS mean_orders
+FROM bands LEFT JOIN b USING (band_no) GROUP BY bands.band_no, bands.band
+"""
+
+PRODUCT_CORRELATIONS_SQL = TABLES_SQL + _PERFORMANCE + correlation_sql("perf", PERFORMANCE_VARIABLES, 3, False)
+
+REVIEW_RATING_SUMMARY_SQL = TABLES_SQL + """
+SELECT p.category, count(*) AS reviews, count(r.rating) AS rated, avg(r.rating) AS mean_rating,
+       avg(r.verified_purchase) * 100.0::DOUBLE AS verified_pct, CAST(sum(r.helpful_votes) AS BIGINT) AS helpful_votes,
+       count(*) FILTER (WHERE r.review_text IS NULL OR regexp_full_match(r.review_text, '[\\s\\p{Z}]*')) AS blank_text
+FROM rev r LEFT JOIN prod p USING (product_id) GROUP BY p.category
+"""
