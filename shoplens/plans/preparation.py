@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning, wide
 from shoplens.operators.quality import exact_copies
-from shoplens.plans.common import Inputs
+from shoplens.plans.common import TABLES_SQL, Inputs
 from shoplens.sources.schemas import RAW_TABLES
 from shoplens.sources.sinks import write_and_read, write_parquet
 
@@ -132,3 +132,56 @@ def curate_retail_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(quality_audit_of(inp), inp.out("audit", "data_quality"))
     report = load_report(inp)
     return write_and_read(report, inp.out("curated", "load_report"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SHOPPER_ATTRS = ", ".join(f"s.{c}" for c in wide.SHOPPER_ATTRIBUTES)
+_PRODUCT_ATTRS = ", ".join(f"p.{c}" for c in wide.PRODUCT_ATTRIBUTES)
+
+LOAD_ORDER_LINES_SQL = TABLES_SQL + "SELECT * FROM cur"
+
+LOAD_SHOPPERS_SQL = TABLES_SQL + "SELECT * FROM shop"
+
+LOAD_PRODUCTS_SQL = TABLES_SQL + "SELECT * FROM prod"
+
+LOAD_WEB_SESSIONS_SQL = TABLES_SQL + "SELECT * FROM sess"
+
+TRANSACTIONS_WIDE_SQL = TABLES_SQL + f"""
+SELECT c.*, {_SHOPPER_ATTRS}, {_PRODUCT_ATTRS}
+FROM cur c LEFT JOIN shop s ON c.customer_id = s.customer_id LEFT JOIN prod p ON c.product_id = p.product_id
+"""
+
+SESSIONS_WIDE_SQL = TABLES_SQL + f"""
+SELECT x.*, {_SHOPPER_ATTRS} FROM sess x LEFT JOIN shop s ON x.customer_id = s.customer_id
+"""
+
+REVIEWS_WIDE_SQL = TABLES_SQL + """
+SELECT r.*, s.segment, s.country, p.category, p.brand, p.price
+FROM rev r LEFT JOIN shop s ON r.customer_id = s.customer_id LEFT JOIN prod p ON r.product_id = p.product_id
+"""
+
+
+def _load_row(table: str, superseded: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, count(*) AS rows_read, "
+        f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) d) AS exact_copies, "
+        f"CAST({superseded} AS BIGINT) AS superseded FROM {table}"
+    )
+
+
+CURATE_RETAIL_TABLES_SQL = "WITH r AS (\n" + "\nUNION ALL\n".join(
+    [
+        _load_row("shoppers", "(SELECT count(*) FROM (SELECT DISTINCT customer_id, updated_at FROM shoppers) v)"
+                              " - (SELECT count(DISTINCT customer_id) FROM shoppers)"),
+        _load_row("products", "0"),
+        _load_row("order_lines", "(SELECT count(*) FROM (SELECT DISTINCT transaction_id, line_no, ingested_at "
+                                 "FROM order_lines) v) - (SELECT count(*) FROM (SELECT DISTINCT transaction_id, "
+                                 "line_no FROM order_lines) k)"),
+        _load_row("web_sessions", "0"),
+        _load_row("reviews", "0"),
+    ]
+) + """
+)
+SELECT table_name, rows_read, exact_copies, superseded, rows_read - exact_copies - superseded AS rows_written FROM r
+"""
