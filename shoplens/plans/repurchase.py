@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import evaluation, features, models
-from shoplens.plans.common import Inputs
+from shoplens.plans.common import TABLES_SQL, Inputs
 from shoplens.sources.sinks import export_csv, write_and_read, write_parquet
 
 MODEL_CLASSES = {
@@ -249,3 +249,123 @@ def repurchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     audience = features.high_intent_audience(scored, data.tx_features(), data.inp.shoppers)
     export_csv(audience, data.inp.out("exports", "high_intent_audience"), bom=False)
     return scored
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TX = """
+, bl AS (SELECT d.*, p.category FROM done d LEFT JOIN prod p USING (product_id) WHERE d.customer_id IS NOT NULL),
+ref AS (SELECT max(transaction_ts) + INTERVAL 1 DAY AS now FROM bl),
+per AS (
+    SELECT customer_id, count(DISTINCT transaction_id) AS orders, sum(total_amount)::DOUBLE AS spend,
+           CAST(sum(quantity) AS BIGINT) AS units,
+           avg(CASE WHEN discount_applied > 0 THEN 1.0 ELSE 0.0 END::DOUBLE) AS discount_rate,
+           count(DISTINCT product_id) AS products, count(DISTINCT category) AS categories,
+           CAST(datediff('second', min(transaction_ts), max(transaction_ts)) // 86400 AS INTEGER) AS days_active,
+           CAST(datediff('second', max(transaction_ts), (SELECT now FROM ref)) // 86400 AS INTEGER) AS recency_days
+    FROM bl GROUP BY customer_id),
+tf AS (
+    SELECT customer_id, orders, spend, spend / orders AS aov, units, discount_rate, products, categories,
+           days_active, recency_days, orders::DOUBLE / greatest(days_active, 1) AS order_rate
+    FROM per)
+"""
+
+_SESSIONS = """
+, sf AS (
+    SELECT customer_id, count(*) AS sessions, avg(duration_seconds) AS mean_duration, avg(pages_viewed) AS mean_pages,
+           avg(CASE WHEN bounced = 1 THEN 1.0 ELSE 0.0 END::DOUBLE) AS bounce_rate,
+           avg(CASE WHEN converted = 1 THEN 1.0 ELSE 0.0 END::DOUBLE) AS conversion_rate,
+           avg(CASE WHEN cart_additions > 0 THEN 1.0 ELSE 0.0 END::DOUBLE) AS cart_rate,
+           avg(CASE WHEN device = 'mobile' THEN 1.0 ELSE 0.0 END::DOUBLE) AS mobile_rate,
+           avg(CASE WHEN channel = 'organic' THEN 1.0 ELSE 0.0 END::DOUBLE) AS organic_rate
+    FROM sess WHERE customer_id IS NOT NULL GROUP BY customer_id)
+"""
+
+
+def _codes(col: str) -> str:
+    return (
+        f", {col}_codes AS (SELECT {col}, CAST(row_number() OVER (ORDER BY {col}) - 1 AS INTEGER) AS {col}_code "
+        f"FROM (SELECT DISTINCT {col} FROM buyer_attrs WHERE {col} IS NOT NULL) t)"
+    )
+
+
+_MATRIX = _TX + _SESSIONS + """
+, buyer_attrs AS (SELECT * FROM shop WHERE customer_id IN (SELECT customer_id FROM tf))
+""" + "".join(_codes(c) for c in features.CODED) + """
+, fm AS (
+    SELECT tf.*, coalesce(sf.sessions, 0) AS sessions, coalesce(sf.mean_duration, 0.0) AS mean_duration,
+           coalesce(sf.mean_pages, 0.0) AS mean_pages, coalesce(sf.bounce_rate, 0.0) AS bounce_rate,
+           coalesce(sf.conversion_rate, 0.0) AS conversion_rate, coalesce(sf.cart_rate, 0.0) AS cart_rate,
+           coalesce(sf.mobile_rate, 0.0) AS mobile_rate, coalesce(sf.organic_rate, 0.0) AS organic_rate,
+           a.age, a.email_opt_in, a.has_app, a.lifetime_value::DOUBLE AS lifetime_value,
+           gc.gender_code, cc.country_code, sc.segment_code
+    FROM tf LEFT JOIN sf USING (customer_id) LEFT JOIN shop a USING (customer_id)
+         LEFT JOIN gender_codes gc ON a.gender = gc.gender
+         LEFT JOIN country_codes cc ON a.country = cc.country
+         LEFT JOIN segment_codes sc ON a.segment = sc.segment)
+"""
+
+_LABELS = """
+, el AS (
+    SELECT customer_id, datediff('second', TIMESTAMP '1970-01-01 00:00:00', transaction_ts) AS ep
+    FROM done WHERE customer_id IS NOT NULL),
+cut AS (SELECT quantile_cont(ep::DOUBLE, 0.8) AS c FROM el),
+lab AS (SELECT customer_id, CAST(max(CASE WHEN ep > (SELECT c FROM cut) THEN 1 ELSE 0 END) AS INTEGER) AS label
+        FROM el GROUP BY customer_id),
+labels AS (
+    SELECT customer_id, label, make_timestamp(CAST(round((SELECT c FROM cut) * 1000000) AS BIGINT)) AS cutoff,
+           avg(label) OVER () AS positive_share
+    FROM lab)
+"""
+
+TRANSACTION_FEATURES_SQL = TABLES_SQL + _TX + "SELECT * FROM tf"
+
+SESSION_FEATURES_SQL = TABLES_SQL + _SESSIONS + "SELECT * FROM sf"
+
+FEATURE_MATRIX_SQL = TABLES_SQL + _MATRIX + "SELECT * FROM fm"
+
+REPURCHASE_LABELS_SQL = TABLES_SQL + _LABELS + "SELECT * FROM labels"
+
+_F = features.FEATURES
+MODEL_INPUTS_SQL = TABLES_SQL + _MATRIX + _LABELS + (
+    ", d AS (SELECT fm.*, labels.label FROM fm JOIN labels USING (customer_id))"
+    + ", fin AS (SELECT customer_id, label, "
+    + ", ".join(f"CASE WHEN isfinite({c}::DOUBLE) THEN {c}::DOUBLE END AS {c}" for c in _F)
+    + " FROM d)"
+    + ", med AS (SELECT " + ", ".join(f"quantile_cont({c}, 0.5) AS med_{c}" for c in _F) + " FROM fin)"
+    + ", filled AS (SELECT customer_id, label, "
+    + ", ".join(f"coalesce({c}, med_{c}) AS {c}" for c in _F) + " FROM fin, med)"
+    + ", mom AS (SELECT " + ", ".join(f"avg({c}) AS mu_{c}, stddev_pop({c}) AS sd_{c}" for c in _F) + " FROM filled)"
+    + "\nSELECT customer_id, label, ["
+    + ", ".join(f"CASE WHEN sd_{c} > 0 THEN ({c} - mu_{c}) / sd_{c} ELSE 0.0::DOUBLE END" for c in _F)
+    + "] AS features FROM filled, mom"
+)
+
+
+def _response_sql(feature: str) -> str:
+    x = f"{feature}::DOUBLE"
+    deciles = "[" + ", ".join(f"{i / 10}" for i in range(11)) + "]"
+    return f"""
+    SELECT '{feature}' AS feature, bucket, lower, upper, buyers, repurchase_pct FROM (
+        SELECT e.bucket, e.lower, e.upper, count(*) AS buyers, 100.0::DOUBLE * avg(label) AS repurchase_pct FROM (
+            SELECT v.label, 1 + len(list_filter(st.edges[2:len(st.edges) - 1], lambda q: q < v.x)) AS bucket,
+                   st.edges[1 + len(list_filter(st.edges[2:len(st.edges) - 1], lambda q: q < v.x))] AS lower,
+                   st.edges[2 + len(list_filter(st.edges[2:len(st.edges) - 1], lambda q: q < v.x))] AS upper
+            FROM (SELECT {x} AS x, label FROM d WHERE {feature} IS NOT NULL) v,
+                 (SELECT count(DISTINCT {x}) AS nd, list_sort(list_distinct(quantile_cont({x}, {deciles}))) AS edges
+                  FROM d WHERE {feature} IS NOT NULL) st
+            WHERE st.nd > 10) e
+        GROUP BY e.bucket, e.lower, e.upper
+        UNION ALL
+        SELECT CAST(row_number() OVER (ORDER BY x) AS INTEGER), x, x, buyers, repurchase_pct FROM (
+            SELECT {x} AS x, count(*) AS buyers, 100.0::DOUBLE * avg(label) AS repurchase_pct FROM d
+            WHERE {feature} IS NOT NULL AND (SELECT count(DISTINCT {x}) FROM d WHERE {feature} IS NOT NULL) <= 10
+            GROUP BY {x}) w) t"""
+
+
+FEATURE_RESPONSE_SQL = TABLES_SQL + _MATRIX + _LABELS + (
+    ", d AS (SELECT fm.*, labels.label FROM fm JOIN labels USING (customer_id))"
+    + ", resp AS (" + " UNION ALL ".join(_response_sql(f) for f in ("orders", "recency_days", "spend")) + ")"
+    + "\nSELECT feature, CAST(bucket AS INTEGER) AS bucket, lower, upper, buyers, repurchase_pct, "
+    + "(SELECT 100.0::DOUBLE * avg(label) FROM d) AS overall_pct FROM resp"
+)
