@@ -33,12 +33,15 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a headed CSV extract of one of the five tables.
 
     Timestamps are zone-less and dates are ISO dates; a malformed value fails
-    the read (FAILFAST) instead of becoming a silent null.
+    the read (FAILFAST) instead of becoming a silent null. Values keep their
+    leading and trailing spaces: normalizing them is the cleaning step's job.
     """
     return (
         spark.read.schema(RAW_TABLES[table])
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)

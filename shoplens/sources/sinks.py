@@ -85,6 +85,8 @@ def export_csv(df: DataFrame, path: str, bom: bool = False) -> None:
         .write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
