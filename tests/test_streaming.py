@@ -39,7 +39,7 @@ def test_daily_sales_stream_survives_restart(spark, odd):
     sales_stream.start_daily_sales(sales_stream.order_line_stream(spark, landing), state, ckpt).awaitTermination()
     got = sales_stream.read_daily_sales(spark, state)
     want = daily_sales(done_lines(curate_lines(raw))).select(
-        "sale_date", F.col("gmv").cast("decimal(28,2)"), "orders", "buyers")
+        "sale_date", F.col("gmv").cast("decimal(18,2)"), "orders", "buyers")
     assert _rows(got) == _rows(want)
 
 
