@@ -9,16 +9,23 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_SMALL: dict[tuple[int, int], bool] = {}
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
     Larger sides are left to the planner: AQE still turns the join into a
     broadcast at run time when the shuffled side is small, and otherwise runs a
     sort-merge join (with skew splitting) instead of shipping a large table to
-    every executor.
+    every executor. The check counts at most ``max_rows + 1`` rows and is
+    remembered per plan, so a job that joins the same dimension several times
+    checks it once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _SMALL:
+        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SMALL[key] else df
 
 
 def one_row(df: DataFrame) -> DataFrame:

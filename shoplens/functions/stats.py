@@ -113,12 +113,16 @@ def global_rank(df: DataFrame, order, name: str = "rank", partitions: int | None
 
     Rows are range-partitioned on the order keys and numbered inside each
     partition; each partition's offset is the running count of the partitions
-    before it (a table with one row per partition). Ties in ``order`` should
+    before it (a table with one row per partition). Needs a checkpoint folder
+    (``spark.checkpoint.dir``). Ties in ``order`` should
     be broken by a key so the positions are deterministic.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    # The partitioned rows are checkpointed (to the session's checkpoint
+    # folder) so the numbering and the partition sizes read the same
+    # assignment of rows to partitions, even if a task is retried.
+    parted = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     numbered = parted.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -129,3 +133,89 @@ def global_rank(df: DataFrame, order, name: str = "rank", partitions: int | None
     return numbered.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + F.col("_rn")).drop(
         "_pid", "_rn", "_off"
     )
+
+
+# Non-null values up to which an exact quantile is taken in one aggregation;
+# Spark's exact percentile merges all distinct values of a group in one task.
+EXACT_IN_ONE_TASK = 2_000_000
+BRACKET_ACCURACY = 100_000
+
+
+def quantile_frame(df: DataFrame, specs: dict, small: int = EXACT_IN_ONE_TASK,
+                   accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+    """One row of exact quantiles: ``specs`` maps an output name to (column, q or list of q).
+
+    Results equal ``percentile`` (linear interpolation between closest ranks).
+    Columns with at most ``small`` non-null values use it directly. Larger
+    ones are found without gathering all values in one task: an approximate
+    quantile with rank error at most n / accuracy brackets each needed rank,
+    one pass counts the rows below each bracket, and only the few values inside
+    a bracket are ranked exactly.
+    """
+    spark = df.sparkSession
+    names = list(specs)
+    counts = df.agg(*[F.count(F.col(specs[k][0]).cast("double")).alias(k) for k in names]).first()
+    small_names = [k for k in names if counts[k] <= small]
+    parts = []
+    if small_names:
+        parts.append(df.agg(*[quantile_agg(specs[k][0], specs[k][1]).alias(k) for k in small_names]))
+    for k in names:
+        if k not in small_names:
+            col, q = specs[k]
+            values = _bracketed_quantiles(df, col, list(q) if isinstance(q, (list, tuple)) else [q], counts[k], accuracy)
+            lit = F.array(*[F.lit(v) for v in values]) if isinstance(q, (list, tuple)) else F.lit(values[0])
+            parts.append(spark.range(1).select(lit.cast("array<double>" if isinstance(q, (list, tuple)) else "double").alias(k)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.crossJoin(p)
+    return out.select(*names)
+
+
+def _bracketed_quantiles(df: DataFrame, col: str, qs: list, n: int, accuracy: int) -> list:
+    import math
+
+    x = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
+    positions = [(n - 1) * float(q) for q in qs]
+    ranks = sorted({r for p in positions for r in (math.floor(p), math.ceil(p))})
+    d = 2 * (n // accuracy) + 2
+    probes = []
+    for r in ranks:
+        probes += [max(r - d, 0) / (n - 1), min(r + d, n - 1) / (n - 1)]
+    approx = x.agg(F.percentile_approx("x", probes, accuracy).alias("b")).first()["b"]
+    brackets = [(approx[2 * i], approx[2 * i + 1]) for i in range(len(ranks))]
+    below_aggs = [F.count_if(F.col("x") < F.lit(a)).alias(f"b{i}") for i, (a, _) in enumerate(brackets)]
+    below = x.agg(*below_aggs).first()
+    inside_any = None
+    tags = []
+    for i, (a, b) in enumerate(brackets):
+        cond = (F.col("x") >= F.lit(a)) & (F.col("x") <= F.lit(b))
+        inside_any = cond if inside_any is None else inside_any | cond
+        tags.append(F.when(cond, F.lit(i)))
+    inside = (
+        x.filter(inside_any)
+        .select("x", F.explode(F.array_compact(F.array(*tags))).alias("i"))
+        .groupBy("i", "x")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    spark = df.sparkSession
+    targets = spark.createDataFrame(
+        [(i, int(r), int(below[f"b{i}"])) for i, r in enumerate(ranks)], "i int, r long, below long"
+    )
+    w = Window.partitionBy("i").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = (
+        inside.join(F.broadcast(targets), "i")
+        .withColumn("cum", F.col("below") + F.sum("c").over(w))
+        .filter(F.col("cum") >= F.col("r") + 1)
+        .groupBy("i")
+        .agg(F.min("x").alias("v"))
+        .collect()
+    )
+    at = {ranks[row["i"]]: row["v"] for row in located}
+    if len(at) != len(ranks):
+        exact = x.agg(F.percentile("x", F.array(*[F.lit(float(q)) for q in qs]))).first()[0]
+        return list(exact)
+    out = []
+    for p in positions:
+        lo, hi = math.floor(p), math.ceil(p)
+        out.append(at[lo] if lo == hi else (hi - p) * at[lo] + (p - lo) * at[hi])
+    return out

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.joins import one_row
 from shoplens.functions.numeric import money, pct, ratio, round_half_even, whole_days
-from shoplens.functions.stats import equal_width_histogram, quantile_agg
+from shoplens.functions.stats import equal_width_histogram, quantile_agg, quantile_frame
 
 
 def first_purchase_cohort(done: DataFrame) -> DataFrame:
@@ -200,11 +200,9 @@ def customer_coverage(shoppers: DataFrame, done: DataFrame, sessions: DataFrame)
 
 def ltv_distribution(shoppers_current: DataFrame, cap_q: float = 0.95, bins: int = 50) -> DataFrame:
     ltv = shoppers_current.select(money("lifetime_value").alias("ltv")).filter(F.col("ltv").isNotNull())
-    stats = ltv.agg(
-        quantile_agg("ltv", cap_q).alias("cap"),
-        F.avg("ltv").alias("mean"),
-        quantile_agg("ltv", 0.5).alias("median"),
-    )
+    stats = quantile_frame(ltv, {"cap": ("ltv", cap_q), "median": ("ltv", 0.5)}).crossJoin(
+        ltv.agg(F.avg("ltv").alias("mean"))
+    ).select("cap", "mean", "median")
     capped = ltv.crossJoin(one_row(stats.select("cap"))).select(F.least("ltv", "cap").alias("ltv"))
     hist = equal_width_histogram(capped, "ltv", bins)
     return hist.crossJoin(one_row(stats)).select("bin", "lower", "upper", "n", "cap", "mean", "median")
@@ -220,7 +218,7 @@ def ltv_by_segment(shoppers_current: DataFrame) -> DataFrame:
 
 def ltv_concentration(shoppers_current: DataFrame, q: float = 0.9) -> DataFrame:
     ltv = shoppers_current.select(F.col("lifetime_value").alias("ltv"))
-    p = ltv.agg(quantile_agg("ltv", q).alias("p90"))
+    p = quantile_frame(ltv, {"p90": ("ltv", q)})
     flagged = ltv.crossJoin(one_row(p))
     top = F.col("ltv").cast("double") >= F.col("p90")
     return flagged.groupBy("p90").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.joins import one_row, sized_broadcast
 from shoplens.functions.numeric import epoch_seconds, from_epoch_seconds, money, ratio, whole_days
-from shoplens.functions.stats import quantile_agg
+from shoplens.functions.stats import quantile_agg, quantile_frame
 
 TRANSACTION_FEATURES = [
     "orders", "spend", "aov", "units", "discount_rate", "products", "categories", "days_active",
@@ -111,7 +111,10 @@ def feature_matrix(tx_features: DataFrame, sess_features: DataFrame, shoppers_cu
 def repurchase_labels(done: DataFrame, q: float = 0.8, accuracy: int | None = None) -> DataFrame:
     """Label 1 for buyers with a completed line strictly after the q-quantile of line times."""
     lines = buyer_lines(done).withColumn("ep", epoch_seconds("transaction_ts"))
-    cut = lines.agg(quantile_agg("ep", q, accuracy).alias("cut_ep"))
+    if accuracy is None:
+        cut = quantile_frame(lines, {"cut_ep": ("ep", q)})
+    else:
+        cut = lines.agg(quantile_agg("ep", q, accuracy).alias("cut_ep"))
     per = lines.crossJoin(one_row(cut)).groupBy("customer_id").agg(
         F.max((F.col("ep") > F.col("cut_ep")).cast("int")).alias("label"),
         F.first("cut_ep").alias("cut_ep"),
@@ -134,7 +137,7 @@ def model_inputs(features: DataFrame, labels: DataFrame, cols=FEATURES) -> DataF
     """
     data = features.join(labels.select("customer_id", "label"), "customer_id")
     finite = data.select("customer_id", "label", *[_finite(c).alias(c) for c in cols])
-    medians = finite.agg(*[quantile_agg(c, 0.5).alias(c) for c in cols])
+    medians = quantile_frame(finite, {c: (c, 0.5) for c in cols})
     filled = finite.crossJoin(one_row(medians.select(*[F.col(c).alias(f"med_{c}") for c in cols]))).select(
         "customer_id", "label", *[F.coalesce(F.col(c), F.col(f"med_{c}")).alias(c) for c in cols]
     )
@@ -196,9 +199,8 @@ def feature_response(features: DataFrame, labels: DataFrame, names=("orders", "r
     for name in names:
         x = F.col(name).cast("double")
         vals = data.select(x.alias("x"), "label").filter(F.col("x").isNotNull())
-        stats = vals.agg(
-            F.countDistinct("x").alias("nd"),
-            F.array_distinct(quantile_agg("x", deciles)).alias("edges"),
+        stats = vals.agg(F.countDistinct("x").alias("nd")).crossJoin(
+            quantile_frame(vals, {"edges": ("x", deciles)}).select(F.array_distinct("edges").alias("edges"))
         )
         j = vals.crossJoin(one_row(stats))
         inner = F.slice(F.col("edges"), 2, F.greatest(F.size("edges") - 2, F.lit(0)))
@@ -240,7 +242,7 @@ def high_intent_audience(scored: DataFrame, tx_features: DataFrame, shoppers_cur
     """Buyers at or above the q-quantile of predicted probability (ties kept), best first."""
     from shoplens.functions.stats import global_rank
 
-    cut = scored.agg(quantile_agg("probability", q).alias("q_cut"))
+    cut = quantile_frame(scored, {"q_cut": ("probability", q)})
     top = scored.crossJoin(one_row(cut)).filter(F.col("probability") >= F.col("q_cut")).drop("q_cut")
     enriched = (
         top.join(tx_features.select("customer_id", "orders", "recency_days", "spend"), "customer_id", "left")

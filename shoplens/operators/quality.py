@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.joins import one_row
 from shoplens.functions.numeric import pct, ratio
-from shoplens.functions.stats import equal_width_histogram, quantile_agg
+from shoplens.functions.stats import equal_width_histogram, quantile_frame
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -136,10 +136,10 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"sd{i}"),
             F.min(x).alias(f"min{i}"),
-            quantile_agg(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
-    row = df.agg(*aggs)
+    quartiles = quantile_frame(df, {f"q{i}": (c, [0.25, 0.5, 0.75]) for i, c in enumerate(cols)})
+    row = df.agg(*aggs).crossJoin(quartiles)
     return _stack(
         row,
         [
@@ -228,7 +228,7 @@ def foreign_key_audit(relations: Sequence[tuple[str, DataFrame, str, DataFrame,
 
 
 def iqr_fence(df: DataFrame, col: str, k: float = 3.0) -> DataFrame:
-    q = df.agg(quantile_agg(col, [0.25, 0.75]).alias("q"))
+    q = quantile_frame(df, {"q": (col, [0.25, 0.75])})
     return q.select(
         F.col("q")[0].alias("p25"),
         F.col("q")[1].alias("p75"),
@@ -319,7 +319,7 @@ def zscore_outliers(df: DataFrame, cols: Sequence[str], z: float = 3.0) -> DataF
 def value_histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     """Equal-width histogram of ``col`` with mean and median on every row."""
     values = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    stats = values.agg(F.avg("x").alias("mean"), quantile_agg("x", 0.5).alias("median"))
+    stats = values.agg(F.avg("x").alias("mean")).crossJoin(quantile_frame(values, {"median": ("x", 0.5)}))
     return equal_width_histogram(values, "x", bins).crossJoin(one_row(stats))
 
 
@@ -327,7 +327,7 @@ def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     parts = []
     for c in cols:
         x = df.select(F.col(c).cast("double").alias("x")).filter(F.col("x").isNotNull())
-        q = x.agg(quantile_agg("x", [0.25, 0.5, 0.75]).alias("q")).select(
+        q = quantile_frame(x, {"q": ("x", [0.25, 0.5, 0.75])}).select(
             F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75")
         ).withColumn("iqr", F.col("p75") - F.col("p25"))
         lo_f = F.col("p25") - F.lit(1.5) * F.col("iqr")

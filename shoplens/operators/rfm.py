@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.joins import one_row
 from shoplens.functions.numeric import money, pct, ratio, round_half_even, whole_days
-from shoplens.functions.stats import quantile_agg
+from shoplens.functions.stats import quantile_frame
 
 QUINTILES = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
 
@@ -52,7 +52,7 @@ def rfm_values(done: DataFrame, shoppers_current: DataFrame, now: Column | None
 
 def quintile_edges(values: DataFrame, cols=("recency", "frequency", "monetary")) -> DataFrame:
     """One row with the 0-100th percentile edges (step 20) of each column as arrays."""
-    return values.agg(*[quantile_agg(c, QUINTILES).alias(f"{c}_edges") for c in cols])
+    return quantile_frame(values, {f"{c}_edges": (c, QUINTILES) for c in cols})
 
 
 def quintile_score(value: Column, edges: Column) -> Column:

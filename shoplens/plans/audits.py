@@ -198,7 +198,7 @@ def dataset_profile(spark: SparkSession, data_dir: str, table: str = "order_line
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 def _union(parts) -> str:
     return "\nUNION ALL\n".join(parts)

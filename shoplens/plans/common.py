@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import cleaning
 from shoplens.sources.raw import RawTables
-from shoplens.sources.sinks import output_path
+from shoplens.sources.sinks import output_path, write_and_read
 
 
 class Inputs:
@@ -55,8 +55,23 @@ class Inputs:
     def out(self, *parts: str) -> str:
         return output_path(self.spark, *parts)
 
+    def materialize(self, job: str) -> "Inputs":
+        """Write the cleaned tables once and read them back for a job with several outputs.
 
-# Reference SQL (DuckDB) for the jobs' results, over views named after the raw
+        Each output then starts from files on shared storage instead of
+        repeating the version deduplication and its shuffle, and a lost
+        executor recomputes from those files rather than from the raw extracts.
+        """
+        d = self.__dict__
+        d["lines"] = write_and_read(self.lines, self.out("staged", job, "order_lines"), "year_month")
+        d["shoppers"] = write_and_read(self.shoppers, self.out("staged", job, "shoppers"))
+        d["products"] = write_and_read(self.products, self.out("staged", job, "products"))
+        d["sessions"] = write_and_read(self.sessions, self.out("staged", job, "web_sessions"), "year_month")
+        d.pop("dated_lines", None)
+        return self
+
+
+# SQL (DuckDB) stating each job's expected result, over views named after the raw
 # tables. This prelude states the cleaning rules once; each job's SQL appends
 # its own common table expressions (", name AS (...)") or a final SELECT.
 TABLES_SQL = """

@@ -64,7 +64,7 @@ def customer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and repurchase headline; cohort, lifetime value and churn results are written beside it."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir).materialize("customer_analysis_report")
     done = inp.done()
     retention = customers.cohort_retention(done)
     outputs = {
@@ -82,7 +82,7 @@ def customer_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repurchase_headline(inp.raw.shoppers, done, inp.raw.web_sessions)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _COHORT = """
 , buyer_lines AS (SELECT * FROM done WHERE customer_id IS NOT NULL),

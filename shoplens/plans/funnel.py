@@ -44,7 +44,7 @@ def conversion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall stages; device, channel and monthly breakdowns, drop, loss and trend written beside it."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir).materialize("funnel_analysis_report")
     overall = _overall(inp)
     periods = funnel.funnel_by_period(inp.sessions)
     outputs = {
@@ -60,7 +60,7 @@ def funnel_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return overall
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _STAGES = f"""
 , converters AS (SELECT DISTINCT customer_id FROM sess WHERE converted = 1 AND customer_id IS NOT NULL),

@@ -87,13 +87,23 @@ def reviews_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(df, inp.out("wide", "reviews"))
 
 
-def load_report(inp: Inputs) -> DataFrame:
-    """Rows read, exact copies, superseded versions and rows written per raw table."""
+def load_report(inp: Inputs, audit: DataFrame | None = None) -> DataFrame:
+    """Rows read, exact copies, superseded versions and rows written per raw table.
+
+    With a written quality ``audit`` the exact-copy counts are taken from it
+    (tables without copies have no row there) instead of grouping every raw
+    table by all its columns a second time.
+    """
     parts = []
     for name in RAW_TABLES:
         raw = inp.raw.get(name)
         rows = raw.agg(F.count(F.lit(1)).alias("rows_read"))
-        copies = exact_copies(raw).withColumnRenamed("duplicate_rows", "exact_copies")
+        if audit is None:
+            copies = exact_copies(raw).withColumnRenamed("duplicate_rows", "exact_copies")
+        else:
+            copies = audit.filter((F.col("table_name") == name) & (F.col("check") == "exact_copy")).agg(
+                F.coalesce(F.sum("problems"), F.lit(0)).cast("bigint").alias("exact_copies")
+            )
         if name == "shoppers":
             sup = shopper_load_report(inp).select("superseded")
         elif name == "order_lines":
@@ -129,12 +139,12 @@ def curate_retail_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(wide.transactions_wide(lines, shoppers, products), inp.out("wide", "transactions"), "year_month")
     write_parquet(wide.sessions_wide(sessions, shoppers), inp.out("wide", "sessions"), "year_month")
     write_parquet(wide.reviews_wide(inp.reviews, shoppers, products), inp.out("wide", "reviews"))
-    write_parquet(quality_audit_of(inp), inp.out("audit", "data_quality"))
-    report = load_report(inp)
+    audit = write_and_read(quality_audit_of(inp), inp.out("audit", "data_quality"))
+    report = load_report(inp, audit)
     return write_and_read(report, inp.out("curated", "load_report"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _SHOPPER_ATTRS = ", ".join(f"s.{c}" for c in wide.SHOPPER_ATTRIBUTES)
 _PRODUCT_ATTRS = ", ".join(f"p.{c}" for c in wide.PRODUCT_ATTRIBUTES)

@@ -58,6 +58,19 @@ def top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.top_rules(association_rules(spark, data_dir))
 
 
+def category_basket_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Association rules between the product categories bought together in completed orders.
+
+    The same item-set mining as for products, with each order's categories as
+    its items: categories are few and often combined, so multi-item sets and
+    rules with several items on either side are frequent.
+    """
+    inp, done = _done(spark, data_dir)
+    lines = products.with_product(done, inp.products).filter("category IS NOT NULL")
+    category_baskets = baskets.order_baskets(lines, item="category", top_n=None)
+    return baskets.association_rules(baskets.frequent_itemsets(category_baskets, min_support))
+
+
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     inp, done = _done(spark, data_dir)
     return products.product_performance(done, inp.products)
@@ -74,7 +87,8 @@ def product_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category ranking with ABC class and quadrant; the other product results are written beside it."""
-    inp, done = _done(spark, data_dir)
+    inp = Inputs(spark, data_dir).materialize("product_analysis_report")
+    done = inp.done(require_ts=False)
     perf = products.product_performance(done, inp.products)
     itemsets = baskets.frequent_itemsets(baskets.order_baskets(done))
     outputs = {
@@ -107,7 +121,7 @@ def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _CATEGORY_SALES = """
 , dc AS (SELECT d.*, p.category FROM done_any d LEFT JOIN prod p USING (product_id)),

@@ -31,8 +31,10 @@ MODEL_CLASSES = {
 class RepurchaseData:
     """Features, labels, model inputs and the split for one folder of raw tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, stage: bool = False):
         self.inp = Inputs(spark, data_dir)
+        if stage:
+            self.inp.materialize("repurchase")
         self.spark = spark
         self._prepared = None
         self._staged = None
@@ -235,7 +237,7 @@ def repurchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the metrics, the chosen model's importances, ROC curve and
     confusion matrix, and the high-intent audience CSV.
     """
-    data = RepurchaseData(spark, data_dir)
+    data = RepurchaseData(spark, data_dir, stage=True)
     preds = _all_predictions(data)
     metrics = write_and_read(evaluation.model_metrics(preds), data.inp.out("repurchase", "model_metrics"))
     name = best_model_name(metrics)
@@ -251,7 +253,7 @@ def repurchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _TX = """
 , bl AS (SELECT d.*, p.category FROM done d LEFT JOIN prod p USING (product_id) WHERE d.customer_id IS NOT NULL),

@@ -56,7 +56,7 @@ def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     The segmented buyers are written first and every summary reads that
     table, so the quantile edges are computed once.
     """
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir).materialize("rfm_segmentation")
     values = _values(inp)
     segmented = rfm.rfm_segments(rfm.rfm_scores(values))
     seg = write_and_read(segmented, inp.out("reports", "rfm", "segments"))
@@ -70,7 +70,7 @@ def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _VALUES = """
 , rl AS (SELECT * FROM done WHERE customer_id IS NOT NULL),

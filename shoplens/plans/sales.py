@@ -60,7 +60,7 @@ def discount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of completed sales; every sales breakdown is written beside it."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir).materialize("sales_overview_report")
     done, all_done = inp.done(), inp.done(require_ts=False)
     outputs = {
         "monthly_sales": sales.monthly_sales(done),
@@ -79,7 +79,7 @@ def sales_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_summary(inp.dated_lines)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 STATUS_MIX_MONTHLY_SQL = TABLES_SQL + f"""
 SELECT year_month, count(*) AS lines,
