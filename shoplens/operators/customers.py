@@ -259,3 +259,35 @@ def churn_rates(shoppers_current: DataFrame, dims=("country", "segment")) -> Dat
         Window.partitionBy("dimension").orderBy(F.col("churn_rate").desc_nulls_last(), F.col("value").asc_nulls_last())
     )
     return out.withColumn("rank", rank)
+
+
+def cohort_revenue_retention(done: DataFrame, max_period: int = 12) -> DataFrame:
+    """Completed gmv of each first-purchase cohort per 30-day period, as a percent of its first period.
+
+    Periods are counted as in :func:`cohort_retention`. The lines are reduced
+    to (customer, month) spend first, so the join to the cohort table carries
+    one row per customer and month rather than one per line.
+    """
+    spend = (
+        done.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "year_month")
+        .agg(F.sum("total_amount").alias("spend"))
+    )
+    cohorts = spend.groupBy("customer_id").agg(F.min("year_month").alias("cohort_month"))
+    start, cur = _month_start(F.col("cohort_month")), _month_start(F.col("year_month"))
+    tagged = spend.join(cohorts, "customer_id").withColumn(
+        "period", F.floor(F.datediff(cur, start) / F.lit(30)).cast("int")
+    )
+    per = (
+        tagged.filter(F.col("period") <= max_period)
+        .groupBy("cohort_month", "period")
+        .agg(F.sum("spend").alias("gmv_dec"))
+    )
+    base = per.filter(F.col("period") == 0).select("cohort_month", F.col("gmv_dec").alias("base_dec"))
+    return per.join(base, "cohort_month").select(
+        "cohort_month",
+        "period",
+        money("gmv_dec").alias("gmv"),
+        money("base_dec").alias("base_gmv"),
+        pct("gmv_dec", "base_dec").alias("revenue_retention_pct"),
+    )

@@ -25,6 +25,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(Inputs(spark, data_dir).done())
 
 
+def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend of each first-purchase cohort per 30-day period relative to its first period."""
+    return customers.cohort_revenue_retention(Inputs(spark, data_dir).done())
+
+
 def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.retention_summary(customers.cohort_retention(Inputs(spark, data_dir).done()))
 
@@ -233,3 +238,20 @@ SELECT (SELECT count(DISTINCT customer_id) FROM shoppers) AS registered, (SELECT
        {pct_sql('(SELECT count(*) FROM pb WHERE orders > 1)', '(SELECT count(*) FROM pb)')} AS repeat_pct,
        (SELECT avg(orders) FROM pb) AS mean_orders
 """
+
+COHORT_REVENUE_RETENTION_SQL = TABLES_SQL + f"""
+, spend AS (
+    SELECT customer_id, year_month, sum(total_amount) AS spend
+    FROM done WHERE customer_id IS NOT NULL GROUP BY customer_id, year_month),
+firsts AS (SELECT customer_id, min(year_month) AS cohort_month FROM spend GROUP BY customer_id),
+per AS (
+    SELECT f.cohort_month,
+           CAST(floor(datediff('day', CAST(f.cohort_month || '-01' AS DATE), CAST(s.year_month || '-01' AS DATE))
+                      / 30) AS INTEGER) AS period,
+           s.spend
+    FROM spend s JOIN firsts f USING (customer_id)),
+agg AS (SELECT cohort_month, period, sum(spend) AS g FROM per WHERE period <= 12 GROUP BY cohort_month, period)
+SELECT a.cohort_month, a.period, a.g::DOUBLE AS gmv, b.g::DOUBLE AS base_gmv,
+       {pct_sql('a.g::DOUBLE', 'b.g::DOUBLE')} AS revenue_retention_pct
+FROM agg a JOIN agg b ON a.cohort_month = b.cohort_month AND b.period = 0
+"""

@@ -62,8 +62,8 @@ def category_basket_rules(spark: SparkSession, data_dir: str, min_support: float
     """Association rules between the product categories bought together in completed orders.
 
     The same item-set mining as for products, with each order's categories as
-    its items: categories are few and often combined, so multi-item sets and
-    rules with several items on either side are frequent.
+    its items: categories are few and often combined, so sets of several
+    categories reach the support threshold where single products rarely do.
     """
     inp, done = _done(spark, data_dir)
     lines = products.with_product(done, inp.products).filter("category IS NOT NULL")
