@@ -161,3 +161,16 @@ SELECT segment_name, priority_score,
        CAST(row_number() OVER (ORDER BY priority_score DESC, segment_name) AS INTEGER) AS rank
 FROM pr
 """
+
+
+def _text(v: str) -> str:
+    return "'" + v.replace("'", "''") + "'"
+
+
+RFM_PLAYBOOK_SQL = TABLES_SQL + _SCORES + """
+, book AS (SELECT * FROM (VALUES """ + ", ".join(
+    "(" + ", ".join(_text(v) for v in row) + ")" for row in rfm.PLAYBOOK
+) + """) t(segment_name, strategy, cadence, offer, action, kpi))
+SELECT p.segment_name, p.customers, b.strategy, b.cadence, b.offer, b.action, b.kpi
+FROM profile p LEFT JOIN book b USING (segment_name)
+"""
