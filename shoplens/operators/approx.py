@@ -19,6 +19,7 @@ AMOUNT_QUANTILES = [0.05, 0.25, 0.5, 0.75, 0.95]
 
 
 def approx_monthly_buyers(done: DataFrame, sessions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Per month: sketch-based distinct buyers and session visitors."""
     buyers = done.groupBy("year_month").agg(F.approx_count_distinct("customer_id", rsd).alias("buyers"))
     visitors = sessions.filter(F.col("year_month").isNotNull()).groupBy("year_month").agg(
         F.approx_count_distinct("customer_id", rsd).alias("visitors")
@@ -33,6 +34,7 @@ def approx_monthly_buyers(done: DataFrame, sessions: DataFrame, rsd: float = DIS
 def approx_amount_quantiles(
     lines_with_category: DataFrame, qs=AMOUNT_QUANTILES, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
+    """Per category and q: an approximate quantile of line amounts."""
     agg = lines_with_category.groupBy("category").agg(
         F.percentile_approx(money("total_amount"), list(qs), accuracy).alias("v")
     )

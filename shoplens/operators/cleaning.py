@@ -48,10 +48,12 @@ def latest_version(df: DataFrame, key, version: str) -> DataFrame:
 
 
 def normalize_status(c: Column) -> Column:
+    """Trimmed, lower-cased order status."""
     return F.lower(F.trim(c))
 
 
 def normalize_country(c: Column) -> Column:
+    """Trimmed, upper-cased country code."""
     return F.upper(F.trim(c))
 
 
@@ -111,6 +113,7 @@ def line_copy_report(order_lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- shoppers
 
 def normalize_shoppers(shoppers: DataFrame) -> DataFrame:
+    """Shopper rows with normalized gender and country."""
     return shoppers.withColumns(
         {"gender": normalize_gender(F.col("gender")), "country": normalize_country(F.col("country"))}
     )

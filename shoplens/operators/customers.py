@@ -32,6 +32,7 @@ def first_purchase_cohort(done: DataFrame) -> DataFrame:
 
 
 def new_vs_returning(done: DataFrame) -> DataFrame:
+    """Per month: gmv, orders and buyers with the first-month (new) part of each."""
     tagged = first_purchase_cohort(done)
     agg = tagged.groupBy("year_month").agg(
         F.sum("total_amount").alias("gmv_dec"),
@@ -55,6 +56,7 @@ def new_vs_returning(done: DataFrame) -> DataFrame:
 
 
 def new_customer_summary(done: DataFrame) -> DataFrame:
+    """One row of unweighted means over the months of new_vs_returning."""
     return new_vs_returning(done).agg(
         F.count(F.lit(1)).alias("months"),
         F.avg("new_gmv_pct").alias("mean_new_gmv_pct"),
@@ -103,6 +105,7 @@ def cohort_retention(done: DataFrame, max_period: int = 12, period: str = "days3
 
 
 def retention_summary(retention: DataFrame, periods=(1, 3, 6)) -> DataFrame:
+    """Mean retention over the cohorts that reach each of ``periods``."""
     spark = retention.sparkSession
     spine = spark.createDataFrame([(p,) for p in periods], "period int")
     agg = retention.groupBy("period").agg(
@@ -114,6 +117,7 @@ def retention_summary(retention: DataFrame, periods=(1, 3, 6)) -> DataFrame:
 
 
 def repurchase_intervals(done: DataFrame) -> DataFrame:
+    """Per buyer: orders, first and last order, spend and mean whole-day gap."""
     agg = (
         done.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -138,6 +142,7 @@ def repurchase_intervals(done: DataFrame) -> DataFrame:
 
 
 def order_count_distribution(done: DataFrame, max_orders: int = 20) -> DataFrame:
+    """Buyers per completed-order count, up to ``max_orders``."""
     per_customer = (
         done.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -177,6 +182,7 @@ def repurchase_headline(shoppers: DataFrame, done: DataFrame, sessions: DataFram
 
 
 def customer_coverage(shoppers: DataFrame, done: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One row: registered, buying and browsing customers and their overlaps."""
     reg = shoppers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     buy = done.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     brw = sessions.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
@@ -199,6 +205,7 @@ def customer_coverage(shoppers: DataFrame, done: DataFrame, sessions: DataFrame)
 
 
 def ltv_distribution(shoppers_current: DataFrame, cap_q: float = 0.95, bins: int = 50) -> DataFrame:
+    """Histogram of lifetime value capped at its ``cap_q`` quantile; mean and median uncapped."""
     ltv = shoppers_current.select(money("lifetime_value").alias("ltv")).filter(F.col("ltv").isNotNull())
     stats = quantile_frame(ltv, {"cap": ("ltv", cap_q), "median": ("ltv", 0.5)}).crossJoin(
         ltv.agg(F.avg("ltv").alias("mean"))
@@ -209,6 +216,7 @@ def ltv_distribution(shoppers_current: DataFrame, cap_q: float = 0.95, bins: int
 
 
 def ltv_by_segment(shoppers_current: DataFrame) -> DataFrame:
+    """Per segment: shoppers and mean and median lifetime value."""
     return shoppers_current.groupBy("segment").agg(
         F.count(F.lit(1)).alias("shoppers"),
         F.avg(money("lifetime_value")).alias("mean_ltv"),
@@ -217,6 +225,7 @@ def ltv_by_segment(shoppers_current: DataFrame) -> DataFrame:
 
 
 def ltv_concentration(shoppers_current: DataFrame, q: float = 0.9) -> DataFrame:
+    """The q-quantile of lifetime value, shoppers at or above it and their share of value."""
     ltv = shoppers_current.select(F.col("lifetime_value").alias("ltv"))
     p = quantile_frame(ltv, {"p90": ("ltv", q)})
     flagged = ltv.crossJoin(one_row(p))
@@ -228,6 +237,7 @@ def ltv_concentration(shoppers_current: DataFrame, q: float = 0.9) -> DataFrame:
 
 
 def churn_profile(shoppers_current: DataFrame) -> DataFrame:
+    """Per churn flag: shoppers and two-decimal means of age, value, opt-in and app use."""
     return shoppers_current.groupBy("is_churned").agg(
         F.count(F.lit(1)).alias("shoppers"),
         round_half_even(F.avg("age")).alias("mean_age"),

@@ -14,6 +14,7 @@ from shoplens.functions.numeric import ratio
 
 
 def score_counts(preds: DataFrame) -> DataFrame:
+    """Positives and negatives per (model, distinct score)."""
     return preds.groupBy("model", "p").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
     )
@@ -58,6 +59,7 @@ def auc(preds: DataFrame) -> DataFrame:
 
 
 def model_metrics(preds: DataFrame) -> DataFrame:
+    """Per model: AUC, accuracy and positive-class precision, recall and F1."""
     pos, pred = F.col("label") == 1, F.col("prediction") == 1
     counts = preds.groupBy("model").agg(
         F.count(F.lit(1)).alias("n"),
@@ -80,6 +82,7 @@ def model_metrics(preds: DataFrame) -> DataFrame:
 
 
 def confusion_matrix(preds: DataFrame) -> DataFrame:
+    """Four rows of actual by predicted counts, zero-filled."""
     spark = preds.sparkSession
     spine = spark.createDataFrame([(a, p) for a in (0, 1) for p in (0, 1)], "actual int, predicted int")
     counts = preds.groupBy(F.col("label").alias("actual"), F.col("prediction").alias("predicted")).agg(
@@ -91,6 +94,7 @@ def confusion_matrix(preds: DataFrame) -> DataFrame:
 
 
 def classification_report(confusion: DataFrame) -> DataFrame:
+    """Per-class precision, recall, F1, support, accuracy and macro and weighted means."""
     c = confusion.groupBy().agg(
         *[
             F.sum(F.when((F.col("actual") == a) & (F.col("predicted") == p), F.col("n"))).alias(f"n{a}{p}")

@@ -29,6 +29,7 @@ FEATURES = TRANSACTION_FEATURES + SESSION_FEATURES + SHOPPER_FEATURES + [f"{c}_c
 
 
 def buyer_lines(done: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Done lines with a customer and a time, optionally up to ``as_of``."""
     lines = done.filter(F.col("customer_id").isNotNull() & F.col("transaction_ts").isNotNull())
     if as_of is not None:
         lines = lines.filter(F.col("transaction_ts") <= as_of)
@@ -36,6 +37,7 @@ def buyer_lines(done: DataFrame, as_of: Column | None = None) -> DataFrame:
 
 
 def transaction_features(done: DataFrame, products_clean: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Ten purchase features per buyer; ``as_of`` ignores later lines and measures recency to it."""
     lines = buyer_lines(done, as_of)
     cats = sized_broadcast(products_clean.select("product_id", "category"))
     lines = lines.join(cats, "product_id", "left")
@@ -95,6 +97,7 @@ def category_codes(df: DataFrame, col: str) -> DataFrame:
 
 
 def feature_matrix(tx_features: DataFrame, sess_features: DataFrame, shoppers_current: DataFrame) -> DataFrame:
+    """Purchase and session features (0 without sessions) with shopper attributes and codes."""
     fm = tx_features.join(sess_features, "customer_id", "left").fillna(0, subset=SESSION_FEATURES)
     attrs = shoppers_current.select(
         "customer_id", "age", "email_opt_in", "has_app", money("lifetime_value").alias("lifetime_value"), *CODED

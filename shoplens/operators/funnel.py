@@ -24,6 +24,7 @@ STAGES = [
 
 
 def funnel_overall(sessions: DataFrame, done: DataFrame) -> DataFrame:
+    """The five stages with counts, units and percent of first and previous stage."""
     counts = sessions.agg(
         F.count(F.lit(1)).alias("s1"),
         F.count_if(F.col("bounced") == 0).alias("s2"),
@@ -65,6 +66,7 @@ def funnel_overall(sessions: DataFrame, done: DataFrame) -> DataFrame:
 
 
 def funnel_steps(funnel: DataFrame) -> DataFrame:
+    """Adjacent stage pairs with the drop in count (may be negative)."""
     w = Window.orderBy("stage_no")
     return funnel.select(
         F.col("stage_no").alias("step"),
@@ -75,6 +77,7 @@ def funnel_steps(funnel: DataFrame) -> DataFrame:
 
 
 def funnel_largest_drop(funnel: DataFrame) -> DataFrame:
+    """The step with the largest drop, the earlier step winning ties."""
     steps = funnel_steps(funnel)
     return (
         steps.orderBy(F.col("drop").desc(), "step").limit(1).select("from_stage", "to_stage", "drop")
@@ -82,6 +85,7 @@ def funnel_largest_drop(funnel: DataFrame) -> DataFrame:
 
 
 def funnel_loss_value(funnel: DataFrame, done: DataFrame) -> DataFrame:
+    """Per step: drop, its value at the overall aov and its share of the total loss."""
     aov = done.agg(ratio(F.sum("total_amount"), F.countDistinct("transaction_id")).alias("aov"))
     steps = funnel_steps(funnel).crossJoin(one_row(aov))
     lost = steps.withColumn("lost_value", F.col("drop") * F.col("aov"))
@@ -98,6 +102,7 @@ def funnel_loss_value(funnel: DataFrame, done: DataFrame) -> DataFrame:
 
 
 def funnel_by_device(sessions: DataFrame) -> DataFrame:
+    """Per device: stage counts and step rates, 0 where a denominator is 0."""
     agg = sessions.groupBy("device").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("bounced") == 0).cast("bigint").alias("engaged"),
@@ -118,6 +123,7 @@ def funnel_by_device(sessions: DataFrame) -> DataFrame:
 
 
 def funnel_by_channel(sessions: DataFrame) -> DataFrame:
+    """Per channel: sessions, traffic share, conversion, cart rate and mean conversion."""
     agg = sessions.groupBy("channel").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("converted") == 1).alias("conv"),
@@ -135,6 +141,7 @@ def funnel_by_channel(sessions: DataFrame) -> DataFrame:
 
 
 def funnel_by_period(sessions: DataFrame) -> DataFrame:
+    """Per month of session start: sessions and conversion, cart and bounce rates."""
     agg = sessions.filter(F.col("year_month").isNotNull()).groupBy("year_month").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("converted") == 1).alias("conv"),

@@ -6,7 +6,9 @@ counterparts: an L2 logistic regression with C = 1 on the summed log-loss
 inputs are already standardized), a 100-tree forest of depth 10 with
 square-root feature sampling, and 100 rounds of depth-5 boosting with learning
 rate 0.1. Training data is persisted for the iterative fits and released
-afterwards.
+afterwards. Tree learners cache node ids and checkpoint every ten iterations
+(to the session's checkpoint folder), so deep trees and 100 boosting rounds do
+not rebuild a growing lineage.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ def as_vectors(inputs: DataFrame) -> DataFrame:
 
 
 def make_estimator(name: str, n_train: int, seed: int = 42, **overrides):
+    """The MLlib estimator for ``name`` with the library's settings, optionally overridden."""
     if name == "logistic":
         params = dict(maxIter=1000, regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
                       standardization=False, fitIntercept=True, tol=1e-6)
@@ -34,11 +37,12 @@ def make_estimator(name: str, n_train: int, seed: int = 42, **overrides):
         return LogisticRegression(**params)
     if name == "random_forest":
         params = dict(numTrees=100, maxDepth=10, featureSubsetStrategy="sqrt", seed=seed,
-                      subsamplingRate=1.0, bootstrap=True)
+                      subsamplingRate=1.0, bootstrap=True, cacheNodeIds=True, checkpointInterval=10)
         params.update(overrides)
         return RandomForestClassifier(**params)
     if name == "gradient_boosting":
-        params = dict(maxIter=100, maxDepth=5, stepSize=0.1, lossType="logistic", seed=seed)
+        params = dict(maxIter=100, maxDepth=5, stepSize=0.1, lossType="logistic", seed=seed,
+                      cacheNodeIds=True, checkpointInterval=10)
         params.update(overrides)
         return GBTClassifier(**params)
     raise ValueError(f"unknown model {name!r}")

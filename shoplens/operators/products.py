@@ -12,11 +12,13 @@ from shoplens.operators.sales import pareto
 
 
 def with_product(done: DataFrame, products_clean: DataFrame, columns=("category",)) -> DataFrame:
+    """Attach product columns (default: category) by product_id, keeping every line."""
     dim = sized_broadcast(products_clean.select("product_id", *columns))
     return done.join(dim, "product_id", "left")
 
 
 def catalog_summary(products_clean: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row: catalog products and categories, sold products and orphan product ids."""
     catalog = products_clean.select("product_id", "category")
     counts = catalog.agg(
         F.countDistinct("product_id").alias("products"), F.countDistinct("category").alias("categories")
@@ -55,10 +57,12 @@ def category_sales(done: DataFrame, products_clean: DataFrame) -> DataFrame:
 
 
 def category_pareto(done: DataFrame, products_clean: DataFrame) -> DataFrame:
+    """Category sales with gmv share, running share and rank by gmv."""
     return pareto(category_sales(done, products_clean), "category")
 
 
 def abc_class(cum_share, cuts=(80, 95)) -> F.Column:
+    """A up to the first cut of running share, B up to the second, else C."""
     a, b = cuts
     return F.when(cum_share <= a, F.lit("A")).when(cum_share <= b, F.lit("B")).otherwise(F.lit("C"))
 
@@ -104,6 +108,7 @@ def _rank_with_quadrant(par: DataFrame, quad: DataFrame, cuts) -> DataFrame:
 
 
 def brand_category_mix(done: DataFrame, products_clean: DataFrame, n: int = 10) -> DataFrame:
+    """Each category's percent of gmv for the top ``n`` brands, zero-filled."""
     lines = with_product(done, products_clean, ("brand", "category")).filter(
         F.col("brand").isNotNull() & F.col("category").isNotNull()
     )
@@ -126,6 +131,7 @@ DISCOUNT_EDGES = [-1, 0, 10, 25, 51]
 
 
 def discount_bands(done: DataFrame) -> DataFrame:
+    """Four right-closed discount bands: orders, mean quantity and amount, gmv."""
     spark = done.sparkSession
     labels = band_labels(DISCOUNT_EDGES)
     spine = spark.createDataFrame(list(enumerate(labels, start=1)), "band_no int, band string")
@@ -149,6 +155,7 @@ def discount_bands(done: DataFrame) -> DataFrame:
 
 
 def product_performance(done: DataFrame, products_clean: DataFrame) -> DataFrame:
+    """Per sold product: gmv, orders, mean unit price, rating, rating count, category."""
     agg = done.groupBy("product_id").agg(
         F.sum("total_amount").alias("gmv_dec"),
         F.countDistinct("transaction_id").alias("orders"),
@@ -170,6 +177,7 @@ RATING_EDGES = [0, 2, 3, 3.5, 4, 4.5, 5.1]
 
 
 def rating_band_sales(performance: DataFrame) -> DataFrame:
+    """Six right-closed rating bands: products and mean orders per product."""
     spark = performance.sparkSession
     labels = band_labels(RATING_EDGES, fmt=lambda v: f"{v:g}")
     spine = spark.createDataFrame(list(enumerate(labels, start=1)), "band_no int, band string")
@@ -201,4 +209,5 @@ def review_rating_summary(reviews_with_category: DataFrame) -> DataFrame:
 
 
 def rounded(df: DataFrame, cols, digits: int) -> DataFrame:
+    """Round ``cols`` halves-to-even to ``digits`` decimals."""
     return df.withColumns({c: round_half_even(c, digits) for c in cols})

@@ -34,10 +34,12 @@ def _stack(row: DataFrame, items: Sequence[tuple], fields: str) -> DataFrame:
 
 
 def is_numeric(dtype: T.DataType) -> bool:
+    """Whether a Spark type counts as numeric in the overview."""
     return isinstance(dtype, NUMERIC_TYPES)
 
 
 def table_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, columns and numeric and other columns of each named table."""
     rows = []
     for name, df in tables.items():
         n_num = sum(1 for f in df.schema.fields if is_numeric(f.dataType))
@@ -68,6 +70,7 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def missing_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Null counts, percents, severity and rank of the columns with nulls."""
     parts = [null_counts(df).withColumn("table_name", F.lit(name)) for name, df in tables.items()]
     nulls = _union(parts).filter(F.col("nulls") > 0)
     p = pct("nulls", "rows")
@@ -93,6 +96,7 @@ def key_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def duplicate_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Rows beyond the first per key, and repeated keys, of each named table."""
     return _union(
         [key_repeats(df, keys[name]).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
     )
@@ -105,6 +109,7 @@ def exact_copies(df: DataFrame) -> DataFrame:
 
 
 def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, duplicated rows, missing cells and complete rows of each named table."""
     parts = []
     for name, df in tables.items():
         cells = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("bigint") for c in df.columns])
@@ -128,6 +133,7 @@ def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of ``cols``."""
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
@@ -181,6 +187,7 @@ def value_counts(columns: Sequence[tuple[DataFrame, str]]) -> DataFrame:
 
 
 def date_coverage(columns: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Earliest, latest and null count of each (table, frame, column)."""
     parts = [
         df.agg(
             F.min(F.col(c).cast("timestamp_ntz")).alias("earliest"),
@@ -214,6 +221,7 @@ def orphan_keys(child: DataFrame, child_col: str, parent: DataFrame, parent_col:
 
 
 def foreign_key_audit(relations: Sequence[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
+    """Child keys, orphan keys and orphan rows per named reference."""
     parts = [
         orphan_keys(child, ccol, parent, pcol).select(
             F.lit(name).alias("relation"),
@@ -228,6 +236,7 @@ def foreign_key_audit(relations: Sequence[tuple[str, DataFrame, str, DataFrame,
 
 
 def iqr_fence(df: DataFrame, col: str, k: float = 3.0) -> DataFrame:
+    """One row: quartiles, IQR and the upper fence at ``k`` IQRs."""
     q = quantile_frame(df, {"q": (col, [0.25, 0.75])})
     return q.select(
         F.col("q")[0].alias("p25"),
@@ -238,6 +247,7 @@ def iqr_fence(df: DataFrame, col: str, k: float = 3.0) -> DataFrame:
 
 
 def iqr_outlier_summary(df: DataFrame, col: str, k: float = 3.0) -> DataFrame:
+    """Quartiles, fence and the count and share of rows above it."""
     fence = iqr_fence(df, col, k)
     flagged = df.select(F.col(col).cast("double").alias("x")).crossJoin(one_row(fence))
     return flagged.groupBy("p25", "p75", "iqr", "upper_fence").agg(
@@ -247,6 +257,7 @@ def iqr_outlier_summary(df: DataFrame, col: str, k: float = 3.0) -> DataFrame:
 
 
 def top_outliers(df: DataFrame, col: str, order_keys: Sequence[str], k: float = 3.0, n: int = 10) -> DataFrame:
+    """The ``n`` largest rows above the fence, ranked, ties by ``order_keys``."""
     fence = iqr_fence(df, col, k).select("upper_fence")
     above = df.crossJoin(one_row(fence)).filter(F.col(col).cast("double") > F.col("upper_fence"))
     w = Window.orderBy(F.col(col).desc(), *order_keys)
@@ -264,6 +275,7 @@ def amount_mismatches(lines: DataFrame, tol: str = "0.10") -> DataFrame:
 
 
 def amount_reconciliation(lines: DataFrame, tol: str = "0.10") -> DataFrame:
+    """Per mismatch class: lines, percent of all lines and largest difference."""
     d = amount_mismatches(lines, tol)
     total = d.agg(F.count(F.lit(1)).alias("all_lines"))
     agg = d.filter(F.col("class").isNotNull()).groupBy("class").agg(
@@ -287,6 +299,7 @@ def amount_mismatch_samples(lines: DataFrame, tol: str = "0.10", n: int = 5) ->
 
 
 def zscore_outliers(df: DataFrame, cols: Sequence[str], z: float = 3.0) -> DataFrame:
+    """Per column with hits: mean, deviation, rows beyond ``z`` deviations and their percent."""
     stats = df.agg(
         *[F.avg(F.col(c).cast("double")).alias(f"mean{i}") for i, c in enumerate(cols)],
         *[F.stddev_samp(F.col(c).cast("double")).alias(f"sd{i}") for i, c in enumerate(cols)],
@@ -324,6 +337,7 @@ def value_histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
 
 
 def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column: quartiles, whiskers and the count of points beyond them."""
     parts = []
     for c in cols:
         x = df.select(F.col(c).cast("double").alias("x")).filter(F.col("x").isNotNull())
@@ -374,6 +388,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def top_correlations(matrix: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` strongest distinct pairs of a correlation matrix."""
     pairs = matrix.filter((F.col("col_a") < F.col("col_b")) & F.col("r").isNotNull())
     w = Window.orderBy(F.abs("r").desc(), "col_a", "col_b")
     return pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n).select(
@@ -382,6 +397,7 @@ def top_correlations(matrix: DataFrame, n: int = 10) -> DataFrame:
 
 
 def target_profile(df: DataFrame, col: str) -> DataFrame:
+    """Class counts and shares of ``col`` with its distinct and null counts."""
     stats = df.agg(
         F.countDistinct(col).alias("distinct_values"),
         F.count_if(F.col(col).isNull()).cast("bigint").alias("nulls"),

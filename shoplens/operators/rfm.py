@@ -80,6 +80,7 @@ def quintile_score(value: Column, edges: Column) -> Column:
 
 
 def rfm_scores(values: DataFrame) -> DataFrame:
+    """Quintile scores r (reversed recency), f and m per buyer, and their sum."""
     edges = quintile_edges(values)
     scored = values.crossJoin(one_row(edges)).select(
         "customer_id",
@@ -116,6 +117,7 @@ def _bound(c: str, b) -> Column:
 
 
 def segment_name() -> Column:
+    """The ordered rule chain over r, f and m as one CASE expression."""
     expr = None
     for name, rb, fb, mb in SEGMENT_RULES:
         cond = _bound("r", rb) & _bound("f", fb) & _bound("m", mb)
@@ -124,10 +126,12 @@ def segment_name() -> Column:
 
 
 def rfm_segments(scores: DataFrame) -> DataFrame:
+    """Scores with the segment name of the first matching rule."""
     return scores.withColumn("segment_name", segment_name())
 
 
 def rfm_score_distribution(scores: DataFrame) -> DataFrame:
+    """Buyers per (measure, score)."""
     long = scores.select(
         F.explode(
             F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("score")) for m in ("r", "f", "m")])
@@ -137,6 +141,7 @@ def rfm_score_distribution(scores: DataFrame) -> DataFrame:
 
 
 def rfm_segment_profile(segments: DataFrame, values: DataFrame) -> DataFrame:
+    """Per segment: size and percent, mean values, gmv and percent, churn rate, rank."""
     joined = segments.select("customer_id", "segment_name").join(
         values.select("customer_id", "recency", "frequency", "monetary", "is_churned"), "customer_id"
     )
@@ -166,6 +171,7 @@ def rfm_segment_profile(segments: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def rfm_priority(profile: DataFrame) -> DataFrame:
+    """Segments ranked by 0.5 gmv share + 0.3 churn percent - 0.2 customer share."""
     score = (
         F.lit(0.5) * F.col("gmv_pct")
         + F.lit(0.3) * (F.lit(100.0) * F.coalesce(F.col("churn_rate"), F.lit(0.0)))
@@ -205,12 +211,14 @@ PLAYBOOK = [
 
 
 def playbook_table(spark) -> DataFrame:
+    """The eleven-row playbook lookup as a DataFrame."""
     return spark.createDataFrame(
         PLAYBOOK, "segment_name string, strategy string, cadence string, offer string, action string, kpi string"
     )
 
 
 def rfm_playbook(profile: DataFrame) -> DataFrame:
+    """Playbook text for each segment present in a profile."""
     book = F.broadcast(playbook_table(profile.sparkSession))
     return profile.select("segment_name", "customers").join(book, "segment_name", "left").select(
         "segment_name", "customers", "strategy", "cadence", "offer", "action", "kpi"

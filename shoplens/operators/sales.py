@@ -31,6 +31,7 @@ def gmv_orders_buyers():
 
 
 def status_mix_monthly(lines: DataFrame) -> DataFrame:
+    """Per month of dated lines: lines per status (zero-filled), completed and non-completed shares."""
     dated = lines.filter(F.col("transaction_ts").isNotNull())
     agg = dated.groupBy("year_month").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -46,6 +47,7 @@ def status_mix_monthly(lines: DataFrame) -> DataFrame:
 
 
 def status_rates(lines: DataFrame) -> DataFrame:
+    """One row: orders and the percents completed, not completed, cancelled and refunded."""
     agg = lines.agg(
         F.countDistinct("transaction_id").alias("orders"),
         *[
@@ -63,6 +65,7 @@ def status_rates(lines: DataFrame) -> DataFrame:
 
 
 def monthly_sales(done: DataFrame) -> DataFrame:
+    """Per month of done lines: gmv, orders, buyers and aov."""
     agg = done.groupBy("year_month").agg(*gmv_orders_buyers())
     return agg.select(
         "year_month",
@@ -74,10 +77,12 @@ def monthly_sales(done: DataFrame) -> DataFrame:
 
 
 def monthly_seasonality(done: DataFrame) -> DataFrame:
+    """gmv per (year, month) of done lines."""
     return done.groupBy("year", "month").agg(money(F.sum("total_amount")).alias("gmv"))
 
 
 def weekday_sales(done: DataFrame) -> DataFrame:
+    """Seven rows Monday to Sunday: gmv, orders, weekend order share, busiest and quietest flags."""
     spark = done.sparkSession
     spine = spark.createDataFrame(list(enumerate(WEEKDAY_NAMES)), "day_of_week int, day_name string")
     agg = done.groupBy("day_of_week").agg(
@@ -102,6 +107,7 @@ def weekday_sales(done: DataFrame) -> DataFrame:
 
 
 def yoy_growth(done: DataFrame) -> DataFrame:
+    """gmv per (year, month) against the same month of the year before."""
     season = monthly_seasonality(done)
     prior = season.select(
         (F.col("year") + 1).alias("year"), "month", F.col("gmv").alias("prior_gmv")
@@ -116,6 +122,7 @@ def yoy_growth(done: DataFrame) -> DataFrame:
 
 
 def mom_growth(done: DataFrame) -> DataFrame:
+    """gmv per month against the closest earlier month with sales."""
     months = monthly_sales(done).select("year_month", "gmv")
     prev = F.lag("gmv").over(Window.orderBy("year_month"))
     return months.withColumn("prev_gmv", prev).select(
@@ -127,6 +134,7 @@ def mom_growth(done: DataFrame) -> DataFrame:
 
 
 def growth_summary(done: DataFrame) -> DataFrame:
+    """Mean yoy percent per year, with mean and sample deviation of the mom percents."""
     yoy = (
         yoy_growth(done)
         .filter(F.col("yoy_pct").isNotNull())
@@ -140,6 +148,7 @@ def growth_summary(done: DataFrame) -> DataFrame:
 
 
 def payment_mix(done: DataFrame) -> DataFrame:
+    """Per payment method: orders, order share, gmv, aov and rank by aov."""
     total = done.agg(F.countDistinct("transaction_id").alias("all_orders"))
     agg = done.groupBy("payment_method").agg(
         F.countDistinct("transaction_id").alias("orders"), F.sum("total_amount").alias("gmv_dec")
@@ -174,6 +183,7 @@ def pareto(agg: DataFrame, key: str) -> DataFrame:
 
 
 def country_pareto(done: DataFrame, shoppers_current: DataFrame) -> DataFrame:
+    """Per current shopper country: sales, shares, running share, rank and top-three share."""
     lines = done.join(shoppers_current.select("customer_id", "country"), "customer_id", "left")
     agg = lines.groupBy("country").agg(*gmv_orders_buyers()).select(
         "country",
@@ -192,6 +202,7 @@ def country_pareto(done: DataFrame, shoppers_current: DataFrame) -> DataFrame:
 
 
 def discount_comparison(done: DataFrame) -> DataFrame:
+    """Discounted against undiscounted lines: orders, gmv, aov, order share and aov gap."""
     agg = done.groupBy((F.col("discount_applied") > 0).alias("discounted")).agg(
         F.countDistinct("transaction_id").alias("orders"), F.sum("total_amount").alias("gmv_dec")
     )
@@ -216,6 +227,7 @@ def discount_comparison(done: DataFrame) -> DataFrame:
 
 
 def discount_trend(done: DataFrame) -> DataFrame:
+    """Per month: percent of lines discounted, orders and aov."""
     agg = done.groupBy("year_month").agg(
         F.count_if(F.col("discount_applied") > 0).alias("discounted"),
         F.count(F.lit(1)).alias("lines"),

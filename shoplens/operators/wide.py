@@ -26,11 +26,13 @@ PRODUCT_ATTRIBUTES = [
 
 
 def attach_shoppers(facts: DataFrame, shoppers_current: DataFrame, columns=SHOPPER_ATTRIBUTES) -> DataFrame:
+    """Left-join current shopper ``columns`` by customer_id."""
     dim = shoppers_current.select("customer_id", *columns)
     return facts.join(dim, "customer_id", "left")
 
 
 def attach_products(facts: DataFrame, products_clean: DataFrame, columns=PRODUCT_ATTRIBUTES) -> DataFrame:
+    """Left-join product ``columns`` by product_id; the bounded catalog is broadcast after a size check."""
     dim = sized_broadcast(products_clean.select("product_id", *columns))
     return facts.join(dim, "product_id", "left")
 

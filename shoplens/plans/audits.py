@@ -39,26 +39,32 @@ def _raw(spark, data_dir) -> dict[str, DataFrame]:
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns and numeric versus other columns of each raw table, copies included."""
     return quality.table_overview(_raw(spark, data_dir))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count, percent, severity and rank of every column with nulls, per raw table."""
     return quality.missing_profile(_raw(spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows beyond the first per key value, and keys on several rows, per raw table."""
     return quality.duplicate_keys(_raw(spark, data_dir), TABLE_KEYS)
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, fully duplicated rows, missing cells and complete rows per raw table."""
     return quality.quality_summary(_raw(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of the numeric columns of current lines."""
     return quality.describe_numeric(Inputs(spark, data_dir).lines, LINE_NUMERIC)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, percents and ranks of the stored values of the categorical columns of current lines and shoppers."""
     inp = Inputs(spark, data_dir)
     lines = cleaning_latest_lines(inp)
     shoppers = latest_shoppers_as_stored(inp)
@@ -75,12 +81,14 @@ def cleaning_latest_lines(inp: Inputs) -> DataFrame:
 
 
 def latest_shoppers_as_stored(inp: Inputs) -> DataFrame:
+    """Current shopper versions with their values as stored (no normalization)."""
     from shoplens.operators.cleaning import latest_version
 
     return latest_version(inp.raw.shoppers, "customer_id", "updated_at")
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest value and null count of every date and timestamp column."""
     raw = _raw(spark, data_dir)
     return quality.date_coverage([(t, raw[t], c) for t, c in DATE_COLUMNS])
 
@@ -92,14 +100,17 @@ def _relations(raw: dict[str, DataFrame]):
 
 
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct child keys, orphan keys and orphan rows of the five references between tables."""
     return quality.foreign_key_audit(_relations(_raw(spark, data_dir)))
 
 
 def iqr_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, IQR, the three-IQR upper fence and the lines above it for total_amount."""
     return quality.iqr_outlier_summary(Inputs(spark, data_dir).lines, "total_amount", 3.0)
 
 
 def top_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest current lines by total_amount above the three-IQR fence."""
     out = quality.top_outliers(Inputs(spark, data_dir).lines, "total_amount", ["transaction_id", "line_no"], 3.0, 10)
     return out.select(
         F.col("rank").cast("int").alias("rank"), "transaction_id", "line_no", "customer_id", "product_id",
@@ -115,33 +126,40 @@ def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines more than three sample deviations from the mean, per numeric column with hits."""
     return quality.zscore_outliers(Inputs(spark, data_dir).lines, LINE_NUMERIC, 3.0)
 
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty equal-width bins of completed line amounts with their mean and median."""
     done = Inputs(spark, data_dir).done(require_ts=False)
     return quality.value_histogram(done, "total_amount", 50).select("bin", "lower", "upper", "n", "mean", "median")
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and points beyond them for total_amount and quantity of current lines."""
     return quality.box_stats(Inputs(spark, data_dir).lines, ["total_amount", "quantity"])
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r and pair counts for every ordered pair of numeric line columns."""
     return quality.correlation_matrix(Inputs(spark, data_dir).lines, LINE_NUMERIC)
 
 
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten strongest distinct column pairs by absolute r, sign kept."""
     return quality.top_correlations(correlation_matrix(spark, data_dir), 10).select(
         F.col("rank").cast("int").alias("rank"), "col_a", "col_b", "r"
     )
 
 
 def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class counts, shares, distinct values and nulls of the churn flag of current shoppers."""
     return quality.target_profile(Inputs(spark, data_dir).shoppers, "is_churned")
 
 
 def quality_audit_of(inp: Inputs) -> DataFrame:
+    """The data-quality audit of an Inputs' raw tables."""
     raw = inp.raw.all()
     relations = [(ct, cc, raw[ct], cc, raw[pt], pc) for ct, cc, pt, pc in REFERENCES]
     return quality.quality_audit(raw, relations)

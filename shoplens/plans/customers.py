@@ -10,18 +10,22 @@ from shoplens.sources.sinks import write_parquet
 
 
 def first_purchase_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each completed line tagged with its buyer's first completed month and whether it is in it."""
     return customers.first_purchase_cohort(Inputs(spark, data_dir).done()).drop("total_amount")
 
 
 def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly completed gmv, orders and buyers split into first-month and returning customers."""
     return customers.new_vs_returning(Inputs(spark, data_dir).done())
 
 
 def new_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Averages over months of the new-gmv percent, new buyers and active buyers."""
     return customers.new_customer_summary(Inputs(spark, data_dir).done())
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active share of each first-purchase cohort in each 30-day period up to twelve."""
     return customers.cohort_retention(Inputs(spark, data_dir).done())
 
 
@@ -31,38 +35,47 @@ def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cohort retention after one, three and six periods."""
     return customers.retention_summary(customers.cohort_retention(Inputs(spark, data_dir).done()))
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, first and last order, spend and mean whole-day gap per buyer."""
     return customers.repurchase_intervals(Inputs(spark, data_dir).done())
 
 
 def order_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers at each completed-order count from 1 to 20."""
     return customers.order_count_distribution(Inputs(spark, data_dir).done())
 
 
 def ltv_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of lifetime value capped at its 95th percentile, with uncapped mean and median."""
     return customers.ltv_distribution(Inputs(spark, data_dir).shoppers)
 
 
 def ltv_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shoppers, mean and median lifetime value per segment."""
     return customers.ltv_by_segment(Inputs(spark, data_dir).shoppers)
 
 
 def ltv_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 90th percentile of lifetime value, shoppers at or above it and their value share."""
     return customers.ltv_concentration(Inputs(spark, data_dir).shoppers)
 
 
 def churn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and rounded mean age, value, opt-in and app use of churned against retained shoppers."""
     return customers.churn_profile(Inputs(spark, data_dir).shoppers)
 
 
 def churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate by country, by segment and overall, ranked within each dimension."""
     return customers.churn_rates(Inputs(spark, data_dir).shoppers)
 
 
 def customer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered, buying and browsing customers and their overlaps."""
     inp = Inputs(spark, data_dir)
     return customers.customer_coverage(inp.raw.shoppers, inp.done(require_ts=False), inp.raw.web_sessions)
 

@@ -14,31 +14,38 @@ def _overall(inp: Inputs) -> DataFrame:
 
 
 def funnel_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five independently counted stages from sessions to paid orders with their percents."""
     return _overall(Inputs(spark, data_dir))
 
 
 def funnel_largest_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjacent pair of funnel stages with the largest fall in count."""
     return funnel.funnel_largest_drop(_overall(Inputs(spark, data_dir)))
 
 
 def funnel_loss_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per funnel step: the drop, its value at the overall order value and its share of the loss."""
     inp = Inputs(spark, data_dir)
     return funnel.funnel_loss_value(_overall(inp), inp.done(require_ts=False))
 
 
 def funnel_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage counts, step rates and conversion per normalized device."""
     return funnel.funnel_by_device(Inputs(spark, data_dir).sessions)
 
 
 def funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, traffic share, conversion and cart rate per channel, with the mean conversion."""
     return funnel.funnel_by_channel(Inputs(spark, data_dir).sessions)
 
 
 def funnel_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and conversion, cart and bounce rates per month."""
     return funnel.funnel_by_period(Inputs(spark, data_dir).sessions)
 
 
 def conversion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean monthly conversion of the first half of the months against the second."""
     return funnel.conversion_trend(funnel.funnel_by_period(Inputs(spark, data_dir).sessions))
 
 

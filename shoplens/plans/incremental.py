@@ -134,6 +134,7 @@ def merge_order_lines(spark: SparkSession, table_dir: str, raw_lines: DataFrame)
 
 
 def read_order_lines_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The merged curated lines table, stored columns in order."""
     return spark.read.schema(_line_schema()).parquet(os.path.join(table_dir, "data")).select(*LINE_TABLE_COLUMNS)
 
 
@@ -195,4 +196,5 @@ def rebuild_shopper_history(raw_shoppers: DataFrame) -> DataFrame:
 
 
 def read_shopper_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The shopper history table with validity intervals."""
     return spark.read.schema(_history_schema()).parquet(os.path.join(table_dir, "data")).select(*HISTORY_COLUMNS)

@@ -26,6 +26,7 @@ def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_load_report(inp: Inputs) -> DataFrame:
+    """Rows read, exact copies, superseded versions and orphan ids of the raw order lines."""
     copies = cleaning.line_copy_report(inp.raw.order_lines)
     lines = inp.raw.order_lines
     cust = lines.select("customer_id").filter("customer_id IS NOT NULL").distinct()
@@ -47,6 +48,7 @@ def load_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shopper_load_report(inp: Inputs) -> DataFrame:
+    """Rows read, exact copies and superseded versions of the raw shopper records."""
     raw = inp.raw.shoppers
     versions = raw.groupBy("customer_id", "updated_at").agg(F.count(F.lit(1)).alias("n"))
     per = versions.groupBy("customer_id").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("v"))
@@ -70,18 +72,21 @@ def load_web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transactions_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines with every shopper and product attribute, written partitioned by month."""
     inp = Inputs(spark, data_dir)
     df = wide.transactions_wide(inp.lines, inp.shoppers, inp.products)
     return write_and_read(df, inp.out("wide", "transactions"), "year_month")
 
 
 def sessions_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated sessions with every shopper attribute, written partitioned by month."""
     inp = Inputs(spark, data_dir)
     df = wide.sessions_wide(inp.sessions, inp.shoppers)
     return write_and_read(df, inp.out("wide", "sessions"), "year_month")
 
 
 def reviews_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated reviews with shopper segment and country and product category, brand and price, written."""
     inp = Inputs(spark, data_dir)
     df = wide.reviews_wide(inp.reviews, inp.shoppers, inp.products)
     return write_and_read(df, inp.out("wide", "reviews"))

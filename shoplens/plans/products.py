@@ -17,44 +17,53 @@ def _done(spark, data_dir):
 
 
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products and categories in the catalog, products ever sold and orphan product ids."""
     inp = Inputs(spark, data_dir)
     return products.catalog_summary(inp.products, inp.lines)
 
 
 def category_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed sales per category with gmv share, running share and rank."""
     inp, done = _done(spark, data_dir)
     return products.category_pareto(done, inp.products)
 
 
 def category_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's quadrant by orders and average order value against their medians."""
     inp, done = _done(spark, data_dir)
     return products.category_quadrants(products.category_sales(done, inp.products))
 
 
 def brand_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's percent of gmv for the ten brands with most completed gmv."""
     inp, done = _done(spark, data_dir)
     return products.brand_category_mix(done, inp.products)
 
 
 def discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed orders, mean quantity and amount and gmv in four discount bands."""
     _, done = _done(spark, data_dir)
     return products.discount_bands(done)
 
 
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each completed order's set of products among the fifty found in most orders."""
     _, done = _done(spark, data_dir)
     return baskets.order_baskets(done)
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product sets in at least one percent of the order baskets."""
     return baskets.frequent_itemsets(order_baskets(spark, data_dir)).select("items", "size", "baskets", "support")
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every antecedent/consequent split of the frequent product sets with lift at least one."""
     return baskets.association_rules(baskets.frequent_itemsets(order_baskets(spark, data_dir)))
 
 
 def top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten rules with the highest lift, sides as short text."""
     return baskets.top_rules(association_rules(spark, data_dir))
 
 
@@ -72,15 +81,18 @@ def category_basket_rules(spark: SparkSession, data_dir: str, min_support: float
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed gmv, orders and mean price per sold product with its rating and category."""
     inp, done = _done(spark, data_dir)
     return products.product_performance(done, inp.products)
 
 
 def rating_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean completed orders per product in six rating bands."""
     return products.rating_band_sales(product_performance(spark, data_dir))
 
 
 def product_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r between rating, orders, gmv and mean price across sold products."""
     m = quality.correlation_matrix(product_performance(spark, data_dir), PERFORMANCE_VARIABLES)
     return products.rounded(m.select("col_a", "col_b", "r"), ["r"], 3)
 
@@ -105,17 +117,20 @@ def product_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, ratings, verified share, helpful votes and blank texts per product category."""
     inp = Inputs(spark, data_dir)
     with_cat = products.with_product(inp.reviews, inp.products)
     return products.review_rating_summary(with_cat)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of completed line amounts per category."""
     inp, done = _done(spark, data_dir)
     return approx.approx_amount_quantiles(products.with_product(done, inp.products))
 
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct buyers and visitors per month."""
     inp = Inputs(spark, data_dir)
     return approx.approx_monthly_buyers(inp.done(), inp.sessions)
 

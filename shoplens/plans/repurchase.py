@@ -109,26 +109,32 @@ class RepurchaseData:
 
 
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten purchase features per buyer from completed lines."""
     return RepurchaseData(spark, data_dir).tx_features()
 
 
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight browsing features per customer from deduplicated sessions."""
     return RepurchaseData(spark, data_dir).session_features()
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 model features per buyer, categories coded."""
     return RepurchaseData(spark, data_dir).feature_matrix()
 
 
 def repurchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's label: a completed purchase after the 80th-percentile time cutoff."""
     return RepurchaseData(spark, data_dir).labels()
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median-imputed, standardized feature arrays with labels, one row per buyer."""
     return RepurchaseData(spark, data_dir).model_inputs()
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeatable 80/20 split of buyers within each label class."""
     return RepurchaseData(spark, data_dir).split()
 
 
@@ -144,14 +150,17 @@ def _train_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit (or reuse) the logistic model and report its test AUC."""
     return _train_report(spark, data_dir, "logistic")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit (or reuse) the random forest and report its test AUC."""
     return _train_report(spark, data_dir, "random_forest")
 
 
 def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit (or reuse) the boosted trees and report their test AUC."""
     return _train_report(spark, data_dir, "gradient_boosting")
 
 
@@ -162,6 +171,7 @@ def _all_predictions(data: RepurchaseData) -> DataFrame:
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test AUC, accuracy, precision, recall and F1 of the three models."""
     return evaluation.model_metrics(_all_predictions(RepurchaseData(spark, data_dir)))
 
 
@@ -188,6 +198,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support with accuracy and averages."""
     return evaluation.classification_report(confusion_matrix(spark, data_dir))
 
 
@@ -203,12 +214,14 @@ def _importance_frame(spark: SparkSession, model, n: int = 15) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most important features of the model with the best test AUC."""
     data = RepurchaseData(spark, data_dir)
     name, _ = _chosen(data)
     return _importance_frame(spark, data.model(name))
 
 
 def feature_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repurchase rate by decile or value bucket of orders, recency and spend."""
     data = RepurchaseData(spark, data_dir)
     fm, labels = data.staged()
     return features.feature_response(fm, labels)

@@ -16,18 +16,22 @@ def _values(inp: Inputs) -> DataFrame:
 
 
 def rfm_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per buyer with segment, country and churn flag."""
     return _values(Inputs(spark, data_dir)).select(*VALUE_COLUMNS)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quintile scores and their sum per buyer."""
     return rfm.rfm_scores(_values(Inputs(spark, data_dir)))
 
 
 def rfm_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers at each recency, frequency and monetary score."""
     return rfm.rfm_score_distribution(rfm_scores(spark, data_dir))
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's segment from the ordered score rules."""
     return rfm.rfm_segments(rfm_scores(spark, data_dir)).select(
         "customer_id", "r", "f", "m", "rfm_sum", "segment_name"
     )
@@ -39,14 +43,17 @@ def _profile(inp: Inputs) -> DataFrame:
 
 
 def rfm_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, mean values, gmv and churn rate per RFM segment."""
     return _profile(Inputs(spark, data_dir))
 
 
 def rfm_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM segments ranked for marketing attention by value, churn and size."""
     return rfm.rfm_priority(_profile(Inputs(spark, data_dir)))
 
 
 def rfm_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marketing playbook text for each segment present."""
     return rfm.rfm_playbook(_profile(Inputs(spark, data_dir)))
 
 

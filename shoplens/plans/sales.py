@@ -10,51 +10,63 @@ from shoplens.sources.sinks import write_parquet
 
 
 def status_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per status and month with completed and non-completed shares."""
     return sales.status_mix_monthly(Inputs(spark, data_dir).lines)
 
 
 def status_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percents of orders completed, not completed, cancelled and refunded."""
     return sales.status_rates(Inputs(spark, data_dir).lines)
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed gmv, orders, buyers and average order value per month."""
     return sales.monthly_sales(Inputs(spark, data_dir).done())
 
 
 def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed gmv per calendar year and month."""
     return sales.monthly_seasonality(Inputs(spark, data_dir).done())
 
 
 def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed gmv and orders per weekday with weekend share and busiest and quietest day."""
     return sales.weekday_sales(Inputs(spark, data_dir).done())
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent change of monthly gmv against the same month a year earlier."""
     return sales.yoy_growth(Inputs(spark, data_dir).done())
 
 
 def mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent change of monthly gmv against the previous month with sales."""
     return sales.mom_growth(Inputs(spark, data_dir).done())
 
 
 def growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean year-over-year growth per year with mean and deviation of month-over-month growth."""
     return sales.growth_summary(Inputs(spark, data_dir).done())
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed orders, order share, gmv and average order value per payment method."""
     return sales.payment_mix(Inputs(spark, data_dir).done(require_ts=False))
 
 
 def country_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed sales per shopper country with shares, running share and the top-three share."""
     inp = Inputs(spark, data_dir)
     return sales.country_pareto(inp.done(require_ts=False), inp.shoppers)
 
 
 def discount_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, gmv and average order value of discounted against undiscounted lines."""
     return sales.discount_comparison(Inputs(spark, data_dir).done(require_ts=False))
 
 
 def discount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent of completed lines discounted, orders and average order value per month."""
     return sales.discount_trend(Inputs(spark, data_dir).done())
 
 
