@@ -171,6 +171,6 @@ def correlation_sql(source: str, cols, digits: int | None = None, with_n: bool =
             r = f"CASE WHEN {valid} THEN {value} END"
             if digits is not None:
                 r = round_sql(r, digits)
-            n = f", regr_count({y}, {x}) AS n" if with_n else ""
+            n = f", CAST(regr_count({y}, {x}) AS BIGINT) AS n" if with_n else ""
             parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {r} AS r{n} FROM {source}")
     return "\nUNION ALL\n".join(parts)

@@ -70,14 +70,25 @@ def _close(a, b) -> bool:
     return a == b
 
 
+# Spark type names and the DuckDB types the same values have.
+DUCK_TYPES = {
+    "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR", "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP", "boolean": "BOOLEAN", "decimal(18,2)": "DECIMAL(18,2)",
+    "array<bigint>": "BIGINT[]", "array<double>": "DOUBLE[]", "array<string>": "VARCHAR[]",
+}
+
+
 def compare(df, sql: str, data_dir: str) -> None:
-    """Assert equal columns, row counts and order-insensitive values."""
+    """Assert equal columns and types, row counts and order-insensitive values."""
     con = duck(data_dir)
-    res = con.execute(sql)
-    ref_cols = [d[0] for d in res.description]
-    ref = [tuple(_norm(v) for v in r) for r in res.fetchall()]
+    rel = con.sql(sql)
+    ref_cols = rel.columns
+    ref_types = [str(t) for t in rel.types]
+    ref = [tuple(_norm(v) for v in r) for r in rel.fetchall()]
     got = [tuple(_norm(v) for v in r) for r in df.collect()]
     assert df.columns == ref_cols, f"columns {df.columns} != {ref_cols}"
+    got_types = [DUCK_TYPES.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in df.schema.fields]
+    assert got_types == ref_types, f"types {got_types} != {ref_types}"
     assert len(got) == len(ref), f"{len(got)} rows != {len(ref)} reference rows"
     got_s, ref_s = sorted(got, key=_key), sorted(ref, key=_key)
     for g, r in zip(got_s, ref_s):
