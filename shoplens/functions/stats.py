@@ -135,6 +135,41 @@ def global_rank(df: DataFrame, order, name: str = "rank", partitions: int | None
     )
 
 
+def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[Column], sums: Sequence[str],
+                   prefix: str = "cum_", partitions: int | None = None) -> DataFrame:
+    """Add inclusive running sums of ``sums`` in ``order`` within each ``group``.
+
+    Unlike a window partitioned by ``group`` alone, no group is handled by one
+    task: rows are range-partitioned on (group, order), summed inside each
+    partition, and each (partition, group) piece adds the totals of the same
+    group's pieces in earlier partitions (a table with at most one row per
+    partition and group, broadcast back). ``order`` must not tie within a
+    group. Needs a checkpoint folder (``spark.checkpoint.dir``).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group] + list(order)
+    # Checkpointed so the running sums and the piece totals see the same
+    # assignment of rows to partitions, even if a task is retried. The group
+    # is carried as one struct so that NULL group values still match.
+    parted = (
+        df.repartitionByRange(n, *keys)
+        .select("*", F.spark_partition_id().alias("_pid"), F.struct(*group).alias("_g"))
+        .checkpoint(eager=True)
+    )
+    inside = Window.partitionBy("_pid", "_g").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = parted.select("*", *[F.sum(s).over(inside).alias(f"_in_{s}") for s in sums])
+    pieces = parted.groupBy("_pid", "_g").agg(*[F.sum(s).alias(f"_piece_{s}") for s in sums])
+    earlier = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        "_pid", "_g", *[F.coalesce(F.sum(f"_piece_{s}").over(earlier), F.lit(0)).alias(f"_off_{s}") for s in sums]
+    )
+    out = summed.join(F.broadcast(offsets), ["_pid", "_g"])
+    return out.select(
+        *df.columns, *[(F.col(f"_off_{s}") + F.col(f"_in_{s}")).alias(f"{prefix}{s}") for s in sums]
+    )
+
+
 # Non-null values up to which an exact quantile is taken in one aggregation;
 # Spark's exact percentile merges all distinct values of a group in one task.
 EXACT_IN_ONE_TASK = 2_000_000
@@ -219,3 +254,78 @@ def _bracketed_quantiles(df: DataFrame, col: str, qs: list, n: int, accuracy: in
         lo, hi = math.floor(p), math.ceil(p)
         out.append(at[lo] if lo == hi else (hi - p) * at[lo] + (p - lo) * at[hi])
     return out
+
+
+def grouped_quantiles(df: DataFrame, group: Sequence[str], col: str, names: dict, aggs: Sequence[Column] = (),
+                      accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+    """One row per ``group`` with ``aggs`` and exact quantiles of ``col``: ``names`` maps an output name to q.
+
+    Results equal ``percentile`` per group (linear interpolation between
+    closest ranks; nulls and NaN ignored; NULL for a group without values),
+    but no task gathers all distinct values of a group, however large it is.
+    One aggregation counts each group and brackets every needed rank with
+    ``percentile_approx`` (groups of fewer than ``accuracy`` values are
+    bracketed whole); a second counts the values below each bracket and
+    ranks only the values inside it.
+    """
+    qs = list(names.values())
+    eps = 4.0 / accuracy
+    probes = [p for q in qs for p in (max(q - eps, 0.0), min(q + eps, 1.0))]
+    x = F.col(col).cast("double")
+    valid = x.isNotNull() & ~F.isnan(x)
+    keyed = df.select(F.struct(*group).alias("_k"), *[F.col(c) for c in df.columns], F.when(valid, x).alias("_x"))
+    head = keyed.groupBy("_k").agg(
+        *aggs,
+        F.count("_x").alias("_n"),
+        F.percentile_approx("_x", probes, accuracy).alias("_b"),
+    )
+    whole = F.col("_n") < accuracy
+    inf = float("inf")
+    bounds = head.filter(F.col("_n") > 0).select(
+        "_k",
+        "_n",
+        F.inline(F.array(*[
+            F.struct(
+                F.lit(i).alias("_qi"),
+                F.when(whole, F.lit(-inf)).otherwise(F.col("_b")[2 * i]).alias("_lo"),
+                F.when(whole, F.lit(inf)).otherwise(F.col("_b")[2 * i + 1]).alias("_hi"),
+                ((F.col("_n") - 1) * F.lit(float(q))).alias("_p"),
+            )
+            for i, q in enumerate(qs)
+        ])),
+    )
+    # One row per group and needed quantile: the same count as the output.
+    values = keyed.select("_k", "_x").filter(F.col("_x").isNotNull()).join(F.broadcast(bounds), "_k")
+    below = values.groupBy("_k", "_qi").agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
+    inside = (
+        values.filter((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
+        .groupBy("_k", "_qi", "_x")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    w = Window.partitionBy("_k", "_qi").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lo_r, hi_r = F.floor("_p"), F.ceil("_p")
+    ranked = (
+        inside.join(below, ["_k", "_qi"])
+        .join(F.broadcast(bounds.select("_k", "_qi", "_p")), ["_k", "_qi"])
+        .withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
+        .groupBy("_k", "_qi", "_p")
+        .agg(
+            F.min(F.when(F.col("_cum") >= lo_r + 1, F.col("_x"))).alias("_vlo"),
+            F.min(F.when(F.col("_cum") >= hi_r + 1, F.col("_x"))).alias("_vhi"),
+            F.max(F.col("_below") <= lo_r).alias("_ok"),
+        )
+    )
+    interp = F.when(lo_r == hi_r, F.col("_vlo")).otherwise(
+        (hi_r - F.col("_p")) * F.col("_vlo") + (F.col("_p") - lo_r) * F.col("_vhi")
+    )
+    # percentile_approx bounds its rank error by n / accuracy; a bracket four
+    # times wider always holds the rank, so a miss means a broken guarantee.
+    checked = F.when(F.col("_ok") & F.col("_vhi").isNotNull(), interp).otherwise(
+        F.raise_error(F.lit("quantile bracket missed its rank")).cast("double")
+    )
+    found = ranked.groupBy("_k").agg(
+        *[F.max(F.when(F.col("_qi") == i, checked)).alias(name) for i, name in enumerate(names)]
+    )
+    extra = [c for c in head.columns if c not in ("_k", "_n", "_b")]
+    out = head.join(found, "_k", "left")
+    return out.select(*[F.col("_k")[g].alias(g) for g in group], *extra, *names)

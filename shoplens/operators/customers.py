@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.joins import one_row
 from shoplens.functions.numeric import money, pct, ratio, round_half_even, whole_days
-from shoplens.functions.stats import equal_width_histogram, quantile_agg, quantile_frame
+from shoplens.functions.stats import equal_width_histogram, grouped_quantiles, quantile_frame
 
 
 def first_purchase_cohort(done: DataFrame) -> DataFrame:
@@ -217,10 +217,12 @@ def ltv_distribution(shoppers_current: DataFrame, cap_q: float = 0.95, bins: int
 
 def ltv_by_segment(shoppers_current: DataFrame) -> DataFrame:
     """Per segment: shoppers and mean and median lifetime value."""
-    return shoppers_current.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("shoppers"),
-        F.avg(money("lifetime_value")).alias("mean_ltv"),
-        quantile_agg("lifetime_value", 0.5).alias("median_ltv"),
+    return grouped_quantiles(
+        shoppers_current,
+        ["segment"],
+        "lifetime_value",
+        {"median_ltv": 0.5},
+        [F.count(F.lit(1)).alias("shoppers"), F.avg(money("lifetime_value")).alias("mean_ltv")],
     )
 
 

@@ -7,10 +7,11 @@ with positive and negative counts; ROC points are running sums over those.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.numeric import ratio
+from shoplens.functions.stats import running_totals
 
 
 def score_counts(preds: DataFrame) -> DataFrame:
@@ -20,42 +21,50 @@ def score_counts(preds: DataFrame) -> DataFrame:
     )
 
 
+def _cumulative(preds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per (model, distinct score): pos, neg, tp and fp of p >= score, all_pos and all_neg; and the totals per model.
+
+    The running counts come from :func:`running_totals`, so a model with a
+    score per buyer is spread over many tasks instead of one window task.
+    The totals have one row per model and are broadcast.
+    """
+    counts = score_counts(preds)
+    run = running_totals(counts, ["model"], [F.col("p").desc()], ["pos", "neg"])
+    totals = counts.groupBy("model").agg(F.sum("pos").alias("all_pos"), F.sum("neg").alias("all_neg"))
+    pts = run.join(F.broadcast(totals), "model").withColumnsRenamed({"cum_pos": "tp", "cum_neg": "fp"})
+    return pts, totals
+
+
 def roc_points(preds: DataFrame) -> DataFrame:
     """Per model and distinct threshold (descending): fpr and tpr of p >= threshold, plus a start row."""
-    counts = score_counts(preds)
-    w_all = Window.partitionBy("model")
-    w_run = Window.partitionBy("model").orderBy(F.col("p").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    pts = counts.select(
-        "model",
-        F.col("p").alias("threshold"),
-        F.sum("pos").over(w_run).alias("tp"),
-        F.sum("neg").over(w_run).alias("fp"),
-        F.sum("pos").over(w_all).alias("P"),
-        F.sum("neg").over(w_all).alias("N"),
-    )
-    start = pts.groupBy("model").agg(F.first("P").alias("P"), F.first("N").alias("N")).select(
+    cum, totals = _cumulative(preds)
+    pts = cum.select("model", F.col("p").alias("threshold"), "tp", "fp", "all_pos", "all_neg")
+    start = totals.select(
         "model", F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("bigint").alias("tp"),
-        F.lit(0).cast("bigint").alias("fp"), "P", "N",
+        F.lit(0).cast("bigint").alias("fp"), "all_pos", "all_neg",
     )
     allp = pts.unionByName(start)
     return allp.select(
         "model",
         "threshold",
-        ratio("fp", "N").alias("fpr"),
-        ratio("tp", "P").alias("tpr"),
+        ratio("fp", "all_neg").alias("fpr"),
+        ratio("tp", "all_pos").alias("tpr"),
     )
 
 
 def auc(preds: DataFrame) -> DataFrame:
-    """Trapezoidal area under each model's ROC curve (tied scores form one step)."""
-    pts = roc_points(preds)
-    w = Window.partitionBy("model").orderBy(F.col("threshold").desc_nulls_first())
-    seg = pts.select(
-        "model",
-        (F.col("fpr") - F.lag("fpr").over(w)).alias("dx"),
-        ((F.col("tpr") + F.lag("tpr").over(w)) / 2).alias("y"),
+    """Trapezoidal area under each model's ROC curve (tied scores form one step).
+
+    The step at a score adds neg / N in fpr and averages tpr before and after
+    it: neg * (2 * tp - pos) / (2 * P * N). The numerator is summed as an exact
+    integer, so the area does not depend on summation order.
+    """
+    step = F.col("neg").cast("decimal(38,0)") * (2 * F.col("tp") - F.col("pos")).cast("decimal(38,0)")
+    per = _cumulative(preds)[0].groupBy("model").agg(
+        F.sum(step).alias("num"), F.first("all_pos").alias("all_pos"), F.first("all_neg").alias("all_neg")
     )
-    return seg.groupBy("model").agg(F.sum(F.col("dx") * F.col("y")).alias("auc"))
+    den = 2.0 * F.col("all_pos") * F.col("all_neg")
+    return per.select("model", ratio(F.col("num").cast("double"), den).alias("auc"))
 
 
 def model_metrics(preds: DataFrame) -> DataFrame:

@@ -72,6 +72,44 @@ def test_global_rank_matches_sorted_order(spark):
     assert [r["rank"] for r in ranked.orderBy("rank").collect()] == list(range(1, 501))
 
 
+def test_running_totals_match_a_window_per_group(spark):
+    # One hot group holds most rows, so it spans several range partitions.
+    rows = [("hot" if i % 5 else ("a" if i % 2 else None), i * 0.5, i % 3, 1 - i % 2) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, p double, a long, b long")
+    got = stats.running_totals(df, ["g"], [F.col("p").desc()], ["a", "b"], partitions=6).collect()
+    pdf = pd.DataFrame(rows, columns=["g", "p", "a", "b"]).sort_values("p", ascending=False)
+    pdf["g"] = pdf["g"].fillna("<null>")
+    pdf["cum_a"] = pdf.groupby("g")["a"].cumsum()
+    pdf["cum_b"] = pdf.groupby("g")["b"].cumsum()
+    want = {(r.g, r.p): (r.cum_a, r.cum_b) for r in pdf.itertuples()}
+    assert len(got) == len(rows)
+    assert {(r["g"] or "<null>", r["p"]): (r["cum_a"], r["cum_b"]) for r in got} == want
+
+
+def test_grouped_quantiles_match_percentile(spark):
+    rnd = np.random.default_rng(3)
+    rows = [("hot", float(v)) for v in rnd.integers(0, 50, 3000)]
+    rows += [("small", float(v)) for v in rnd.normal(10, 3, 7).round(2)]
+    rows += [(None, 1.0), (None, 4.0), ("small", None), ("small", float("nan"))]
+    rows += [("empty", None), ("one", 2.5)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    names = {"q10": 0.1, "median": 0.5, "q75": 0.75}
+    # A small accuracy puts the hot group on the bracketed path.
+    for accuracy in (100, 100_000):
+        got = stats.grouped_quantiles(df, ["g"], "x", names, [F.count(F.lit(1)).alias("n")], accuracy=accuracy)
+        assert got.columns == ["g", "n", "q10", "median", "q75"]
+        want = df.groupBy("g").agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.percentile(F.when(~F.isnan("x"), F.col("x")), F.lit(q)).alias(k) for k, q in names.items()],
+        )
+        g = {r["g"]: r.asDict() for r in got.collect()}
+        w = {r["g"]: r.asDict() for r in want.collect()}
+        assert g.keys() == w.keys()
+        for key in w:
+            for k in ["n", *names]:
+                assert (g[key][k] is None and w[key][k] is None) or abs(g[key][k] - w[key][k]) < 1e-9, (key, k)
+
+
 def test_calendar_fields(spark):
     df = spark.createDataFrame([("2024-01-07 13:05:00",), (None,)], "t string").select(
         F.col("t").cast("timestamp_ntz").alias("transaction_ts"))
