@@ -278,3 +278,33 @@ def sales_summary(lines: DataFrame) -> DataFrame:
         pct("cancelled", "all_orders").alias("cancelled_pct"),
         pct("refunded", "all_orders").alias("refunded_pct"),
     )
+
+
+def shipping_cost_summary(done: DataFrame, shoppers_current: DataFrame) -> DataFrame:
+    """Per shopper country and payment method: completed orders, shipping paid and free-shipping share.
+
+    Shipping is charged per line, so lines are first summed per order (the
+    order's customer and payment method are the same on every line); the
+    country is attached to orders, not lines, which keeps the join small. An
+    order ships free when its lines' shipping sums to zero.
+    """
+    orders = done.groupBy("transaction_id", "customer_id", "payment_method").agg(
+        F.sum("shipping_cost").alias("ship"), F.sum("total_amount").alias("amount")
+    )
+    placed = orders.join(shoppers_current.select("customer_id", "country"), "customer_id", "left")
+    agg = placed.groupBy("country", "payment_method").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("ship").alias("ship_dec"),
+        F.sum("amount").alias("gmv_dec"),
+        F.count_if(F.col("ship") == 0).alias("free_shipping_orders"),
+    )
+    return agg.select(
+        "country",
+        "payment_method",
+        "orders",
+        money("ship_dec").alias("shipping"),
+        ratio("ship_dec", "orders").alias("avg_shipping_per_order"),
+        "free_shipping_orders",
+        pct("free_shipping_orders", "orders").alias("free_shipping_pct"),
+        pct("ship_dec", "gmv_dec").alias("shipping_pct_of_gmv"),
+    )

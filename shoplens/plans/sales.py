@@ -60,6 +60,12 @@ def country_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.country_pareto(inp.done(require_ts=False), inp.shoppers)
 
 
+def shipping_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed orders' shipping cost per shopper country and payment method, with the free-shipping share."""
+    inp = Inputs(spark, data_dir)
+    return sales.shipping_cost_summary(inp.done(require_ts=False), inp.shoppers)
+
+
 def discount_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, gmv and average order value of discounted against undiscounted lines."""
     return sales.discount_comparison(Inputs(spark, data_dir).done(require_ts=False))
@@ -235,3 +241,17 @@ SELECT tot.gmv, tot.orders, tot.gmv / tot.orders AS aov, (SELECT count(*) FROM m
        {pct_sql('st.r', 'st.n')} AS refunded_pct
 FROM tot, st
 """
+
+SHIPPING_COST_SUMMARY_SQL = TABLES_SQL + f"""
+, o AS (
+    SELECT transaction_id, customer_id, payment_method, sum(shipping_cost) AS ship, sum(total_amount) AS amount
+    FROM done_any GROUP BY transaction_id, customer_id, payment_method),
+a AS (
+    SELECT s.country, o.payment_method, count(*) AS orders, sum(o.ship) AS ship, sum(o.amount) AS amount,
+           count(*) FILTER (WHERE o.ship = 0) AS free_shipping_orders
+    FROM o LEFT JOIN shop s USING (customer_id) GROUP BY s.country, o.payment_method)
+SELECT country, payment_method, orders, ship::DOUBLE AS shipping, ship::DOUBLE / orders AS avg_shipping_per_order,
+       free_shipping_orders, {pct_sql('free_shipping_orders', 'orders')} AS free_shipping_pct,
+       {pct_sql('ship::DOUBLE', 'amount::DOUBLE')} AS shipping_pct_of_gmv
+FROM a
+"""
