@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-_SMALL: dict[tuple[int, int], bool] = {}
+_SMALL: dict[tuple[int, int, int], bool] = {}
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -19,10 +19,11 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     broadcast at run time when the shuffled side is small, and otherwise runs a
     sort-merge join (with skew splitting) instead of shipping a large table to
     every executor. The check counts at most ``max_rows + 1`` rows and is
-    remembered per plan, so a job that joins the same dimension several times
-    checks it once.
+    remembered per plan and set of input files, so a job that joins the same
+    dimension several times checks it once, while a table rewritten or grown
+    since (new part files) is checked again.
     """
-    key = (df.semanticHash(), max_rows)
+    key = (df.semanticHash(), hash(tuple(sorted(df.inputFiles()))), max_rows)
     if key not in _SMALL:
         _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if _SMALL[key] else df

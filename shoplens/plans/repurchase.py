@@ -236,11 +236,11 @@ def score_buyers(data: RepurchaseData, name: str) -> DataFrame:
 
 
 def high_intent_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-probability buyers under the chosen model, exported as one headed CSV without a byte-order mark."""
+    """Top-probability buyers under the chosen model, exported as headed CSV parts without a byte-order mark."""
     data = RepurchaseData(spark, data_dir)
     name, _ = _chosen(data)
     audience = features.high_intent_audience(score_buyers(data, name), data.tx_features(), data.inp.shoppers)
-    export_csv(audience, data.inp.out("exports", "high_intent_audience"), bom=False)
+    export_csv(audience, data.inp.out("exports", "high_intent_audience"), bom=False, single_file=False)
     return audience
 
 
@@ -262,7 +262,7 @@ def repurchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(evaluation.confusion_matrix(chosen), data.inp.out("repurchase", "confusion_matrix"))
     scored = write_and_read(score_buyers(data, name), data.inp.out("repurchase", "scores"))
     audience = features.high_intent_audience(scored, data.tx_features(), data.inp.shoppers)
-    export_csv(audience, data.inp.out("exports", "high_intent_audience"), bom=False)
+    export_csv(audience, data.inp.out("exports", "high_intent_audience"), bom=False, single_file=False)
     return scored
 
 

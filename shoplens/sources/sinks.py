@@ -67,12 +67,14 @@ def write_and_read(df: DataFrame, path: str, partition_by: str | None = None) ->
     return read_back(df.sparkSession, path, df.schema)
 
 
-def export_csv(df: DataFrame, path: str, bom: bool = False) -> None:
-    """Write ``df`` as one headed CSV file in the folder ``path`` (overwriting).
-
-    BI tools import a single file, so the result is gathered into one part
-    with ``coalesce(1)``; marts are small aggregates, so that task stays small.
-    With ``bom`` the file starts with a UTF-8 byte-order mark, which some
+def export_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = True) -> None:
+    """Write ``df`` as headed CSV in the folder ``path`` (overwriting).
+
+    BI tools import a single file, so small aggregates are gathered into one
+    part with ``coalesce(1)``. Exports with a row per customer grow with the
+    data; with ``single_file=False`` every task writes its own headed part, so
+    neither the write nor the stage before it runs in one task.
+    With ``bom`` each file starts with a UTF-8 byte-order mark, which some
     spreadsheet tools need to detect the encoding; Spark has no such encoding,
     so the mark is prefixed to the first column's header name.
     """
@@ -80,9 +82,10 @@ def export_csv(df: DataFrame, path: str, bom: bool = False) -> None:
     if bom and df.columns:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BYTE_ORDER_MARK + first)
+    if single_file:
+        out = out.coalesce(1)
     (
-        out.coalesce(1)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)

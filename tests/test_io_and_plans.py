@@ -28,6 +28,20 @@ def test_csv_export_with_byte_order_mark_round_trips(spark, sf001):
         assert back.count() == df.count()
 
 
+def test_csv_export_in_parallel_parts_keeps_every_row(spark):
+    df = spark.range(0, 1000, numPartitions=4).select(F.col("id").alias("customer_id"), (F.col("id") % 7).alias("r"))
+    path = sinks.output_path(spark, "tests", "csv_parts", uuid.uuid4().hex)
+    sinks.export_csv(df, path, bom=True, single_file=False)
+    files = sinks.csv_part_files(path)
+    assert len(files) > 1
+    for name in files:
+        with open(name, "rb") as fh:
+            assert fh.readline() == "﻿customer_id,r\n".encode("utf-8")
+    back = spark.read.option("header", True).csv(path)
+    assert back.count() == 1000
+    assert sorted(int(r[0]) for r in back.collect()) == list(range(1000))
+
+
 def test_csv_tables_read_with_declared_schema(spark, sf001):
     src = raw.read_table(spark, sf001, "order_lines")
     path = sinks.output_path(spark, "tests", "raw_csv", uuid.uuid4().hex)
