@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from shoplens.functions.joins import sized_broadcast
-from shoplens.operators import approx, cleaning, marts, products
+from shoplens.operators import approx, cleaning, evaluation, marts, products
 from shoplens.plans import audits, rfm, sales
 from shoplens.plans.common import Inputs
 from shoplens.sources import raw, sinks
@@ -79,6 +79,15 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "payment_method" not in scan and "shipping_cost" not in scan
 
 
+def test_roc_and_auc_plans_have_no_single_task_stage(spark):
+    scores = spark.range(0, 2000).select(
+        F.lit("m").alias("model"), (F.col("id") % 2).cast("int").alias("label"),
+        ((F.col("id") * 7919) % 1000 / 1000.0).alias("p"), F.lit(1).alias("prediction"),
+    )
+    for df in (evaluation.roc_points(scores), evaluation.auc(scores)):
+        assert "SinglePartition" not in _plan(df)
+
+
 def test_sized_broadcast_checks_the_size(spark):
     dim = spark.range(100).withColumnRenamed("id", "product_id")
     facts = spark.range(1000).select((F.col("id") % 100).alias("product_id"))
