@@ -185,74 +185,103 @@ def quantile_frame(df: DataFrame, specs: dict, small: int = EXACT_IN_ONE_TASK,
     ones are found without gathering all values in one task: an approximate
     quantile with rank error at most n / accuracy brackets each needed rank,
     one pass counts the rows below each bracket, and only the few values inside
-    a bracket are ranked exactly.
+    a bracket are ranked exactly. All large columns share the same three passes.
     """
     spark = df.sparkSession
     names = list(specs)
     counts = df.agg(*[F.count(F.col(specs[k][0]).cast("double")).alias(k) for k in names]).first()
     small_names = [k for k in names if counts[k] <= small]
+    large = {k: specs[k] for k in names if k not in small_names}
     parts = []
     if small_names:
         parts.append(df.agg(*[quantile_agg(specs[k][0], specs[k][1]).alias(k) for k in small_names]))
-    for k in names:
-        if k not in small_names:
-            col, q = specs[k]
-            values = _bracketed_quantiles(df, col, list(q) if isinstance(q, (list, tuple)) else [q], counts[k], accuracy)
-            lit = F.array(*[F.lit(v) for v in values]) if isinstance(q, (list, tuple)) else F.lit(values[0])
-            parts.append(spark.range(1).select(lit.cast("array<double>" if isinstance(q, (list, tuple)) else "double").alias(k)))
+    found = _bracketed_quantiles(df, large, accuracy) if large else {}
+    for k, (_, q) in large.items():
+        many = isinstance(q, (list, tuple))
+        lit = F.array(*[F.lit(v) for v in found[k]]) if many else F.lit(found[k][0])
+        parts.append(spark.range(1).select(lit.cast("array<double>" if many else "double").alias(k)))
     out = parts[0]
     for p in parts[1:]:
         out = out.crossJoin(p)
     return out.select(*names)
 
 
-def _bracketed_quantiles(df: DataFrame, col: str, qs: list, n: int, accuracy: int) -> list:
+def _bracketed_quantiles(df: DataFrame, specs: dict, accuracy: int) -> dict:
+    """Exact quantiles of several large columns: name -> list of values, one per q.
+
+    Pass 1 brackets every needed rank with ``percentile_approx``; pass 2
+    counts the values below each bracket; pass 3 ranks the values inside the
+    brackets (a few per rank) exactly. A rank whose bracket turns out not to
+    hold it falls back to ``percentile`` for that column.
+    """
     import math
 
-    x = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
-    positions = [(n - 1) * float(q) for q in qs]
-    ranks = sorted({r for p in positions for r in (math.floor(p), math.ceil(p))})
-    d = 2 * (n // accuracy) + 2
-    probes = []
-    for r in ranks:
-        probes += [max(r - d, 0) / (n - 1), min(r + d, n - 1) / (n - 1)]
-    approx = x.agg(F.percentile_approx("x", probes, accuracy).alias("b")).first()["b"]
-    brackets = [(approx[2 * i], approx[2 * i + 1]) for i in range(len(ranks))]
-    below_aggs = [F.count_if(F.col("x") < F.lit(a)).alias(f"b{i}") for i, (a, _) in enumerate(brackets)]
-    below = x.agg(*below_aggs).first()
-    inside_any = None
-    tags = []
-    for i, (a, b) in enumerate(brackets):
-        cond = (F.col("x") >= F.lit(a)) & (F.col("x") <= F.lit(b))
-        inside_any = cond if inside_any is None else inside_any | cond
-        tags.append(F.when(cond, F.lit(i)))
+    spark = df.sparkSession
+
+    def value(col):
+        x = F.col(col).cast("double")
+        return F.when(~F.isnan(x), x)
+
+    qlists = {k: list(q) if isinstance(q, (list, tuple)) else [q] for k, (_, q) in specs.items()}
+    n = df.agg(*[F.count(value(c)).alias(k) for k, (c, _) in specs.items()]).first()
+    ranks, probes = {}, {}
+    for k in specs:
+        m = n[k]
+        ranks[k] = sorted({r for q in qlists[k] for r in (math.floor((m - 1) * q), math.ceil((m - 1) * q))})
+        d = 2 * (m // accuracy) + 2
+        probes[k] = [p for r in ranks[k] for p in (max(r - d, 0) / max(m - 1, 1), min(r + d, m - 1) / max(m - 1, 1))]
+    approx = df.agg(
+        *[F.percentile_approx(value(c), probes[k], accuracy).alias(k) for k, (c, _) in specs.items()]
+    ).first()
+    brackets = {k: [(approx[k][2 * i], approx[k][2 * i + 1]) for i in range(len(ranks[k]))] for k in specs}
+    below = df.agg(
+        *[
+            F.count_if(value(c) < F.lit(a)).alias(f"{j}_{i}")
+            for j, (k, (c, _)) in enumerate(specs.items())
+            for i, (a, _) in enumerate(brackets[k])
+        ]
+    ).first()
+    tags = [
+        F.when(
+            (value(c) >= F.lit(a)) & (value(c) <= F.lit(b)),
+            F.struct(F.lit(j).alias("j"), F.lit(i).alias("i"), value(c).alias("x")),
+        )
+        for j, (k, (c, _)) in enumerate(specs.items())
+        for i, (a, b) in enumerate(brackets[k])
+    ]
     inside = (
-        x.filter(inside_any)
-        .select("x", F.explode(F.array_compact(F.array(*tags))).alias("i"))
-        .groupBy("i", "x")
+        df.select(F.explode(F.array_compact(F.array(*tags))).alias("s"))
+        .select("s.*")
+        .groupBy("j", "i", "x")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    spark = df.sparkSession
     targets = spark.createDataFrame(
-        [(i, int(r), int(below[f"b{i}"])) for i, r in enumerate(ranks)], "i int, r long, below long"
+        [(j, i, int(r), int(below[f"{j}_{i}"])) for j, k in enumerate(specs) for i, r in enumerate(ranks[k])],
+        "j int, i int, r long, below long",
     )
-    w = Window.partitionBy("i").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("j", "i").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     located = (
-        inside.join(F.broadcast(targets), "i")
+        inside.join(F.broadcast(targets), ["j", "i"])
         .withColumn("cum", F.col("below") + F.sum("c").over(w))
-        .filter(F.col("cum") >= F.col("r") + 1)
-        .groupBy("i")
+        .filter((F.col("cum") >= F.col("r") + 1) & (F.col("below") <= F.col("r")))
+        .groupBy("j", "i")
         .agg(F.min("x").alias("v"))
         .collect()
     )
-    at = {ranks[row["i"]]: row["v"] for row in located}
-    if len(at) != len(ranks):
-        exact = x.agg(F.percentile("x", F.array(*[F.lit(float(q)) for q in qs]))).first()[0]
-        return list(exact)
-    out = []
-    for p in positions:
-        lo, hi = math.floor(p), math.ceil(p)
-        out.append(at[lo] if lo == hi else (hi - p) * at[lo] + (p - lo) * at[hi])
+    at = {(row["j"], row["i"]): row["v"] for row in located}
+    out = {}
+    for j, (k, (c, _)) in enumerate(specs.items()):
+        if any((j, i) not in at for i in range(len(ranks[k]))):
+            exact = df.agg(F.percentile(value(c), F.array(*[F.lit(float(q)) for q in qlists[k]]))).first()[0]
+            out[k] = list(exact)
+            continue
+        by_rank = {r: at[(j, i)] for i, r in enumerate(ranks[k])}
+        vals = []
+        for q in qlists[k]:
+            p = (n[k] - 1) * q
+            lo, hi = math.floor(p), math.ceil(p)
+            vals.append(by_rank[lo] if lo == hi else (hi - p) * by_rank[lo] + (p - lo) * by_rank[hi])
+        out[k] = vals
     return out
 
 

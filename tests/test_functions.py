@@ -86,6 +86,34 @@ def test_running_totals_match_a_window_per_group(spark):
     assert {(r["g"] or "<null>", r["p"]): (r["cum_a"], r["cum_b"]) for r in got} == want
 
 
+def test_bracketed_quantile_frame_matches_percentile(spark, monkeypatch):
+    rnd = np.random.default_rng(11)
+    n = 5000
+    a = rnd.integers(0, 40, n).astype(float)  # many ties
+    b = rnd.lognormal(3, 1, n).round(2)
+    rows = [(float(a[i]), float(b[i]) if i % 17 else None, float(i % 9)) for i in range(n)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    specs = {"qa": ("a", [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]), "mb": ("b", 0.5), "qb": ("b", [0.33, 0.77]),
+             "qc": ("c", [0.5])}
+    want = df.agg(
+        F.percentile("a", F.array(*[F.lit(q) for q in specs["qa"][1]])).alias("qa"),
+        F.percentile("b", F.lit(0.5)).alias("mb"),
+        F.percentile("b", F.array(F.lit(0.33), F.lit(0.77))).alias("qb"),
+        F.percentile("c", F.array(F.lit(0.5))).alias("qc"),
+    ).first()
+    exact = stats.quantile_frame(df, specs, small=10_000_000).first()
+    # A small threshold and accuracy send every column to the bracketed path,
+    # where the brackets must hold every rank without falling back to percentile.
+    def no_fallback(*args, **kwargs):
+        raise AssertionError("bracket missed a rank")
+
+    monkeypatch.setattr(F, "percentile", no_fallback)
+    bracketed = stats.quantile_frame(df, specs, small=10, accuracy=50).first()
+    for got in (exact, bracketed):
+        assert np.allclose(got["qa"], want["qa"]) and np.allclose(got["qb"], want["qb"])
+        assert abs(got["mb"] - want["mb"]) < 1e-9 and np.allclose(got["qc"], want["qc"])
+
+
 def test_grouped_quantiles_match_percentile(spark):
     rnd = np.random.default_rng(3)
     rows = [("hot", float(v)) for v in rnd.integers(0, 50, 3000)]
