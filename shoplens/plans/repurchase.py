@@ -9,6 +9,8 @@ refit whenever the data changes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import (
     GBTClassificationModel,
     LogisticRegressionModel,
@@ -38,6 +40,7 @@ class RepurchaseData:
         self.spark = spark
         self._prepared = None
         self._staged = None
+        self._predictions = {}
 
     @property
     def done(self) -> DataFrame:
@@ -107,6 +110,20 @@ class RepurchaseData:
     def test_predictions(self, name: str) -> DataFrame:
         return models.predict(self.model(name), self.vectors(test=True), name)
 
+    def predictions(self, names=models.MODEL_NAMES) -> DataFrame:
+        """Test predictions of the named models, written once and read back.
+
+        Metrics, ROC points and the confusion matrix each scan the
+        predictions; reading a written table keeps them from scoring the test
+        rows with every model again.
+        """
+        key = tuple(names)
+        if key not in self._predictions:
+            preds = reduce(lambda a, b: a.unionByName(b), [self.test_predictions(n) for n in names])
+            path = self.inp.out("repurchase", "test_predictions", "-".join(names))
+            self._predictions[key] = write_and_read(preds, path)
+        return self._predictions[key]
+
 
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten purchase features per buyer from completed lines."""
@@ -165,9 +182,7 @@ def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_predictions(data: RepurchaseData) -> DataFrame:
-    from functools import reduce
-
-    return reduce(lambda a, b: a.unionByName(b), [data.test_predictions(n) for n in models.MODEL_NAMES])
+    return data.predictions()
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,13 +203,13 @@ def _chosen(data: RepurchaseData) -> tuple[str, DataFrame]:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC points of the logistic model's test predictions."""
-    preds = RepurchaseData(spark, data_dir).test_predictions("logistic")
+    preds = RepurchaseData(spark, data_dir).predictions(("logistic",))
     return evaluation.roc_points(preds).select("threshold", "fpr", "tpr")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion matrix of the logistic model's test predictions."""
-    return evaluation.confusion_matrix(RepurchaseData(spark, data_dir).test_predictions("logistic"))
+    return evaluation.confusion_matrix(RepurchaseData(spark, data_dir).predictions(("logistic",)))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
