@@ -15,6 +15,16 @@ def _values(inp: Inputs) -> DataFrame:
     return rfm.rfm_values(inp.done(), inp.shoppers)
 
 
+def _staged_values(inp: Inputs, job: str) -> DataFrame:
+    """Per-buyer values written once and read back.
+
+    The quantile edges take several passes and the scores and profile read
+    the values again; reading a table with one row per buyer keeps each of
+    them from aggregating all order lines anew.
+    """
+    return write_and_read(_values(inp), inp.out("staged", job, "rfm_values"))
+
+
 def rfm_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per buyer with segment, country and churn flag."""
     return _values(Inputs(spark, data_dir)).select(*VALUE_COLUMNS)
@@ -22,7 +32,7 @@ def rfm_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quintile scores and their sum per buyer."""
-    return rfm.rfm_scores(_values(Inputs(spark, data_dir)))
+    return rfm.rfm_scores(_staged_values(Inputs(spark, data_dir), "rfm_scores"))
 
 
 def rfm_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +48,7 @@ def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile(inp: Inputs) -> DataFrame:
-    values = _values(inp)
+    values = _staged_values(inp, "rfm_profile")
     return rfm.rfm_segment_profile(rfm.rfm_segments(rfm.rfm_scores(values)), values)
 
 
@@ -60,11 +70,12 @@ def rfm_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-buyer values, scores and segment; profile, playbook, priority and score counts written beside it.
 
-    The segmented buyers are written first and every summary reads that
-    table, so the quantile edges are computed once.
+    The cleaned inputs and the per-buyer values are staged once; the
+    segmented buyers are written next and every summary reads that table, so
+    the quantile edges are computed once.
     """
     inp = Inputs(spark, data_dir).materialize("rfm_segmentation")
-    values = _values(inp)
+    values = _staged_values(inp, "rfm_segmentation")
     segmented = rfm.rfm_segments(rfm.rfm_scores(values))
     seg = write_and_read(segmented, inp.out("reports", "rfm", "segments"))
     profile = rfm.rfm_segment_profile(seg, values)
