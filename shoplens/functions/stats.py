@@ -185,7 +185,8 @@ def quantile_frame(df: DataFrame, specs: dict, small: int = EXACT_IN_ONE_TASK,
     ones are found without gathering all values in one task: an approximate
     quantile with rank error at most n / accuracy brackets each needed rank,
     one pass counts the rows below each bracket, and only the few values inside
-    a bracket are ranked exactly. All large columns share the same three passes.
+    a bracket are ranked exactly. All large columns share the same passes,
+    over a checkpoint of the columns they need.
     """
     spark = df.sparkSession
     names = list(specs)
@@ -195,7 +196,13 @@ def quantile_frame(df: DataFrame, specs: dict, small: int = EXACT_IN_ONE_TASK,
     parts = []
     if small_names:
         parts.append(df.agg(*[quantile_agg(specs[k][0], specs[k][1]).alias(k) for k in small_names]))
-    found = _bracketed_quantiles(df, large, accuracy) if large else {}
+    found = {}
+    if large:
+        # The bracketed passes each read the input; checkpointing just the
+        # needed columns (to spark.checkpoint.dir) keeps them from recomputing
+        # the input's whole plan for every pass.
+        needed = sorted({c for c, _ in large.values()})
+        found = _bracketed_quantiles(df.select(*needed).checkpoint(eager=True), large, accuracy)
     for k, (_, q) in large.items():
         many = isinstance(q, (list, tuple))
         lit = F.array(*[F.lit(v) for v in found[k]]) if many else F.lit(found[k][0])
