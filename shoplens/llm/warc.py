@@ -158,7 +158,7 @@ def read_records(stream: io.BufferedIOBase, chunk: int = CHUNK) -> Iterator[tupl
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """The chunk table of the archives at ``path``, each read as a stream by one task."""
+    """The chunk table of the archives at ``path``, each read as a stream by a task of its own."""
     from pyarrow import fs
 
     columns = [c.split()[0] for c in CHUNKS.split(", ")]
@@ -178,7 +178,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         if rows:
             yield pd.DataFrame(rows, columns=columns)
 
-    return archives.select("path").repartition("path").mapInPandas(read, CHUNKS)
+    return archives.select("path").repartition(max(1, archives.count())).mapInPandas(read, CHUNKS)
 
 
 def archive_round_trip(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
