@@ -29,6 +29,7 @@ class WordTokenizer:
         self.inner.no_padding()
         self._known: dict[str, bytes] = {"": b""}
         self._drops_spaces = self._are_spaces_dropped()
+        self._ignores_case = self.inner.normalizer is not None and self.inner.normalizer.normalize_str("aBC") == "abc"
 
     def _are_spaces_dropped(self) -> bool:
         """Whether a space always ends a word and leaves no token, so that words can be encoded alone."""
@@ -39,6 +40,8 @@ class WordTokenizer:
         return [span for _, span in probe] == [(0, 1), (3, 4), (4, 5), (6, 7)]
 
     def counts(self, texts: list[str]) -> list[int]:
+        if self._drops_spaces:
+            return [len(self.ids(t)) for t in texts]
         return [len(e) for e in self.inner.encode_batch_fast(texts, add_special_tokens=False)]
 
     def boundaries(self, text: str) -> tuple[int, np.ndarray, np.ndarray]:
@@ -58,21 +61,38 @@ class WordTokenizer:
         return len(words), starts[first], first
 
     def ids(self, text: str) -> np.ndarray:
-        """Token ids of a whole text, without special tokens added."""
+        """Token ids of a whole text, without special tokens added.
+
+        Where spaces end words, each distinct word is encoded once per process
+        and remembered, up to a bound.
+        """
         if not self._drops_spaces:
             return np.array(self.inner.encode(text, add_special_tokens=False).ids, np.uint32)
-        words, known = text.replace("\n", " ").split(" "), self._known
-        new = [w for w in dict.fromkeys(words) if w not in known]
+        words = text.replace("\n", " ").split(" ")
+        new = [w for w in dict.fromkeys(words) if w not in self._known]
+        if len(self._known) + 2 * len(new) > MAX_CACHED_WORDS:
+            self._known = {"": b""}
+            new = list(dict.fromkeys(words))
         if new:
-            if len(known) + len(new) > MAX_CACHED_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for i in range(0, len(new), 10_000):
-                part = new[i:i + 10_000]
-                for w, e in zip(part, self.inner.encode_batch_fast(part, add_special_tokens=False)):
-                    known[w] = array("I", e.ids).tobytes()
+            self._learn(new)
+        known = self._known
         return np.frombuffer(b"".join([known[w] for w in words]), np.uint32)
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words; one that ends in a comma or full stop, or has capitals, follows from its plain form."""
+        known, plain = self._known, {}
+        for w in words:
+            end = len(w) - (w[-1:] in (",", ".") and w[-2:-1].isalnum())
+            stem = w[:end]
+            plain[w] = (stem.lower() if self._ignores_case and stem.isascii() and stem.isalpha() else stem), w[end:]
+        new = [w for w in dict.fromkeys(part for pair in plain.values() for part in pair) if w not in known]
+        for i in range(0, len(new), 10_000):
+            part = new[i:i + 10_000]
+            for w, e in zip(part, self.inner.encode_batch_fast(part, add_special_tokens=False)):
+                known[w] = array("I", e.ids).tobytes()
+        for w, (stem, mark) in plain.items():
+            known[w] = known[stem] + known[mark]
+
 
 class PieceTokenizer:
     """A sentencepiece model; a piece never holds a space after another character."""

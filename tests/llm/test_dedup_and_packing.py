@@ -169,18 +169,24 @@ def test_packed_pieces_are_whole_and_gapless(spark):
     assert packing.pack(packing.token_pieces(documents(spark, []), path)).count() == 0
 
 
+def whole_count(tokenizer, text: str) -> int:
+    """The library's own count of a whole text."""
+    ids = tokenizer.inner.encode(text, add_special_tokens=False).ids if hasattr(tokenizer.inner, "encode_batch") else tokenizer.inner.encode(text)
+    return len(ids)
+
+
 @pytest.mark.parametrize("vocabulary", VOCABULARIES)
 def test_chunked_counts_equal_whole_counts(spark, vocabulary):
     rng, tokenizer = random.Random(3), load(tokenizer_path(vocabulary))
     odd = ["é é ́x\n\t don't  <|endoftext|>a<|endof text|> ½² 漢字 ΑΣ", "x" * 3000, "  \n\n  ", "'s'll'"]
     for _ in range(40):
         text = rng.choice(["", " "]).join([sentence(rng, 300), rng.choice(odd) * rng.choice([1, 20]), sentence(rng, 200)])
-        whole = tokenizer.counts([text])[0]
+        whole = whole_count(tokenizer, text)
         assert token_counts.count_long(tokenizer, text, rng.choice([60, 400, 1500]), rng.choice([8, 50, 150])) == whole
         assert len(tokenizer.ids(text)) == whole
     rows = ODD + [(9, sentence(rng, 4000))]
     found = token_counts.count_tokens(documents(spark, rows), tokenizer_path(vocabulary), 100, 5000, 200).collect()
-    expected = [(i, len((t or "").encode()), tokenizer.counts([t or ""])[0]) for i, t in rows]
+    expected = [(i, len((t or "").encode()), whole_count(tokenizer, t or "")) for i, t in rows]
     assert sorted(map(tuple, found), key=str) == sorted(((*e, e[2] > 100) for e in expected), key=str)
 
 
