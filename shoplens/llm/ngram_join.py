@@ -3,6 +3,12 @@
 Documents with the same set of n-grams form a class, and only one of each class
 takes part in the search. Classes that agree on all rows of at least one band of
 their MinHash signature are compared on their full sets of n-grams.
+
+Pairs are never written out. Each band links its classes to the smallest of
+them, which gives clusters that hold all candidate pairs. A cluster is dealt out
+in blocks of bounded size, every two blocks meet in one task, and the task
+returns a row for each class: how many documents it is linked to, and the group
+that the links put it in.
 """
 
 from __future__ import annotations
@@ -18,6 +24,9 @@ from pyspark.sql import functions as F
 from shoplens.llm.storage import keep_one_each, row_key, store
 from shoplens.llm.words import mix, shingle_set
 
+BLOCK_CLASSES = 1000
+BLOCK_NGRAMS = 2_000_000
+
 
 def choose_bands(threshold: float, recall: float, most_hashes: int = 128) -> tuple[int, int]:
     """Bands and rows per band that find pairs at ``threshold`` with probability ``recall``.
@@ -71,40 +80,87 @@ def _classes(signed: DataFrame) -> DataFrame:
                                       F.first("_n").alias("_n"), F.first("_bands").alias("_bands"))
 
 
+def candidate_clusters(classes: DataFrame) -> DataFrame:
+    """``_set`` and ``_cluster`` of the classes that share a band with another; candidate pairs share a cluster."""
+    banded = classes.select("_set", F.explode("_bands").alias("_band"))
+    shared = store(banded.groupBy("_band").agg(F.min("_set").alias("_least"), F.max("_set").alias("_most"))
+                   .filter("_least <> _most").select("_band", "_least"), "bands")
+    links = banded.join(shared, "_band").filter("_set <> _least").select(F.col("_least").alias("a"), F.col("_set").alias("b"))
+    return connected_groups(links.distinct()).select(F.col("node").alias("_set"), F.col("group").alias("_cluster"))
+
+
+def compare_blocks(frame: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links among the classes of two blocks (``x`` and ``y``), or of one block where these are the same.
+
+    Only classes that share a band are compared, on all their n-grams. With two
+    blocks, links within a block are left to the task that has it alone.
+    """
+    bands = np.stack(frame["_bands"].to_numpy())
+    sets = [np.frombuffer(b, np.uint64) for b in frame["_ngrams"]]
+    sizes = np.array([len(s) for s in sets], np.int64)
+    ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    firsts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    block, copies = frame["_block"].to_numpy(), frame["_copies"].to_numpy()
+    alone = frame["x"].iloc[0] == frame["y"].iloc[0]
+    linked = np.zeros((len(frame), len(frame)), bool)
+    mark = np.zeros(int(ids.max()) + 1, np.int32)
+    for i in range(len(frame) - 1):
+        rest = slice(i + 1, None)
+        near = (bands[rest] == bands[i]).any(axis=1)
+        near &= np.minimum(sizes[rest], sizes[i]) >= threshold * np.maximum(sizes[rest], sizes[i])
+        near &= alone | (block[rest] != block[i])
+        at = np.flatnonzero(near) + i + 1
+        if not len(at):
+            continue
+        own = ids[firsts[i]:firsts[i] + sizes[i]]
+        mark[own] = 1
+        lengths = sizes[at]
+        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+        theirs = np.arange(lengths.sum()) + np.repeat(firsts[at] - starts, lengths)
+        common = np.add.reduceat(mark[ids[theirs]], starts)
+        mark[own] = 0
+        found = at[common >= threshold * (sizes[i] + lengths - common)]
+        linked[i, found] = linked[found, i] = True
+    group = np.arange(len(frame))
+    while True:
+        least = np.minimum(group, np.where(linked, group, len(frame)).min(axis=1))
+        least = least[least]
+        if (least == group).all():
+            break
+        group = least
+    keys = frame["_set"].to_numpy()
+    out = pd.DataFrame({"_set": keys, "_others": linked @ copies, "_linked_to": keys[group]})
+    return out[out["_others"] > 0]
+
+
 def verified_links(docs: DataFrame, classes: DataFrame, threshold: float, size: int) -> DataFrame:
-    """Pairs of classes (``a`` < ``b``) with a Jaccard similarity of at least ``threshold``.
+    """``_set``, ``_others`` (documents of other classes linked to it) and ``_linked_to``, a class of the same group.
 
-    Only the documents that a band brought up are read again, and each set goes
-    only to its own candidate pairs.
+    A class has a row for each pair of blocks in which it has links. Only
+    documents that share a band with another are read again.
     """
-    banded = classes.select("_set", "_n", F.explode("_bands").alias("_band"))
-    left, right = (banded.select("_band", F.col("_set").alias(c), F.col("_n").alias(f"n_{c}")) for c in "ab")
-    fits = (F.col("a") < F.col("b")) & (F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b"))
-    pairs = store(left.join(right, "_band").filter(fits).select("a", "b").distinct(), "candidates")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("_set")).distinct()
-    chosen = classes.join(named, "_set").select("_set", F.col("_first._id").alias("_want_id"),
-                                                F.col("_first._text_hash").alias("_want_hash"))
+    clusters = store(candidate_clusters(classes), "clusters")
+    sized = clusters.join(classes.select("_set", "_n", "_copies", "_first", "_bands"), "_set")
+    blocks = sized.groupBy("_cluster").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK_CLASSES), F.ceil(F.sum("_n") / BLOCK_NGRAMS)).cast("int").alias("_blocks"))
+    chosen = store(sized.join(blocks, "_cluster"), "chosen").select(
+        "_set", "_cluster", "_blocks", "_copies", "_bands", F.col("_first._id").alias("_want_id"),
+        F.col("_first._text_hash").alias("_want_hash"))
     same = F.col("_id").eqNullSafe(F.col("_want_id")) & (F.col("_text_hash") == F.col("_want_hash"))
-    texts = docs.select(*row_key(), "text").join(chosen, same).select("_set", "text")
+    texts = docs.select(*row_key(), "text").join(chosen.select("_set", "_want_id", "_want_hash"), same).select("_set", "text")
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"_set": batch["_set"], "_ngrams": [shingle_set(t, size).tobytes() for t in batch["text"]]})
 
-    sets = store(texts.mapInPandas(collect, "_set binary, _ngrams binary").dropDuplicates(["_set"]), "ngrams")
-
-    @F.pandas_udf("double")
-    def jaccard(x: pd.Series, y: pd.Series) -> pd.Series:
-        out = []
-        for p, q in zip(x, y):
-            p, q = np.frombuffer(p, np.uint64), np.frombuffer(q, np.uint64)
-            shared = len(np.intersect1d(p, q, assume_unique=True))
-            out.append(shared / (len(p) + len(q) - shared))
-        return pd.Series(out, dtype="float64")
-
-    a, b = (sets.select(F.col("_set").alias(c), F.col("_ngrams").alias(f"set_{c}")) for c in "ab")
-    compared = pairs.join(a, "a").join(b, "b").select("a", "b", jaccard("set_a", "set_b").alias("similarity"))
-    return compared.filter(F.col("similarity") >= threshold)
+    sets = texts.mapInPandas(collect, "_set binary, _ngrams binary").dropDuplicates(["_set"])
+    own = F.pmod(F.xxhash64("_set"), F.col("_blocks")).cast("int")
+    meetings = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda other: F.struct(
+        F.least(other, own).alias("x"), F.greatest(other, own).alias("y"), (own > other).cast("int").alias("_block")))
+    dealt = sets.join(chosen, "_set").select(
+        "_cluster", "_set", "_copies", "_bands", "_ngrams", F.explode(meetings).alias("_m")).select("*", "_m.*").drop("_m")
+    return dealt.groupBy("_cluster", "x", "y").applyInPandas(
+        lambda frame: compare_blocks(frame, threshold), "_set binary, _others long, _linked_to binary")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -141,7 +197,9 @@ def _groups(docs: DataFrame, threshold: float, size: int, recall: float) -> tupl
     signed = store(signatures(docs, size, bands, rows), "signatures")
     classes = store(_classes(signed), "classes")
     links = store(verified_links(docs, classes, threshold, size), "links")
-    groups = connected_groups(links)
+    joined = links.filter("_set <> _linked_to").select(
+        F.least("_set", "_linked_to").alias("a"), F.greatest("_set", "_linked_to").alias("b"))
+    groups = connected_groups(joined)
     best = groups.join(classes.select(F.col("_set").alias("node"), "_first"), "node").groupBy("group").agg(
         F.min("_first").alias("_head"))
     heads = store(groups.join(best, "group").select(F.col("node").alias("_set"), "_head"), "heads")
@@ -159,10 +217,7 @@ def link_near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5,
     text; only rows that repeat it under the same id share its class.
     """
     signed, classes, links = _groups(docs, threshold, size, recall)
-    sizes = classes.select("_set", "_copies")
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    others = both.join(sizes.withColumnRenamed("_set", "b"), "b").groupBy(F.col("a").alias("_set")).agg(
-        F.sum("_copies").alias("_others"))
+    others = links.groupBy("_set").agg(F.sum("_others").alias("_others"))
     about = store(classes.join(others, "_set", "left").select(
         "_set", F.col("_head._id").alias("class_id"), F.col("_first._id").alias("copy_of"),
         (F.coalesce("_others", F.lit(0)) + F.col("_copies") - 1).alias("n_links")), "near-duplicates")

@@ -78,7 +78,9 @@ def ngrams(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block", [1000, 3])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_CLASSES", block)
     rng, rows = random.Random(4), []
     for family in range(12):
         base = sentence(rng, 150).split()
