@@ -22,7 +22,7 @@ from shoplens.llm.storage import drop_rows, row_key, store
 from shoplens.llm.words import word_hashes
 
 WINDOW = 10
-SEGMENT_WORDS = 2_000_000
+SEGMENT_WORDS = 1_000_000
 BLOCK_WORDS = 1_000_000
 GAP = 64
 

@@ -25,7 +25,7 @@ from shoplens.llm.storage import keep_one_each, row_key, store
 from shoplens.llm.words import mix, shingle_set
 
 BLOCK_CLASSES = 1000
-BLOCK_NGRAMS = 2_000_000
+BLOCK_NGRAMS = 1_000_000
 
 
 def choose_bands(threshold: float, recall: float, most_hashes: int = 128) -> tuple[int, int]:

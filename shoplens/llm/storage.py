@@ -34,6 +34,11 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> list:
     return [F.col(doc_id).alias("_id"), F.xxhash64(F.col(text)).alias("_text_hash")]
 
 
+def _named(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_name``, the id as text and never null, so that a plain join on it keeps null ids."""
+    return rows.withColumn("_name", F.coalesce(F.col("_id").cast("string"), F.lit("")))
+
+
 def keep_one_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Rows of ``docs`` named in ``keys`` (``_id``, ``_text_hash``), a repeated row once.
 
@@ -41,17 +46,13 @@ def keep_one_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     is repeated very often does not fill one task; the join then reuses the
     same partitioning.
     """
-    named = docs.select(F.struct(*docs.columns).alias("_row"), *row_key())
-    once = Window.partitionBy("_id", "_text_hash").orderBy(F.lit(1))
-    single = named.withColumn("_n", F.row_number().over(once)).filter("_n = 1")
-    wanted = keys.select(F.col("_id").alias("_want_id"), F.col("_text_hash").alias("_want_hash"))
-    same = F.col("_id").eqNullSafe(F.col("_want_id")) & (F.col("_text_hash") == F.col("_want_hash"))
-    return single.join(wanted, same, "left_semi").select("_row.*")
+    rows = _named(docs.select(F.struct(*docs.columns).alias("_row"), *row_key()))
+    once = Window.partitionBy("_name", "_text_hash").orderBy(F.lit(1))
+    single = rows.withColumn("_n", F.row_number().over(once)).filter("_n = 1")
+    return single.join(_named(keys).select("_name", "_text_hash"), ["_name", "_text_hash"], "left_semi").select("_row.*")
 
 
 def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Rows of ``docs`` not named in ``keys`` (``_id``, ``_text_hash``)."""
-    named = docs.select(F.struct(*docs.columns).alias("_row"), *row_key())
-    unwanted = keys.select(F.col("_id").alias("_drop_id"), F.col("_text_hash").alias("_drop_hash"))
-    same = F.col("_id").eqNullSafe(F.col("_drop_id")) & (F.col("_text_hash") == F.col("_drop_hash"))
-    return named.join(unwanted, same, "left_anti").select("_row.*")
+    rows = _named(docs.select(F.struct(*docs.columns).alias("_row"), *row_key()))
+    return rows.join(_named(keys).select("_name", "_text_hash"), ["_name", "_text_hash"], "left_anti").select("_row.*")
