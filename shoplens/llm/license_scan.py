@@ -87,7 +87,7 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, thr
     hinted = F.lit(False)
     for word in anchors:
         hinted = hinted | F.contains("_text", F.lit(word))
-    words = lowered.filter(hinted).distinct().withColumn("_words", F.regexp_extract_all("_text", F.lit("[a-z0-9]+"), F.lit(0)))
+    words = lowered.filter(hinted).withColumn("_words", F.regexp_extract_all("_text", F.lit("[a-z0-9]+"), F.lit(0)))
     anchored = F.filter(F.sequence(F.lit(0), F.size("_words") - 1), lambda i: F.get("_words", i).isin(anchors))
     windows = [windows_around("_at", width) for width in widths]
     placed = words.withColumn("_at", anchored).select("_id", "_text_hash", "_words", F.explode(F.concat(*windows)).alias("_w"))
@@ -97,8 +97,9 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, thr
                                    F.col("_w.width") + 2 * F.col("_w.stride")).alias("_around"))
     banded = sliced.filter(F.size("_window") >= SHINGLE).select(
         "_id", "_text_hash", "width", "_around", F.explode(signature(shingle_hashes(F.col("_window")))).alias("_b"))
+    # The notices are a list held in memory, a few rows each, so every task can have them all.
     met = banded.select("_id", "_text_hash", "width", "_around", "_b.*").join(
-        notice_table(docs.sparkSession, notices), ["width", "band", "least"])
+        F.broadcast(notice_table(docs.sparkSession, notices)), ["width", "band", "least"])
     share = F.size(F.array_intersect(shingle_hashes(F.col("_around")), "wanted")) / F.size("wanted")
     verified = met.withColumn("_share", share).filter(F.col("_share") >= threshold)
     found = store(verified.groupBy("_id", "_text_hash").agg(
