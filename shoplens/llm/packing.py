@@ -114,6 +114,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity
                     out.append((doc_id, piece, start, len(part), zlib.crc32(part)))
             frame = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield frame.astype({"doc_id": batch["doc_id"].dtype}) if len(frame) else frame
+        tokenizer.forget_rare()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(cut, PIECES.format(id=kind))

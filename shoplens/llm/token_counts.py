@@ -72,6 +72,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, chunk:
             counts = iter([n for batch in _batches(short) for n in tokenizer.counts(batch)])
             yield pd.Series([next(counts) if len(t) <= chunk else count_long(tokenizer, t, chunk, overlap)
                              for t in values], dtype="int64")
+        tokenizer.forget_rare()
 
     text = F.coalesce("text", F.lit(""))
     return docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), tokens(text).alias("n_tokens")) \

@@ -18,6 +18,36 @@ def load(path: str):
     return PieceTokenizer(path) if path.endswith(".model") else WordTokenizer(path)
 
 
+class _KnownWords(dict):
+    """Token ids of words as bytes; a word that is new is encoded when it is asked for.
+
+    One that ends in a comma or full stop, or has capitals, follows from its
+    plain form. ``older`` holds words known before the last clean-up.
+    """
+
+    def __init__(self, inner, older: dict):
+        super().__init__({"": b""})
+        self.inner, self.older = inner, older
+        self.ignores_case = inner.normalizer is not None and inner.normalizer.normalize_str("aBC") == "abc"
+        self.model = inner.model
+        probe = "abcxyzing"  # whether small letters reach the merges as they are, with no step in between
+        self.merges_alone = self.ignores_case and [t.id for t in self.model.tokenize(probe)] == inner.encode(probe, add_special_tokens=False).ids
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            if word[-1] in ",." and word[-2:-1].isalnum():
+                ids = self[word[:-1]] + self[word[-1]]
+            elif self.ignores_case and word.isascii() and word.isalpha() and not word.islower():
+                ids = self[word.lower()]
+            elif self.merges_alone and word.isascii() and word.isalpha():
+                ids = array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+            else:
+                ids = array("I", self.inner.encode_batch_fast([word], add_special_tokens=False)[0].ids).tobytes()
+        self[word] = ids
+        return ids
+
+
 class WordTokenizer:
     """A tokenizer of the ``tokenizers`` library that splits texts into words before it merges."""
 
@@ -27,9 +57,8 @@ class WordTokenizer:
         self.inner = Tokenizer.from_file(path)
         self.inner.no_truncation()
         self.inner.no_padding()
-        self._known: dict[str, bytes] = {"": b""}
+        self._known = _KnownWords(self.inner, {})
         self._drops_spaces = self._are_spaces_dropped()
-        self._ignores_case = self.inner.normalizer is not None and self.inner.normalizer.normalize_str("aBC") == "abc"
 
     def _are_spaces_dropped(self) -> bool:
         """Whether a space always ends a word and leaves no token, so that words can be encoded alone."""
@@ -44,6 +73,10 @@ class WordTokenizer:
             return [len(self.ids(t)) for t in texts]
         return [len(e) for e in self.inner.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def forget_rare(self) -> None:
+        """Free the words not met since the last clean-up, as the process may go on to other work."""
+        self._known.older = {}
+
     def boundaries(self, text: str) -> tuple[int, np.ndarray, np.ndarray]:
         """Number of tokens; starts of words that can begin a separate encoding; tokens before each.
 
@@ -64,34 +97,16 @@ class WordTokenizer:
         """Token ids of a whole text, without special tokens added.
 
         Where spaces end words, each distinct word is encoded once per process
-        and remembered, up to a bound.
+        and remembered. Once many are known, those not met again for long are
+        forgotten.
         """
         if not self._drops_spaces:
             return np.array(self.inner.encode(text, add_special_tokens=False).ids, np.uint32)
+        if len(self._known) > MAX_CACHED_WORDS // 2:
+            self._known.older = {}
+            self._known = _KnownWords(self.inner, self._known)
         words = text.replace("\n", " ").split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in self._known]
-        if len(self._known) + 2 * len(new) > MAX_CACHED_WORDS:
-            self._known = {"": b""}
-            new = list(dict.fromkeys(words))
-        if new:
-            self._learn(new)
-        known = self._known
-        return np.frombuffer(b"".join([known[w] for w in words]), np.uint32)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words; one that ends in a comma or full stop, or has capitals, follows from its plain form."""
-        known, plain = self._known, {}
-        for w in words:
-            end = len(w) - (w[-1:] in (",", ".") and w[-2:-1].isalnum())
-            stem = w[:end]
-            plain[w] = (stem.lower() if self._ignores_case and stem.isascii() and stem.isalpha() else stem), w[end:]
-        new = [w for w in dict.fromkeys(part for pair in plain.values() for part in pair) if w not in known]
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for w, e in zip(part, self.inner.encode_batch_fast(part, add_special_tokens=False)):
-                known[w] = array("I", e.ids).tobytes()
-        for w, (stem, mark) in plain.items():
-            known[w] = known[stem] + known[mark]
+        return np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.uint32)
 
 
 class PieceTokenizer:
@@ -112,6 +127,9 @@ class PieceTokenizer:
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.inner.encode(text), np.uint32)
 
+    def forget_rare(self) -> None:
+        """Nothing is remembered."""
+
     def boundaries(self, text: str) -> tuple[int, np.ndarray, np.ndarray]:
         """As for words: no piece reaches from a character over the space that follows it."""
         pieces = self.inner.encode(text, return_type="proto").pieces

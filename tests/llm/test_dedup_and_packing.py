@@ -180,7 +180,7 @@ def whole_count(tokenizer, text: str) -> int:
 @pytest.mark.parametrize("vocabulary", VOCABULARIES)
 def test_chunked_counts_equal_whole_counts(spark, vocabulary):
     rng, tokenizer = random.Random(3), load(tokenizer_path(vocabulary))
-    odd = ["é é ́x\n\t don't  <|endoftext|>a<|endof text|> ½² 漢字 ΑΣ", "x" * 3000, "  \n\n  ", "'s'll'"]
+    odd = ["é é ́x\n\t don't  <|endoftext|>a<|endof text|> ½² 漢字 ΑΣ", "x" * 3000, "  \n\n  ", "'s'll'", "someWords, RUN.Together.andON, aB"]
     for _ in range(40):
         text = rng.choice(["", " "]).join([sentence(rng, 300), rng.choice(odd) * rng.choice([1, 20]), sentence(rng, 200)])
         whole = whole_count(tokenizer, text)
