@@ -198,9 +198,9 @@ def dataset_profile(spark: SparkSession, data_dir: str, table: str = "order_line
              F.col("severity")),
         long(quality.describe_numeric(df, numeric), "numeric", F.col("column_name"),
              ["count", "mean", "stddev", "min", "p25", "p50", "p75", "max"]),
-        long(quality.value_counts([(df, c) for c in strings]).filter("rank <= 10"), "values",
+        long(quality.value_counts([(df, c) for c in strings]).filter(F.col("rank") <= top_values), "values",
              F.col("column_name"), ["n", "pct", "rank"], F.col("value")),
-        long(quality.zscore_outliers(df, numeric[:10], 3.0), "outliers", F.col("column_name"),
+        long(quality.zscore_outliers(df, numeric, 3.0), "outliers", F.col("column_name"),
              ["mean", "stddev", "hits", "pct"]),
         long(quality.correlation_matrix(df, numeric).filter("col_a < col_b"), "correlation",
              F.concat_ws(":", "col_a", "col_b"), ["r", "n"]),

@@ -6,21 +6,23 @@ bucket of the customer id). A merge
 
 1. computes the new content of the touched partitions from the stored rows
    and the incoming rows (latest version wins, exact copies count once);
-2. writes it to a staging folder named by a checksum of the incoming rows;
+2. writes it to a staging folder of its own and notes it as pending;
 3. replaces the touched partitions from the staging folder (dynamic partition
    overwrite), then appends the merge to a log with the highest ingestion
    time merged.
 
-Merging the same rows twice gives the same table. If a run stops after step
-2, the next run with the same rows finds the finished staging folder and
-repeats only the replacement, so a partition half-replaced by an interrupted
-run is always completed from the staged copy.
+Merging the same rows twice gives the same table. Every merge first finishes
+the replacement that a stopped run left pending, so a half-replaced partition
+is completed before anything else reads it, and a staged copy is never used
+after a later merge.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,10 +50,13 @@ def _checksum(df: DataFrame) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there; any other trouble in reading it is raised."""
     try:
-        spark.read.text(path).limit(1).collect()
+        spark.read.text(path)
         return True
-    except Exception:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -61,40 +66,72 @@ def _log_schema() -> T.StructType:
             T.StructField("merge_id", T.StringType()),
             T.StructField("rows", T.LongType()),
             T.StructField("max_ingested_at", T.TimestampNTZType()),
+            T.StructField("staged", T.StringType()),
         ]
     )
 
 
-def merge_log(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Merges applied to a table: merge_id, rows merged and the highest ingestion time."""
-    path = os.path.join(table_dir, "_merges")
+def _entries(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    path = os.path.join(table_dir, name)
     if not _exists(spark, path):
         return spark.createDataFrame([], _log_schema())
     return spark.read.schema(_log_schema()).parquet(path)
 
 
+def merge_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Merges applied to a table: merge_id, rows merged and the highest ingestion time."""
+    return _entries(spark, table_dir, "_merges")
+
+
 def _swap(spark, staged: str, data_dir: str, partition: str) -> None:
     spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         partition
     ).parquet(data_dir)
 
 
-def _merge(spark, table_dir, incoming, merge_id, rebuild, partition, schema, max_ts) -> None:
+def _finish(spark: SparkSession, table_dir: str, entry: tuple, partition: str) -> None:
+    """Replace partitions from a staged copy and log the merge."""
+    _swap(spark, entry[3], os.path.join(table_dir, "data"), partition)
+    spark.createDataFrame([entry], _log_schema()).write.mode("append").parquet(os.path.join(table_dir, "_merges"))
+
+
+def finish_pending(spark: SparkSession, table_dir: str, partition: str) -> None:
+    """Complete the merge that a stopped run had staged but not fully put in place."""
+    done = merge_log(spark, table_dir).select("staged")
+    for entry in _entries(spark, table_dir, "_pending").join(done, "staged", "left_anti").select(*_log_schema().names).collect():
+        _finish(spark, table_dir, tuple(entry), partition)
+
+
+def stage_merge(spark, table_dir, incoming, merge_id, rebuild, partition, schema, max_ts, key=None) -> tuple:
+    """Write the new content of the touched partitions and note it as pending.
+
+    With ``key``, partitions that hold older versions of the incoming rows are
+    rebuilt too, as a row can change its partition. A partition that loses all
+    its rows keeps one row of nulls, because a replacement needs a row.
+    """
     data_dir = os.path.join(table_dir, "data")
-    staged = os.path.join(table_dir, "_staging", merge_id)
-    if not _exists(spark, os.path.join(staged, "_SUCCESS")):
-        touched = incoming.select(partition).distinct()
-        if _exists(spark, data_dir):
-            stored = spark.read.schema(schema).parquet(data_dir)
-            stored = stored.join(
-                F.broadcast(touched), stored[partition].eqNullSafe(touched[partition]), "left_semi"
-            )
-        else:
-            stored = spark.createDataFrame([], schema)
-        rebuild(stored, incoming).write.mode("overwrite").parquet(staged)
-    _swap(spark, staged, data_dir, partition)
-    log = spark.createDataFrame([(merge_id, incoming.count(), max_ts)], _log_schema())
-    log.write.mode("append").parquet(os.path.join(table_dir, "_merges"))
+    touched = incoming.select(partition).distinct()
+    stored = spark.createDataFrame([], schema)
+    if _exists(spark, data_dir):
+        stored = spark.read.schema(schema).parquet(data_dir)
+        if key:
+            moved = stored.select(*key, partition).join(incoming.select(*key), key, "left_semi").select(partition)
+            touched = touched.union(moved).distinct()
+    values = [r[0] for r in touched.collect()]
+    named = [v for v in values if v is not None]
+    inside = F.col(partition).isin(named) if named else F.lit(False)
+    stored = stored.filter(inside | F.col(partition).isNull() if None in values else inside)
+    if key:
+        stored = stored.filter(F.coalesce(*(F.col(k).cast("string") for k in key)).isNotNull() | F.col("ingested_at").isNotNull())
+    staged = os.path.join(table_dir, "_staging", f"{merge_id}-{uuid.uuid4().hex}")
+    rebuild(stored, incoming).write.parquet(staged)
+    kept = {r[0] for r in spark.read.schema(schema).parquet(staged).select(partition).distinct().collect()}
+    if emptied := [v for v in values if v not in kept]:
+        blank = [tuple(v if c == partition else None for c in schema.names) for v in emptied]
+        spark.createDataFrame(blank, schema).write.mode("append").parquet(staged)
+    entry = (merge_id, incoming.count(), max_ts, staged)
+    spark.createDataFrame([entry], _log_schema()).write.mode("append").parquet(os.path.join(table_dir, "_pending"))
+    return entry
 
 
 # ---------------------------------------------------------------- order lines
@@ -121,21 +158,28 @@ def curate_for_merge(raw_lines: DataFrame) -> DataFrame:
 
 def merge_order_lines(spark: SparkSession, table_dir: str, raw_lines: DataFrame) -> None:
     """Merge raw order lines into the curated lines table at ``table_dir``."""
-    incoming = curate_for_merge(raw_lines)
+    finish_pending(spark, table_dir, "year_month")
     merge_id = _checksum(raw_lines)
     if merge_log(spark, table_dir).filter(F.col("merge_id") == merge_id).limit(1).count():
         return
+    _finish(spark, table_dir, stage_order_lines(spark, table_dir, raw_lines, merge_id), "year_month")
+
+
+def stage_order_lines(spark: SparkSession, table_dir: str, raw_lines: DataFrame, merge_id: str) -> tuple:
+    """The first half of a merge of order lines: everything but the replacement."""
     max_ts = raw_lines.agg(F.max("ingested_at")).first()[0]
 
     def rebuild(stored, new):
         return latest_version(stored.unionByName(new), ["transaction_id", "line_no"], "ingested_at")
 
-    _merge(spark, table_dir, incoming, merge_id, rebuild, "year_month", _line_schema(), max_ts)
+    return stage_merge(spark, table_dir, curate_for_merge(raw_lines), merge_id, rebuild, "year_month", _line_schema(), max_ts,
+                       key=["transaction_id", "line_no"])
 
 
 def read_order_lines_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The merged curated lines table, stored columns in order."""
-    return spark.read.schema(_line_schema()).parquet(os.path.join(table_dir, "data")).select(*LINE_TABLE_COLUMNS)
+    lines = spark.read.schema(_line_schema()).parquet(os.path.join(table_dir, "data")).select(*LINE_TABLE_COLUMNS)
+    return lines.filter("transaction_id IS NOT NULL OR line_no IS NOT NULL OR ingested_at IS NOT NULL")
 
 
 # ---------------------------------------------------------------- shopper history
@@ -176,6 +220,7 @@ def close_versions(versions: DataFrame) -> DataFrame:
 
 def merge_shopper_versions(spark: SparkSession, table_dir: str, raw_shoppers: DataFrame) -> None:
     """Merge shopper records into the history table, closing superseded versions."""
+    finish_pending(spark, table_dir, "bucket")
     incoming = shopper_versions(raw_shoppers)
     merge_id = _checksum(raw_shoppers)
     if merge_log(spark, table_dir).filter(F.col("merge_id") == merge_id).limit(1).count():
@@ -187,7 +232,8 @@ def merge_shopper_versions(spark: SparkSession, table_dir: str, raw_shoppers: Da
         both = stored.select(*cols).unionByName(new.select(*cols))
         return close_versions(both.dropDuplicates(["customer_id", "valid_from"]))
 
-    _merge(spark, table_dir, incoming, merge_id, rebuild, "bucket", _history_schema(), max_ts)
+    entry = stage_merge(spark, table_dir, incoming, merge_id, rebuild, "bucket", _history_schema(), max_ts)
+    _finish(spark, table_dir, entry, "bucket")
 
 
 def rebuild_shopper_history(raw_shoppers: DataFrame) -> DataFrame:

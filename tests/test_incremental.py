@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators.cleaning import CURATED_LINE_COLUMNS, curate_lines
@@ -34,26 +34,39 @@ def test_order_line_merges_equal_a_full_load(spark, odd):
         assert max(r["max_ingested_at"] for r in log) == raw.agg(F.max("ingested_at")).first()[0]
 
 
-def test_interrupted_merge_is_completed_from_staging(spark, odd):
+def test_stopped_merge_is_finished_before_the_next(spark, odd):
     raw = read_table(spark, odd, "order_lines")
     table = output_path(spark, "tests", "lines", uuid.uuid4().hex)
-    cut = F.lit("2024-06-01 00:00:00").cast("timestamp_ntz")
-    first, later = raw.filter(F.col("ingested_at") <= cut), raw.filter(F.col("ingested_at") > cut)
+    part = F.pmod("transaction_id", F.lit(3))
+    first, second, third = (raw.filter(part.eqNullSafe(F.lit(i)) if i else part.isNull() | (part == 0)) for i in range(3))
     incremental.merge_order_lines(spark, table, first)
-    # Stage the second merge as a stopped run would have left it, without the swap.
-    merge_id = incremental._checksum(later)
-    staged = os.path.join(table, "_staging", merge_id)
-    stored = incremental.read_order_lines_table(spark, table)
-    new = incremental.curate_for_merge(later)
-    touched = new.select("year_month").distinct()
-    part = stored.join(touched, stored["year_month"].eqNullSafe(touched["year_month"]), "left_semi")
-    from shoplens.operators.cleaning import latest_version
-    latest_version(part.unionByName(new), ["transaction_id", "line_no"], "ingested_at").write.mode("overwrite").parquet(staged)
-    incremental.merge_order_lines(spark, table, later)
+    # The second merge stops before its replacement; the third runs, then the second is tried again.
+    incremental.stage_order_lines(spark, table, second, incremental._checksum(second))
+    incremental.merge_order_lines(spark, table, third)
+    incremental.merge_order_lines(spark, table, second)
     got = incremental.read_order_lines_table(spark, table)
     assert _rows(got, CURATED_LINE_COLUMNS) == _rows(curate_lines(raw), CURATED_LINE_COLUMNS)
 
 
+def test_a_line_that_changes_its_month_leaves_no_old_version(spark, odd):
+    raw = read_table(spark, odd, "order_lines").filter("transaction_id IS NOT NULL")
+    line = raw.filter("transaction_ts IS NOT NULL").limit(1)
+    later = line.withColumns({"transaction_ts": F.lit(None).cast("timestamp_ntz"),
+                              "ingested_at": F.col("ingested_at") + F.expr("INTERVAL 1 DAY")})
+    table = output_path(spark, "tests", "lines", uuid.uuid4().hex)
+    incremental.merge_order_lines(spark, table, line)
+    incremental.merge_order_lines(spark, table, later)
+    got = incremental.read_order_lines_table(spark, table).collect()
+    assert len(got) == 1 and got[0]["transaction_ts"] is None
+
+
+def test_a_damaged_table_is_not_taken_for_a_new_one(spark, odd, tmp_path):
+    (tmp_path / "data").mkdir()
+    (tmp_path / "data" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        incremental.merge_order_lines(spark, str(tmp_path), read_table(spark, odd, "order_lines").limit(5))
+
+
 def test_shopper_history_merge_equals_rebuild(spark, odd):
     raw = read_table(spark, odd, "shoppers")
     cols = incremental.HISTORY_COLUMNS
