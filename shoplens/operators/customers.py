@@ -141,6 +141,19 @@ def repurchase_intervals(done: DataFrame) -> DataFrame:
     )
 
 
+def repurchase_summary(buyers: DataFrame) -> DataFrame:
+    """One row: buyers with one order and with more, and the median and mean of the latter's own mean gaps."""
+    counts = buyers.agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("orders") == 1).alias("one_time_buyers"),
+        F.count_if(F.col("orders") > 1).alias("repeat_buyers"), F.avg("orders").alias("mean_orders"),
+        F.avg("mean_interval_days").alias("mean_interval_days"))
+    gaps = buyers.filter("mean_interval_days IS NOT NULL").select("mean_interval_days")
+    median = quantile_frame(gaps, {"median_interval_days": ("mean_interval_days", 0.5)})
+    return counts.crossJoin(one_row(median)).select(
+        "buyers", "one_time_buyers", "repeat_buyers", pct("one_time_buyers", "buyers").alias("one_time_pct"),
+        pct("repeat_buyers", "buyers").alias("repeat_pct"), "mean_orders", "median_interval_days", "mean_interval_days")
+
+
 def order_count_distribution(done: DataFrame, max_orders: int = 20) -> DataFrame:
     """Buyers per completed-order count, up to ``max_orders``."""
     per_customer = (

@@ -336,6 +336,19 @@ def value_histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     return equal_width_histogram(values, "x", bins).crossJoin(one_row(stats))
 
 
+def numeric_target_profile(df: DataFrame, target: str, bins: int = 50) -> DataFrame:
+    """Histogram of a numeric target with many values, its summary figures on every row; nulls only counted."""
+    x = df.select(F.col(target).cast("double").alias("x"))
+    figures = x.agg(
+        F.count("x").alias("count"), F.count_distinct("x").alias("distinct_values"),
+        F.count_if(F.col("x").isNull()).alias("nulls"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev"),
+        F.min("x").alias("min"), F.max("x").alias("max"))
+    present = x.filter("x IS NOT NULL")
+    q = quantile_frame(present, {"p25": ("x", 0.25), "median": ("x", 0.5), "p75": ("x", 0.75)})
+    return equal_width_histogram(present, "x", bins).crossJoin(one_row(figures)).crossJoin(one_row(q)).select(
+        "bin", "lower", "upper", "n", "count", "distinct_values", "nulls", "mean", "stddev", "min", "p25", "median", "p75", "max")
+
+
 def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: quartiles, whiskers and the count of points beyond them."""
     parts = []

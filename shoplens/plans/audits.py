@@ -136,6 +136,11 @@ def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.value_histogram(done, "total_amount", 50).select("bin", "lower", "upper", "n", "mean", "median")
 
 
+def numeric_target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary figures and a histogram of the lifetime value of current shoppers."""
+    return quality.numeric_target_profile(Inputs(spark, data_dir).shoppers, "lifetime_value")
+
+
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and points beyond them for total_amount and quantity of current lines."""
     return quality.box_stats(Inputs(spark, data_dir).lines, ["total_amount", "quantity"])
@@ -170,12 +175,13 @@ def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_audit_of(Inputs(spark, data_dir))
 
 
-def dataset_profile(spark: SparkSession, data_dir: str, table: str = "order_lines", target: str | None = None) -> DataFrame:
+def dataset_profile(spark: SparkSession, data_dir: str, table: str = "order_lines", target: str | None = None,
+                    top_values: int = 10) -> DataFrame:
     """Profile one raw table in long form: (section, name, metric, value, label).
 
-    Sections: overview, missing, numeric (describe), values (top-10 counts of
-    string columns), outliers (3-sigma hits), correlation and target (class
-    shares of ``target``, or of the last integer column with at most 20 values).
+    Sections: overview, missing, numeric (describe), values (the ``top_values``
+    most frequent of each string column), outliers (3-sigma hits), correlation and target (class
+    shares of ``target``, or of the last integer column if none is named).
     """
     inp = Inputs(spark, data_dir)
     df = inp.raw.get(table)
@@ -242,6 +248,24 @@ _NULLS = "WITH nulls AS (\n" + _union(
     for c in schema.fieldNames()
 ) + "\n)\n"
 
+NUMERIC_TARGET_PROFILE_SQL = TABLES_SQL + """,
+v AS (SELECT lifetime_value::DOUBLE AS x FROM shop),
+figures AS (
+    SELECT count(x) AS count, count(DISTINCT x) AS distinct_values, count(*) - count(x) AS nulls, avg(x) AS mean,
+           stddev_samp(x) AS stddev, min(x) AS min, quantile_cont(x, 0.25) AS p25, median(x) AS median,
+           quantile_cont(x, 0.75) AS p75, max(x) AS max
+    FROM v
+),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 51)),
+placed AS (
+    SELECT CAST(CASE WHEN max = min THEN 1 ELSE least(50, floor((x - min) / ((max - min) / 50)) + 1) END AS INTEGER) AS bin
+    FROM v, figures WHERE x IS NOT NULL
+)
+SELECT bin, min + (bin - 1) * ((max - min) / 50) AS lower, min + bin * ((max - min) / 50) AS upper,
+       (SELECT count(*) FROM placed p WHERE p.bin = b.bin) AS n, f.*
+FROM bins b, figures f
+"""
+
 MISSING_PROFILE_SQL = _NULLS + """
 SELECT table_name, column_name, nulls, 100.0::DOUBLE * nulls / rows AS pct,
        CASE WHEN 100.0::DOUBLE * nulls / rows > 20 THEN 'high' WHEN 100.0::DOUBLE * nulls / rows > 5 THEN 'medium'

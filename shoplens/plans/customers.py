@@ -44,6 +44,11 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repurchase_intervals(Inputs(spark, data_dir).done())
 
 
+def repurchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers order again, and the median and mean time between their orders."""
+    return customers.repurchase_summary(customers.repurchase_intervals(Inputs(spark, data_dir).done()))
+
+
 def order_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers at each completed-order count from 1 to 20."""
     return customers.order_count_distribution(Inputs(spark, data_dir).done())
@@ -170,6 +175,17 @@ SELECT customer_id, count(DISTINCT transaction_id) AS orders, min(transaction_ts
 FROM done WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
+REPURCHASE_SUMMARY_SQL = f"""
+WITH buyers AS ({REPURCHASE_INTERVALS_SQL})
+SELECT count(*) AS buyers, count(*) FILTER (WHERE orders = 1) AS one_time_buyers,
+       count(*) FILTER (WHERE orders > 1) AS repeat_buyers,
+       100.0::DOUBLE * count(*) FILTER (WHERE orders = 1) / count(*) AS one_time_pct,
+       100.0::DOUBLE * count(*) FILTER (WHERE orders > 1) / count(*) AS repeat_pct,
+       avg(orders) AS mean_orders, median(mean_interval_days) AS median_interval_days,
+       avg(mean_interval_days) AS mean_interval_days
+FROM buyers
+"""
+
 ORDER_COUNT_DISTRIBUTION_SQL = TABLES_SQL + """
 SELECT orders, count(*) AS customers FROM (
     SELECT customer_id, count(DISTINCT transaction_id) AS orders

@@ -22,7 +22,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +35,7 @@ from shoplens.operators.cleaning import (
     normalize_shoppers,
     normalize_status,
 )
+from shoplens.sources.sinks import path_exists
 
 LINE_TABLE_COLUMNS = CURATED_LINE_COLUMNS + ["ingested_at"]
 HISTORY_BUCKETS = 32
@@ -49,17 +49,6 @@ def _checksum(df: DataFrame) -> str:
     return f"{row['n']}-{(row['h'] or '0').replace('-', 'm')}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is there; any other trouble in reading it is raised."""
-    try:
-        spark.read.text(path)
-        return True
-    except AnalysisException as problem:
-        if problem.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-
-
 def _log_schema() -> T.StructType:
     return T.StructType(
         [
@@ -73,7 +62,7 @@ def _log_schema() -> T.StructType:
 
 def _entries(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     path = os.path.join(table_dir, name)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], _log_schema())
     return spark.read.schema(_log_schema()).parquet(path)
 
@@ -112,7 +101,7 @@ def stage_merge(spark, table_dir, incoming, merge_id, rebuild, partition, schema
     data_dir = os.path.join(table_dir, "data")
     touched = incoming.select(partition).distinct()
     stored = spark.createDataFrame([], schema)
-    if _exists(spark, data_dir):
+    if path_exists(spark, data_dir):
         stored = spark.read.schema(schema).parquet(data_dir)
         if key:
             moved = stored.select(*key, partition).join(incoming.select(*key), key, "left_semi").select(partition)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import evaluation, features, models
 from shoplens.plans.common import TABLES_SQL, Inputs
-from shoplens.sources.sinks import export_csv, write_and_read, write_parquet
+from shoplens.sources.sinks import export_csv, path_exists, write_and_read, write_parquet
 
 MODEL_CLASSES = {
     "logistic": LogisticRegressionModel,
@@ -98,11 +98,8 @@ class RepurchaseData:
     def model(self, name: str, retrain: bool = False):
         """The fitted model ``name`` for these inputs, loaded if already saved, else fitted and saved."""
         path = self.inp.out("repurchase", "models", f"{name}-{self.checksum()}")
-        if not retrain:
-            try:
-                return MODEL_CLASSES[name].load(path)
-            except Exception:
-                pass
+        if not retrain and path_exists(self.inp.spark, f"{path}/metadata"):
+            return MODEL_CLASSES[name].load(path)
         fitted = models.train(name, self.vectors(test=False))
         fitted.write().overwrite().save(path)
         return fitted

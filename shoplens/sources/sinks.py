@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +46,17 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(warehouse_dir(spark), *parts)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there; any other trouble in reading it is raised."""
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Overwrite ``path`` with ``df`` as Parquet, optionally partitioned."""
     writer = df.write.mode("overwrite")
