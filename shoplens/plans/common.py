@@ -8,24 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import cleaning
 from shoplens.sources.raw import RawTables
-from shoplens.sources.sinks import output_path, write_and_read
+from shoplens.sources.sinks import output_path, read_published, write_and_read
 
 
 class Inputs:
     """Raw tables of one folder and the cleaned frames every job starts from.
 
     Properties build lazy plans; nothing is computed until a job writes or
-    collects a result.
+    collects a result. With the session setting ``shoplens.inputs`` at
+    ``curated``, cleaned tables come from the last preparation run instead of
+    being cleaned again. ``shoplens.raw.format`` (``parquet`` or ``csv``) says
+    how the raw tables are stored.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.raw = RawTables(spark, data_dir)
+        self.curated = spark.conf.get("shoplens.inputs", "raw") == "curated"
+        self.raw = RawTables(spark, data_dir, spark.conf.get("shoplens.raw.format", "parquet"))
 
     @cached_property
     def lines(self) -> DataFrame:
         """Current order lines, status normalized, calendar fields added."""
+        if self.curated:
+            return self._published("order_lines", cleaning.curate_lines(self.raw.order_lines).columns)
         return cleaning.curate_lines(self.raw.order_lines)
 
     @cached_property
@@ -38,36 +44,45 @@ class Inputs:
     @cached_property
     def shoppers(self) -> DataFrame:
         """Current shopper records, gender and country normalized."""
+        if self.curated:
+            return self._published("shoppers", cleaning.current_shoppers(self.raw.shoppers).columns)
         return cleaning.current_shoppers(self.raw.shoppers)
 
     @cached_property
     def products(self) -> DataFrame:
+        if self.curated:
+            return self._published("products", cleaning.clean_products(self.raw.products).columns)
         return cleaning.clean_products(self.raw.products)
 
     @cached_property
     def sessions(self) -> DataFrame:
+        if self.curated:
+            return self._published("web_sessions", cleaning.curate_sessions(self.raw.web_sessions).columns)
         return cleaning.curate_sessions(self.raw.web_sessions)
 
     @cached_property
     def reviews(self) -> DataFrame:
         return cleaning.dedup_reviews(self.raw.reviews)
 
+    def _published(self, table: str, columns: list[str]) -> DataFrame:
+        return read_published(self.spark, self.out("curated", table)).select(*columns)
+
     def out(self, *parts: str) -> str:
         return output_path(self.spark, *parts)
 
-    def materialize(self, job: str) -> "Inputs":
-        """Write the cleaned tables once and read them back for a job with several outputs.
+    def materialize(self, job: str, *tables: str) -> "Inputs":
+        """Write the cleaned ``tables`` (all if none is named) once and read them back for a job with several outputs.
 
         Each output then starts from files on shared storage instead of
         repeating the version deduplication and its shuffle, and a lost
         executor recomputes from those files rather than from the raw extracts.
+        Curated inputs are files already.
         """
-        d = self.__dict__
-        d["lines"] = write_and_read(self.lines, self.out("staged", job, "order_lines"), "year_month")
-        d["shoppers"] = write_and_read(self.shoppers, self.out("staged", job, "shoppers"))
-        d["products"] = write_and_read(self.products, self.out("staged", job, "products"))
-        d["sessions"] = write_and_read(self.sessions, self.out("staged", job, "web_sessions"), "year_month")
-        d.pop("dated_lines", None)
+        if not self.curated:
+            for name in tables or ("lines", "shoppers", "products", "sessions"):
+                by_month = "year_month" if name in ("lines", "sessions") else None
+                self.__dict__[name] = write_and_read(getattr(self, name), self.out("staged", job, name), by_month)
+            self.__dict__.pop("dated_lines", None)
         return self
 
 

@@ -51,7 +51,7 @@ def conversion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall stages; device, channel and monthly breakdowns, drop, loss and trend written beside it."""
-    inp = Inputs(spark, data_dir).materialize("funnel_analysis_report")
+    inp = Inputs(spark, data_dir).materialize("funnel_analysis_report", "lines", "sessions")
     overall = _overall(inp)
     periods = funnel.funnel_by_period(inp.sessions)
     outputs = {

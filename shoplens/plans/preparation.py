@@ -11,7 +11,7 @@ from shoplens.operators import cleaning, wide
 from shoplens.operators.quality import exact_copies
 from shoplens.plans.common import TABLES_SQL, Inputs
 from shoplens.sources.schemas import RAW_TABLES
-from shoplens.sources.sinks import write_and_read, write_parquet
+from shoplens.sources.sinks import publish, write_and_read, write_parquet
 
 
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inp = Inputs(spark, data_dir)
     write_parquet(line_load_report(inp), inp.out("curated", "order_lines_report"))
-    return write_and_read(inp.lines, inp.out("curated", "order_lines"), "year_month")
+    return publish(inp.lines, inp.out("curated", "order_lines"), "year_month")
 
 
 def line_load_report(inp: Inputs) -> DataFrame:
@@ -44,7 +44,7 @@ def load_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current record per customer with normalized country and gender, written as the clean table."""
     inp = Inputs(spark, data_dir)
     write_parquet(shopper_load_report(inp), inp.out("curated", "shoppers_report"))
-    return write_and_read(inp.shoppers, inp.out("curated", "shoppers"))
+    return publish(inp.shoppers, inp.out("curated", "shoppers"))
 
 
 def shopper_load_report(inp: Inputs) -> DataFrame:
@@ -62,34 +62,34 @@ def shopper_load_report(inp: Inputs) -> DataFrame:
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with one consistent spelling per category, written as the clean table."""
     inp = Inputs(spark, data_dir)
-    return write_and_read(inp.products, inp.out("curated", "products"))
+    return publish(inp.products, inp.out("curated", "products"))
 
 
 def load_web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated sessions with normalized device and calendar fields, partitioned by month."""
     inp = Inputs(spark, data_dir)
-    return write_and_read(inp.sessions, inp.out("curated", "web_sessions"), "year_month")
+    return publish(inp.sessions, inp.out("curated", "web_sessions"), "year_month")
 
 
 def transactions_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current lines with every shopper and product attribute, written partitioned by month."""
     inp = Inputs(spark, data_dir)
     df = wide.transactions_wide(inp.lines, inp.shoppers, inp.products)
-    return write_and_read(df, inp.out("wide", "transactions"), "year_month")
+    return publish(df, inp.out("wide", "transactions"), "year_month")
 
 
 def sessions_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated sessions with every shopper attribute, written partitioned by month."""
     inp = Inputs(spark, data_dir)
     df = wide.sessions_wide(inp.sessions, inp.shoppers)
-    return write_and_read(df, inp.out("wide", "sessions"), "year_month")
+    return publish(df, inp.out("wide", "sessions"), "year_month")
 
 
 def reviews_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated reviews with shopper segment and country and product category, brand and price, written."""
     inp = Inputs(spark, data_dir)
     df = wide.reviews_wide(inp.reviews, inp.shoppers, inp.products)
-    return write_and_read(df, inp.out("wide", "reviews"))
+    return publish(df, inp.out("wide", "reviews"))
 
 
 def load_report(inp: Inputs, audit: DataFrame | None = None) -> DataFrame:
@@ -137,16 +137,16 @@ def curate_retail_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplens.plans.audits import quality_audit_of
 
     inp = Inputs(spark, data_dir)
-    lines = write_and_read(inp.lines, inp.out("curated", "order_lines"), "year_month")
-    shoppers = write_and_read(inp.shoppers, inp.out("curated", "shoppers"))
-    products = write_and_read(inp.products, inp.out("curated", "products"))
-    sessions = write_and_read(inp.sessions, inp.out("curated", "web_sessions"), "year_month")
-    write_parquet(wide.transactions_wide(lines, shoppers, products), inp.out("wide", "transactions"), "year_month")
-    write_parquet(wide.sessions_wide(sessions, shoppers), inp.out("wide", "sessions"), "year_month")
-    write_parquet(wide.reviews_wide(inp.reviews, shoppers, products), inp.out("wide", "reviews"))
+    lines = publish(inp.lines, inp.out("curated", "order_lines"), "year_month")
+    shoppers = publish(inp.shoppers, inp.out("curated", "shoppers"))
+    products = publish(inp.products, inp.out("curated", "products"))
+    sessions = publish(inp.sessions, inp.out("curated", "web_sessions"), "year_month")
+    publish(wide.transactions_wide(lines, shoppers, products), inp.out("wide", "transactions"), "year_month")
+    publish(wide.sessions_wide(sessions, shoppers), inp.out("wide", "sessions"), "year_month")
+    publish(wide.reviews_wide(inp.reviews, shoppers, products), inp.out("wide", "reviews"))
     audit = write_and_read(quality_audit_of(inp), inp.out("audit", "data_quality"))
     report = load_report(inp, audit)
-    return write_and_read(report, inp.out("curated", "load_report"))
+    return publish(report, inp.out("curated", "load_report"))
 
 
 # ---------------------------------------------------------------- expected results as SQL (DuckDB)

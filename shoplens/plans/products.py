@@ -99,7 +99,7 @@ def product_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category ranking with ABC class and quadrant; the other product results are written beside it."""
-    inp = Inputs(spark, data_dir).materialize("product_analysis_report")
+    inp = Inputs(spark, data_dir).materialize("product_analysis_report", "lines", "products")
     done = inp.done(require_ts=False)
     perf = products.product_performance(done, inp.products)
     itemsets = baskets.frequent_itemsets(baskets.order_baskets(done))

@@ -74,7 +74,7 @@ def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     segmented buyers are written next and every summary reads that table, so
     the quantile edges are computed once.
     """
-    inp = Inputs(spark, data_dir).materialize("rfm_segmentation")
+    inp = Inputs(spark, data_dir).materialize("rfm_segmentation", "lines", "shoppers")
     values = _staged_values(inp, "rfm_segmentation")
     segmented = rfm.rfm_segments(rfm.rfm_scores(values))
     seg = write_and_read(segmented, inp.out("reports", "rfm", "segments"))

@@ -78,7 +78,7 @@ def discount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of completed sales; every sales breakdown is written beside it."""
-    inp = Inputs(spark, data_dir).materialize("sales_overview_report")
+    inp = Inputs(spark, data_dir).materialize("sales_overview_report", "lines", "shoppers")
     done, all_done = inp.done(), inp.done(require_ts=False)
     outputs = {
         "monthly_sales": sales.monthly_sales(done),

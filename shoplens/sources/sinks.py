@@ -8,6 +8,7 @@ inside ``spark.checkpoint.dir`` (which a cluster points at shared storage).
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -75,8 +76,30 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    write_parquet(df, path, partition_by)
-    return read_back(df.sparkSession, path, df.schema)
+    """Write ``df`` to a new folder under ``path`` and read it back.
+
+    Each call has a folder of its own, so a later or concurrent call leaves
+    earlier results readable.
+    """
+    return _write_version(df, path, partition_by)[0]
+
+
+def publish(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a new version of the table at ``path``, make it the current one and read it back."""
+    result, folder = _write_version(df, path, partition_by)
+    df.sparkSession.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("overwrite").text(f"{path}/_current")
+    return result
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table written by :func:`publish`."""
+    return spark.read.parquet(spark.read.text(f"{path}/_current").first()[0])
+
+
+def _write_version(df: DataFrame, path: str, partition_by: str | None) -> tuple[DataFrame, str]:
+    folder = f"{path}/{uuid.uuid4().hex}"
+    write_parquet(df, folder, partition_by)
+    return read_back(df.sparkSession, folder, df.schema), folder
 
 
 def export_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = True) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.joins import sized_broadcast
 from shoplens.operators import approx, cleaning, evaluation, marts, products
-from shoplens.plans import audits, rfm, sales
+from shoplens.plans import audits, preparation, rfm, sales
 from shoplens.plans.common import Inputs
 from shoplens.sources import raw, sinks
 
@@ -58,7 +58,8 @@ def test_parquet_write_and_read_back_keeps_order_and_types(spark, sf001):
     back = sinks.write_and_read(lines, path, "year_month")
     assert back.schema == lines.schema
     assert back.count() == lines.count()
-    assert any(name.startswith("year_month=") for name in os.listdir(path))
+    (version,) = os.listdir(path)
+    assert any(name.startswith("year_month=") for name in os.listdir(os.path.join(path, version)))
 
 
 def _plan(df) -> str:
@@ -115,3 +116,21 @@ def test_approximate_aggregates_are_close(spark, sf001):
         hi = sum(1 for x in xs if x <= r["value"])
         target = r["q"] * n
         assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_results_stay_readable_after_a_later_call(spark, sf001, odd):
+    first = preparation.load_shoppers(spark, sf001)
+    n = first.count()
+    second = preparation.load_shoppers(spark, odd)
+    assert first.count() == n
+    assert sinks.read_published(spark, sinks.output_path(spark, "curated", "shoppers")).count() == second.count()
+
+
+def test_jobs_can_start_from_curated_tables(spark, sf001):
+    want = sorted(map(tuple, sales.monthly_sales(spark, sf001).collect()))
+    preparation.load_order_lines(spark, sf001)
+    spark.conf.set("shoplens.inputs", "curated")
+    try:
+        assert sorted(map(tuple, sales.monthly_sales(spark, sf001).collect())) == want
+    finally:
+        spark.conf.unset("shoplens.inputs")
