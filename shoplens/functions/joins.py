@@ -1,33 +1,10 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a dimension side is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-_SMALL: dict[tuple[int, int, int], bool] = {}
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    Larger sides are left to the planner: AQE still turns the join into a
-    broadcast at run time when the shuffled side is small, and otherwise runs a
-    sort-merge join (with skew splitting) instead of shipping a large table to
-    every executor. The check counts at most ``max_rows + 1`` rows and is
-    remembered per plan and set of input files, so a job that joins the same
-    dimension several times checks it once, while a table rewritten or grown
-    since (new part files) is checked again.
-    """
-    key = (df.semanticHash(), hash(tuple(sorted(df.inputFiles()))), max_rows)
-    if key not in _SMALL:
-        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SMALL[key] else df
-
 
 def one_row(df: DataFrame) -> DataFrame:
     """Broadcast a one-row aggregate (a scalar computed from data) for a cross join."""

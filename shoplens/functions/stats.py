@@ -1,8 +1,8 @@
 """Quantiles, histograms, bands and shares.
 
-Every quantile goes through :func:`quantile_agg`: exact (linear interpolation
-between closest ranks, as ``percentile``) by default, or approximate with a
-given ``accuracy`` through ``percentile_approx`` for very large inputs.
+Exact quantiles of large columns and groups come from :func:`quantile_frame` and
+:func:`grouped_quantiles`. :func:`quantile_agg` is an aggregate for small groups,
+or an approximate one with a given ``accuracy``.
 """
 
 from __future__ import annotations
@@ -143,7 +143,7 @@ def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     task: rows are range-partitioned on (group, order), summed inside each
     partition, and each (partition, group) piece adds the totals of the same
     group's pieces in earlier partitions (a table with at most one row per
-    partition and group, broadcast back). ``order`` must not tie within a
+    partition and group). ``order`` must not tie within a
     group. Needs a checkpoint folder (``spark.checkpoint.dir``).
     """
     spark = df.sparkSession
@@ -164,204 +164,70 @@ def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     offsets = pieces.select(
         "_pid", "_g", *[F.coalesce(F.sum(f"_piece_{s}").over(earlier), F.lit(0)).alias(f"_off_{s}") for s in sums]
     )
-    out = summed.join(F.broadcast(offsets), ["_pid", "_g"])
+    out = summed.join(offsets, ["_pid", "_g"])
     return out.select(
         *df.columns, *[(F.col(f"_off_{s}") + F.col(f"_in_{s}")).alias(f"{prefix}{s}") for s in sums]
     )
 
 
-# Non-null values up to which an exact quantile is taken in one aggregation;
-# Spark's exact percentile merges all distinct values of a group in one task.
-EXACT_IN_ONE_TASK = 2_000_000
-BRACKET_ACCURACY = 100_000
+def _quantiles(values: DataFrame, qs: Sequence[float]) -> DataFrame:
+    """``_k`` and ``_q0``, ``_q1``, ...: the quantiles ``qs`` of ``_x`` within each ``_k``; nulls and NaN are left out.
+
+    Equal values are counted first. Running counts over the distinct values then
+    show which value holds each needed rank, so no task gathers a whole column
+    or group. Needs a checkpoint folder (``spark.checkpoint.dir``).
+    """
+    counts = values.filter(F.col("_x").isNotNull() & ~F.isnan("_x")).groupBy("_k", "_x").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = running_totals(counts, ["_k"], [F.col("_x")], ["_c"])
+    ranked = ranked.join(ranked.groupBy("_k").agg(F.max("cum__c").alias("_n")), "_k")
+
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("cum__c") > rank, F.col("_x")))
+
+    places = [(F.col("_n") - 1) * F.lit(float(q)) for q in qs]
+    found = ranked.groupBy("_k", "_n").agg(
+        *[value_at(F.floor(p)).alias(f"_lo{i}") for i, p in enumerate(places)],
+        *[value_at(F.ceil(p)).alias(f"_hi{i}") for i, p in enumerate(places)])
+
+    def between(i: int, place: Column) -> Column:
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        return F.when(lo == hi, lo).otherwise((F.ceil(place) - place) * lo + (place - F.floor(place)) * hi)
+
+    return found.select("_k", *[between(i, p).alias(f"_q{i}") for i, p in enumerate(places)])
 
 
-def quantile_frame(df: DataFrame, specs: dict, small: int = EXACT_IN_ONE_TASK,
-                   accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+def quantile_frame(df: DataFrame, specs: dict) -> DataFrame:
     """One row of exact quantiles: ``specs`` maps an output name to (column, q or list of q).
 
-    Results equal ``percentile`` (linear interpolation between closest ranks).
-    Columns with at most ``small`` non-null values use it directly. Larger
-    ones are found without gathering all values in one task: an approximate
-    quantile with rank error at most n / accuracy brackets each needed rank,
-    one pass counts the rows below each bracket, and only the few values inside
-    a bracket are ranked exactly. All large columns share the same passes,
-    over a checkpoint of the columns they need.
+    Results equal ``percentile`` (linear interpolation between closest ranks),
+    with NaN left out like null. A column without values gives null. All columns
+    share one pass over ``df``.
     """
-    spark = df.sparkSession
-    names = list(specs)
-    counts = df.agg(*[F.count(F.col(specs[k][0]).cast("double")).alias(k) for k in names]).first()
-    small_names = [k for k in names if counts[k] <= small]
-    large = {k: specs[k] for k in names if k not in small_names}
-    parts = []
-    if small_names:
-        parts.append(df.agg(*[quantile_agg(specs[k][0], specs[k][1]).alias(k) for k in small_names]))
-    found = {}
-    if large:
-        # The bracketed passes each read the input; checkpointing just the
-        # needed columns (to spark.checkpoint.dir) keeps them from recomputing
-        # the input's whole plan for every pass.
-        needed = sorted({c for c, _ in large.values()})
-        found = _bracketed_quantiles(df.select(*needed).checkpoint(eager=True), large, accuracy)
-    for k, (_, q) in large.items():
-        many = isinstance(q, (list, tuple))
-        lit = F.array(*[F.lit(v) for v in found[k]]) if many else F.lit(found[k][0])
-        parts.append(spark.range(1).select(lit.cast("array<double>" if many else "double").alias(k)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(p)
-    return out.select(*names)
-
-
-def _bracketed_quantiles(df: DataFrame, specs: dict, accuracy: int) -> dict:
-    """Exact quantiles of several large columns: name -> list of values, one per q.
-
-    Pass 1 brackets every needed rank with ``percentile_approx``; pass 2
-    counts the values below each bracket; pass 3 ranks the values inside the
-    brackets (a few per rank) exactly. A rank whose bracket turns out not to
-    hold it falls back to ``percentile`` for that column.
-    """
-    import math
+    columns = sorted({c for c, _ in specs.values()})
+    as_list = {name: list(q) if isinstance(q, (list, tuple)) else [q] for name, (_, q) in specs.items()}
+    qs = sorted({q for wanted in as_list.values() for q in wanted})
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_k"), F.col(c).cast("double").alias("_x")) for i, c in enumerate(columns)])))
+    found = _quantiles(values, qs)
 
-    spark = df.sparkSession
+    def pick(name: str) -> Column:
+        column, q = specs[name]
+        of_column = F.col("_k") == columns.index(column)
+        picked = [F.max(F.when(of_column, F.col(f"_q{qs.index(v)}"))) for v in as_list[name]]
+        return F.when(picked[0].isNotNull(), F.array(*picked)) if isinstance(q, (list, tuple)) else picked[0]
 
-    def value(col):
-        x = F.col(col).cast("double")
-        return F.when(~F.isnan(x), x)
-
-    qlists = {k: list(q) if isinstance(q, (list, tuple)) else [q] for k, (_, q) in specs.items()}
-    n = df.agg(*[F.count(value(c)).alias(k) for k, (c, _) in specs.items()]).first()
-    ranks, probes = {}, {}
-    for k in specs:
-        m = n[k]
-        ranks[k] = sorted({r for q in qlists[k] for r in (math.floor((m - 1) * q), math.ceil((m - 1) * q))})
-        d = 2 * (m // accuracy) + 2
-        probes[k] = [p for r in ranks[k] for p in (max(r - d, 0) / max(m - 1, 1), min(r + d, m - 1) / max(m - 1, 1))]
-    approx = df.agg(
-        *[F.percentile_approx(value(c), probes[k], accuracy).alias(k) for k, (c, _) in specs.items()]
-    ).first()
-    brackets = {k: [(approx[k][2 * i], approx[k][2 * i + 1]) for i in range(len(ranks[k]))] for k in specs}
-    below = df.agg(
-        *[
-            F.count_if(value(c) < F.lit(a)).alias(f"{j}_{i}")
-            for j, (k, (c, _)) in enumerate(specs.items())
-            for i, (a, _) in enumerate(brackets[k])
-        ]
-    ).first()
-    tags = [
-        F.when(
-            (value(c) >= F.lit(a)) & (value(c) <= F.lit(b)),
-            F.struct(F.lit(j).alias("j"), F.lit(i).alias("i"), value(c).alias("x")),
-        )
-        for j, (k, (c, _)) in enumerate(specs.items())
-        for i, (a, b) in enumerate(brackets[k])
-    ]
-    inside = (
-        df.select(F.explode(F.array_compact(F.array(*tags))).alias("s"))
-        .select("s.*")
-        .groupBy("j", "i", "x")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    targets = spark.createDataFrame(
-        [(j, i, int(r), int(below[f"{j}_{i}"])) for j, k in enumerate(specs) for i, r in enumerate(ranks[k])],
-        "j int, i int, r long, below long",
-    )
-    w = Window.partitionBy("j", "i").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    located = (
-        inside.join(F.broadcast(targets), ["j", "i"])
-        .withColumn("cum", F.col("below") + F.sum("c").over(w))
-        .filter((F.col("cum") >= F.col("r") + 1) & (F.col("below") <= F.col("r")))
-        .groupBy("j", "i")
-        .agg(F.min("x").alias("v"))
-        .collect()
-    )
-    at = {(row["j"], row["i"]): row["v"] for row in located}
-    out = {}
-    for j, (k, (c, _)) in enumerate(specs.items()):
-        if any((j, i) not in at for i in range(len(ranks[k]))):
-            exact = df.agg(F.percentile(value(c), F.array(*[F.lit(float(q)) for q in qlists[k]]))).first()[0]
-            out[k] = list(exact)
-            continue
-        by_rank = {r: at[(j, i)] for i, r in enumerate(ranks[k])}
-        vals = []
-        for q in qlists[k]:
-            p = (n[k] - 1) * q
-            lo, hi = math.floor(p), math.ceil(p)
-            vals.append(by_rank[lo] if lo == hi else (hi - p) * by_rank[lo] + (p - lo) * by_rank[hi])
-        out[k] = vals
-    return out
-
-
-def grouped_quantiles(df: DataFrame, group: Sequence[str], col: str, names: dict, aggs: Sequence[Column] = (),
-                      accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+    return found.agg(*[pick(name).alias(name) for name in specs])
+
+
+def grouped_quantiles(df: DataFrame, group: Sequence[str], col: str, names: dict, aggs: Sequence[Column] = ()) -> DataFrame:
     """One row per ``group`` with ``aggs`` and exact quantiles of ``col``: ``names`` maps an output name to q.
 
-    Results equal ``percentile`` per group (linear interpolation between
-    closest ranks; nulls and NaN ignored; NULL for a group without values),
-    but no task gathers all distinct values of a group, however large it is.
-    One aggregation counts each group and brackets every needed rank with
-    ``percentile_approx`` (groups of fewer than ``accuracy`` values are
-    bracketed whole); a second counts the values below each bracket and
-    ranks only the values inside it.
+    Results equal ``percentile`` per group, with NaN left out like null; a group
+    without values has null. No task gathers the values of a whole group.
     """
-    qs = list(names.values())
-    eps = 4.0 / accuracy
-    probes = [p for q in qs for p in (max(q - eps, 0.0), min(q + eps, 1.0))]
-    x = F.col(col).cast("double")
-    valid = x.isNotNull() & ~F.isnan(x)
-    keyed = df.select(F.struct(*group).alias("_k"), *[F.col(c) for c in df.columns], F.when(valid, x).alias("_x"))
-    head = keyed.groupBy("_k").agg(
-        *aggs,
-        F.count("_x").alias("_n"),
-        F.percentile_approx("_x", probes, accuracy).alias("_b"),
-    )
-    whole = F.col("_n") < accuracy
-    inf = float("inf")
-    bounds = head.filter(F.col("_n") > 0).select(
-        "_k",
-        "_n",
-        F.inline(F.array(*[
-            F.struct(
-                F.lit(i).alias("_qi"),
-                F.when(whole, F.lit(-inf)).otherwise(F.col("_b")[2 * i]).alias("_lo"),
-                F.when(whole, F.lit(inf)).otherwise(F.col("_b")[2 * i + 1]).alias("_hi"),
-                ((F.col("_n") - 1) * F.lit(float(q))).alias("_p"),
-            )
-            for i, q in enumerate(qs)
-        ])),
-    )
-    # One row per group and needed quantile: the same count as the output.
-    values = keyed.select("_k", "_x").filter(F.col("_x").isNotNull()).join(F.broadcast(bounds), "_k")
-    below = values.groupBy("_k", "_qi").agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
-    inside = (
-        values.filter((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-        .groupBy("_k", "_qi", "_x")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy("_k", "_qi").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lo_r, hi_r = F.floor("_p"), F.ceil("_p")
-    ranked = (
-        inside.join(below, ["_k", "_qi"])
-        .join(F.broadcast(bounds.select("_k", "_qi", "_p")), ["_k", "_qi"])
-        .withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
-        .groupBy("_k", "_qi", "_p")
-        .agg(
-            F.min(F.when(F.col("_cum") >= lo_r + 1, F.col("_x"))).alias("_vlo"),
-            F.min(F.when(F.col("_cum") >= hi_r + 1, F.col("_x"))).alias("_vhi"),
-            F.max(F.col("_below") <= lo_r).alias("_ok"),
-        )
-    )
-    interp = F.when(lo_r == hi_r, F.col("_vlo")).otherwise(
-        (hi_r - F.col("_p")) * F.col("_vlo") + (F.col("_p") - lo_r) * F.col("_vhi")
-    )
-    # percentile_approx bounds its rank error by n / accuracy; a bracket four
-    # times wider always holds the rank, so a miss means a broken guarantee.
-    checked = F.when(F.col("_ok") & F.col("_vhi").isNotNull(), interp).otherwise(
-        F.raise_error(F.lit("quantile bracket missed its rank")).cast("double")
-    )
-    found = ranked.groupBy("_k").agg(
-        *[F.max(F.when(F.col("_qi") == i, checked)).alias(name) for i, name in enumerate(names)]
-    )
-    extra = [c for c in head.columns if c not in ("_k", "_n", "_b")]
-    out = head.join(found, "_k", "left")
-    return out.select(*[F.col("_k")[g].alias(g) for g in group], *extra, *names)
+    key = F.struct(*group).alias("_k")
+    found = _quantiles(df.select(key, F.col(col).cast("double").alias("_x")), list(names.values()))
+    groups = df.select(key, "*").groupBy("_k").agg(F.count(F.lit(1)).alias("_rows"), *aggs)
+    extra = [c for c in groups.columns if c not in ("_k", "_rows")]
+    return groups.join(found, "_k", "left").select(
+        *[F.col("_k")[g].alias(g) for g in group], *extra, *[F.col(f"_q{i}").alias(name) for i, name in enumerate(names)])

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import add_order_calendar, add_session_calendar
-from shoplens.functions.joins import sized_broadcast
 
 LINE_KEY = ("transaction_id", "line_no")
 
@@ -146,7 +145,7 @@ def clean_products(products: DataFrame) -> DataFrame:
     cols = products.columns
     return (
         products.withColumn("category_key", F.lower(F.trim("category")))
-        .join(sized_broadcast(spelling), "category_key", "left")
+        .join(spelling, "category_key", "left")
         .withColumn("category", F.col("category_clean"))
         .select(*cols)
     )

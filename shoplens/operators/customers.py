@@ -8,18 +8,24 @@ all of its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.joins import one_row
 from shoplens.functions.numeric import money, pct, ratio, round_half_even, whole_days
 from shoplens.functions.stats import equal_width_histogram, grouped_quantiles, quantile_frame
+from shoplens.sources.sinks import output_path, write_and_read
 
 
 def first_purchase_cohort(done: DataFrame) -> DataFrame:
-    """Tag each completed line (with a customer) with the first completed month."""
+    """Tag each completed line (with a customer) with the first completed month.
+
+    The cohorts are stored before the join, so Spark can split the lines of a
+    customer with very many orders.
+    """
     lines = done.filter(F.col("customer_id").isNotNull())
     cohorts = lines.groupBy("customer_id").agg(F.min("year_month").alias("cohort_month"))
+    cohorts = write_and_read(cohorts, output_path(done.sparkSession, "staged", "cohorts"))
     return lines.join(cohorts, "customer_id").select(
         "transaction_id",
         "line_no",
@@ -116,6 +122,34 @@ def retention_summary(retention: DataFrame, periods=(1, 3, 6)) -> DataFrame:
     )
 
 
+def retention_by_group(done: DataFrame, sessions: DataFrame, shoppers_current: DataFrame, periods=(1, 3, 6)) -> DataFrame:
+    """Buyers, repeat buyers, retention and gmv per buyer, by first channel and by segment.
+
+    The first channel is that of the customer's earliest session, also if it
+    follows the first purchase. Buyers without one, or without a segment, are a
+    group of their own. Periods are the 30-day ones of :func:`cohort_retention`.
+    """
+    per_buyer = done.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.countDistinct("transaction_id").alias("orders"), F.sum("total_amount").alias("spend"),
+        F.collect_set("year_month").alias("months"))
+    first = _month_start(F.array_min("months"))
+
+    def active(period: int) -> Column:
+        return F.exists("months", lambda m: F.floor(F.datediff(_month_start(m), first) / F.lit(30)) == period)
+
+    channels = sessions.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.min_by("channel", F.struct("session_start", "session_id")).alias("first_channel"))
+    buyers = per_buyer.select("customer_id", "spend", (F.col("orders") > 1).cast("int").alias("repeat"),
+                              *[active(p).cast("int").alias(f"active_{p}") for p in periods])
+    known = buyers.join(channels, "customer_id", "left").join(
+        shoppers_current.select("customer_id", "segment"), "customer_id", "left")
+    groups = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in ("first_channel", "segment")])
+    return known.select("*", F.inline(groups)).groupBy("dimension", "value").agg(
+        F.count(F.lit(1)).alias("buyers"), (F.avg("repeat") * 100).alias("repeat_pct"),
+        *[(F.avg(f"active_{p}") * 100).alias(f"retained_{p}") for p in periods],
+        ratio(F.sum("spend"), F.count(F.lit(1))).alias("gmv_per_buyer"))
+
+
 def repurchase_intervals(done: DataFrame) -> DataFrame:
     """Per buyer: orders, first and last order, spend and mean whole-day gap."""
     agg = (

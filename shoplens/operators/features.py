@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.joins import one_row, sized_broadcast
+from shoplens.functions.joins import one_row
 from shoplens.functions.numeric import epoch_seconds, from_epoch_seconds, money, ratio, whole_days
 from shoplens.functions.stats import quantile_agg, quantile_frame
 
@@ -39,7 +39,7 @@ def buyer_lines(done: DataFrame, as_of: Column | None = None) -> DataFrame:
 def transaction_features(done: DataFrame, products_clean: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Ten purchase features per buyer; ``as_of`` ignores later lines and measures recency to it."""
     lines = buyer_lines(done, as_of)
-    cats = sized_broadcast(products_clean.select("product_id", "category"))
+    cats = products_clean.select("product_id", "category")
     lines = lines.join(cats, "product_id", "left")
     if as_of is None:
         ref = lines.agg((F.max("transaction_ts") + F.expr("INTERVAL 1 DAY")).alias("now"))
@@ -107,7 +107,7 @@ def feature_matrix(tx_features: DataFrame, sess_features: DataFrame, shoppers_cu
     # the shopper attributes to the buyer ids, much narrower than the matrix.
     buyer_attrs = attrs.join(tx_features.select("customer_id"), "customer_id", "left_semi")
     for c in CODED:
-        fm = fm.join(sized_broadcast(category_codes(buyer_attrs, c)), c, "left")
+        fm = fm.join(category_codes(buyer_attrs, c), c, "left")
     return fm.select("customer_id", *FEATURES)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.joins import one_row
 from shoplens.functions.numeric import pct, ratio, ratio_or_zero, round_half_even
+from shoplens.sources.sinks import output_path, write_and_read
 
 STAGES = [
     (1, "sessions", "sessions"),
@@ -34,6 +35,8 @@ def funnel_overall(sessions: DataFrame, done: DataFrame) -> DataFrame:
     converters = sessions.filter((F.col("converted") == 1) & F.col("customer_id").isNotNull()).select(
         "customer_id"
     ).distinct()
+    # Stored before the join, so Spark can split the orders of a customer with very many.
+    converters = write_and_read(converters, output_path(done.sparkSession, "staged", "converters"))
     paid = (
         done.join(converters, "customer_id", "left_semi")
         .agg(F.countDistinct("transaction_id").alias("s5"))

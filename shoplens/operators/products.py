@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.joins import one_row, sized_broadcast
+from shoplens.functions.joins import one_row
 from shoplens.functions.numeric import money, pct, ratio, round_half_even
 from shoplens.functions.stats import band_labels, quantile_agg, right_closed_band
 from shoplens.operators.sales import pareto
@@ -13,7 +13,7 @@ from shoplens.operators.sales import pareto
 
 def with_product(done: DataFrame, products_clean: DataFrame, columns=("category",)) -> DataFrame:
     """Attach product columns (default: category) by product_id, keeping every line."""
-    dim = sized_broadcast(products_clean.select("product_id", *columns))
+    dim = products_clean.select("product_id", *columns)
     return done.join(dim, "product_id", "left")
 
 
@@ -25,7 +25,7 @@ def catalog_summary(products_clean: DataFrame, lines: DataFrame) -> DataFrame:
     )
     sold_ids = lines.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
     ids = catalog.select("product_id").distinct().withColumn("in_catalog", F.lit(True))
-    flags = sold_ids.join(sized_broadcast(ids), "product_id", "left")
+    flags = sold_ids.join(ids, "product_id", "left")
     sold = flags.agg(
         F.count_if(F.col("in_catalog").isNotNull()).cast("bigint").alias("sold_products"),
         F.count_if(F.col("in_catalog").isNull()).cast("bigint").alias("orphan_products"),
@@ -161,7 +161,7 @@ def product_performance(done: DataFrame, products_clean: DataFrame) -> DataFrame
         F.countDistinct("transaction_id").alias("orders"),
         F.avg(money("unit_price")).alias("mean_unit_price"),
     )
-    dim = sized_broadcast(products_clean.select("product_id", "avg_rating", "num_ratings", "category"))
+    dim = products_clean.select("product_id", "avg_rating", "num_ratings", "category")
     return agg.join(dim, "product_id", "left").select(
         "product_id",
         money("gmv_dec").alias("gmv"),
@@ -211,3 +211,21 @@ def review_rating_summary(reviews_with_category: DataFrame) -> DataFrame:
 def rounded(df: DataFrame, cols, digits: int) -> DataFrame:
     """Round ``cols`` halves-to-even to ``digits`` decimals."""
     return df.withColumns({c: round_half_even(c, digits) for c in cols})
+
+
+def stock_review(products_clean: DataFrame, done: DataFrame, days: int = 90) -> DataFrame:
+    """Stock of every catalog product against its sales in the last ``days`` days of ``done``.
+
+    ``done`` are completed lines with a time. A product is a slow mover when its
+    stock outlasts the window at the present rate.
+    """
+    since = done.agg((F.max("transaction_ts") - F.make_dt_interval(F.lit(days))).alias("since"))
+    recent = F.when(F.col("transaction_ts") > F.col("since"), F.col("quantity"))
+    sold = done.crossJoin(one_row(since)).groupBy("product_id").agg(
+        F.sum(recent).alias("sold"), F.max("transaction_ts").alias("last_sold"))
+    units = F.coalesce("sold", F.lit(0)).cast("bigint")
+    return products_clean.join(sold, "product_id", "left").select(
+        "product_id", "category", "stock_quantity", units.alias("units"), "last_sold",
+        F.when(units > 0, ratio(F.col("stock_quantity") * F.lit(days).cast("bigint"), units)).alias("days_of_cover"),
+        (F.col("stock_quantity") > units).alias("slow_mover"),
+        (F.col("stock_quantity") * F.col("price")).cast("decimal(38,2)").alias("stock_value"))

@@ -103,8 +103,12 @@ def duplicate_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[
 
 
 def exact_copies(df: DataFrame) -> DataFrame:
-    """One row: rows beyond the first among rows equal in every column (nulls equal)."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    """One row: rows beyond the first among rows equal in every column (nulls equal).
+
+    Only a 256-bit digest of each row is shuffled, so long texts stay where they are.
+    """
+    row = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    per_row = df.groupBy(F.unhex(F.sha2(row, 256)).alias("__row")).agg(F.count(F.lit(1)).alias("__n"))
     return per_row.agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 

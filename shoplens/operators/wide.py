@@ -1,10 +1,9 @@
 """Wide tables: facts with their current dimension attributes attached.
 
 Joins are left joins from the fact, so no line, session or review is lost or
-repeated: the dimensions are reduced to one row per key first. The product
-catalog is bounded and broadcast after a size check; shoppers grow with the
-business, so that join is left to the planner (broadcast when small at run
-time, otherwise a sort-merge join whose skewed customer partitions AQE splits).
+repeated: the dimensions are reduced to one row per key first. Pass dimensions
+that are stored tables: Spark then knows their size and broadcasts a small one,
+and it can split the rows of a customer who holds a large share of a fact.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.joins import sized_broadcast
 
 SHOPPER_ATTRIBUTES = [
     "signup_date", "age", "gender", "country", "segment", "is_churned", "lifetime_value",
@@ -32,8 +30,8 @@ def attach_shoppers(facts: DataFrame, shoppers_current: DataFrame, columns=SHOPP
 
 
 def attach_products(facts: DataFrame, products_clean: DataFrame, columns=PRODUCT_ATTRIBUTES) -> DataFrame:
-    """Left-join product ``columns`` by product_id; the bounded catalog is broadcast after a size check."""
-    dim = sized_broadcast(products_clean.select("product_id", *columns))
+    """Left-join product ``columns`` by product_id."""
+    dim = products_clean.select("product_id", *columns)
     return facts.join(dim, "product_id", "left")
 
 

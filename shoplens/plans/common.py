@@ -25,6 +25,7 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
         self.curated = spark.conf.get("shoplens.inputs", "raw") == "curated"
+        self.written: set[str] = set()
         self.raw = RawTables(spark, data_dir, spark.conf.get("shoplens.raw.format", "parquet"))
 
     @cached_property
@@ -79,12 +80,23 @@ class Inputs:
         Curated inputs are files already.
         """
         if not self.curated:
-            for name in tables or ("lines", "shoppers", "products", "sessions"):
+            wanted = tables or ("lines", "shoppers", "products", "sessions")
+            for name in [t for t in wanted if t not in self.written]:
                 by_month = "year_month" if name in ("lines", "sessions") else None
                 self.__dict__[name] = write_and_read(getattr(self, name), self.out("staged", job, name), by_month)
+                self.written.add(name)
             self.__dict__.pop("dated_lines", None)
         return self
 
+    def stored(self, table: str) -> DataFrame:
+        """The cleaned ``table`` as a stored one, to be joined to larger tables.
+
+        Spark knows the size of a stored table, so it broadcasts a small one. A
+        large one is shuffled for the join itself, which lets Spark split the rows
+        of a single customer or product over several tasks.
+        """
+        return getattr(self.materialize("joined", table), table)
+
 
 # SQL (DuckDB) stating each job's expected result, over views named after the raw
 # tables. This prelude states the cleaning rules once; each job's SQL appends

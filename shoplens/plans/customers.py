@@ -39,6 +39,12 @@ def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.retention_summary(customers.cohort_retention(Inputs(spark, data_dir).done()))
 
 
+def retention_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers return, and what they spend, by the channel that first brought them and by segment."""
+    inp = Inputs(spark, data_dir)
+    return customers.retention_by_group(inp.done(), inp.sessions, inp.shoppers)
+
+
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, first and last order, spend and mean whole-day gap per buyer."""
     return customers.repurchase_intervals(Inputs(spark, data_dir).done())
@@ -284,3 +290,23 @@ SELECT a.cohort_month, a.period, a.g::DOUBLE AS gmv, b.g::DOUBLE AS base_gmv,
        {pct_sql('a.g::DOUBLE', 'b.g::DOUBLE')} AS revenue_retention_pct
 FROM agg a JOIN agg b ON a.cohort_month = b.cohort_month AND b.period = 0
 """
+
+_ACTIVE = "floor(datediff('day', strptime(cohort || '-01', '%Y-%m-%d'), strptime(year_month || '-01', '%Y-%m-%d')) / 30)"
+
+RETENTION_BY_GROUP_SQL = TABLES_SQL + f"""
+, bl AS (SELECT *, min(year_month) OVER (PARTITION BY customer_id) AS cohort FROM done WHERE customer_id IS NOT NULL),
+chan AS (
+    SELECT customer_id, channel FROM sess WHERE customer_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY session_start, session_id) = 1),
+per AS (
+    SELECT customer_id, count(DISTINCT transaction_id) > 1 AS again, sum(total_amount) AS spend,
+           bool_or({_ACTIVE} = 1) AS p1, bool_or({_ACTIVE} = 3) AS p3, bool_or({_ACTIVE} = 6) AS p6
+    FROM bl GROUP BY 1),
+both_ways AS (
+    SELECT 'first_channel' AS dimension, channel AS value, per.* FROM per LEFT JOIN chan USING (customer_id)
+    UNION ALL SELECT 'segment', segment, per.* FROM per LEFT JOIN shop USING (customer_id))
+SELECT dimension, value, count(*) AS buyers, 100.0::DOUBLE * avg(again::INT) AS repeat_pct,
+       100.0::DOUBLE * avg(p1::INT) AS retained_1, 100.0::DOUBLE * avg(p3::INT) AS retained_3,
+       100.0::DOUBLE * avg(p6::INT) AS retained_6, sum(spend)::DOUBLE / count(*) AS gmv_per_buyer
+FROM both_ways GROUP BY ALL
+"""

@@ -74,21 +74,21 @@ def load_web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current lines with every shopper and product attribute, written partitioned by month."""
     inp = Inputs(spark, data_dir)
-    df = wide.transactions_wide(inp.lines, inp.shoppers, inp.products)
+    df = wide.transactions_wide(inp.lines, inp.stored("shoppers"), inp.stored("products"))
     return publish(df, inp.out("wide", "transactions"), "year_month")
 
 
 def sessions_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated sessions with every shopper attribute, written partitioned by month."""
     inp = Inputs(spark, data_dir)
-    df = wide.sessions_wide(inp.sessions, inp.shoppers)
+    df = wide.sessions_wide(inp.sessions, inp.stored("shoppers"))
     return publish(df, inp.out("wide", "sessions"), "year_month")
 
 
 def reviews_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated reviews with shopper segment and country and product category, brand and price, written."""
     inp = Inputs(spark, data_dir)
-    df = wide.reviews_wide(inp.reviews, inp.shoppers, inp.products)
+    df = wide.reviews_wide(inp.reviews, inp.stored("shoppers"), inp.stored("products"))
     return publish(df, inp.out("wide", "reviews"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import approx, baskets, products, quality
 from shoplens.plans.common import TABLES_SQL, Inputs, correlation_sql, pct_sql
-from shoplens.sources.sinks import write_parquet
+from shoplens.sources.sinks import output_path, write_and_read, write_parquet
 
 PERFORMANCE_VARIABLES = ["avg_rating", "orders", "gmv", "mean_unit_price"]
 
@@ -19,25 +19,25 @@ def _done(spark, data_dir):
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products and categories in the catalog, products ever sold and orphan product ids."""
     inp = Inputs(spark, data_dir)
-    return products.catalog_summary(inp.products, inp.lines)
+    return products.catalog_summary(inp.stored("products"), inp.lines)
 
 
 def category_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed sales per category with gmv share, running share and rank."""
     inp, done = _done(spark, data_dir)
-    return products.category_pareto(done, inp.products)
+    return products.category_pareto(done, inp.stored("products"))
 
 
 def category_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's quadrant by orders and average order value against their medians."""
     inp, done = _done(spark, data_dir)
-    return products.category_quadrants(products.category_sales(done, inp.products))
+    return products.category_quadrants(products.category_sales(done, inp.stored("products")))
 
 
 def brand_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's percent of gmv for the ten brands with most completed gmv."""
     inp, done = _done(spark, data_dir)
-    return products.brand_category_mix(done, inp.products)
+    return products.brand_category_mix(done, inp.stored("products"))
 
 
 def discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every antecedent/consequent split of the frequent product sets with lift at least one."""
-    return baskets.association_rules(baskets.frequent_itemsets(order_baskets(spark, data_dir)))
+    itemsets = baskets.frequent_itemsets(order_baskets(spark, data_dir))
+    return baskets.association_rules(write_and_read(itemsets, output_path(spark, "staged", "itemsets")))
 
 
 def top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def category_basket_rules(spark: SparkSession, data_dir: str, min_support: float
     categories reach the support threshold where single products rarely do.
     """
     inp, done = _done(spark, data_dir)
-    lines = products.with_product(done, inp.products).filter("category IS NOT NULL")
+    lines = products.with_product(done, inp.stored("products")).filter("category IS NOT NULL")
     category_baskets = baskets.order_baskets(lines, item="category", top_n=None)
     return baskets.association_rules(baskets.frequent_itemsets(category_baskets, min_support))
 
@@ -83,7 +84,13 @@ def category_basket_rules(spark: SparkSession, data_dir: str, min_support: float
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed gmv, orders and mean price per sold product with its rating and category."""
     inp, done = _done(spark, data_dir)
-    return products.product_performance(done, inp.products)
+    return products.product_performance(done, inp.stored("products"))
+
+
+def stock_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock of every product against its sales of the last 90 days: cover, slow movers and value."""
+    inp = Inputs(spark, data_dir)
+    return products.stock_review(inp.products, inp.done())
 
 
 def rating_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +108,10 @@ def product_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category ranking with ABC class and quadrant; the other product results are written beside it."""
     inp = Inputs(spark, data_dir).materialize("product_analysis_report", "lines", "products")
     done = inp.done(require_ts=False)
-    perf = products.product_performance(done, inp.products)
-    itemsets = baskets.frequent_itemsets(baskets.order_baskets(done))
+    perf = products.product_performance(done, inp.stored("products"))
+    itemsets = write_and_read(baskets.frequent_itemsets(baskets.order_baskets(done)), inp.out("staged", "itemsets"))
     outputs = {
-        "brand_category_mix": products.brand_category_mix(done, inp.products),
+        "brand_category_mix": products.brand_category_mix(done, inp.stored("products")),
         "discount_bands": products.discount_bands(done),
         "product_performance": perf,
         "rating_band_sales": products.rating_band_sales(perf),
@@ -113,20 +120,20 @@ def product_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     for name, df in outputs.items():
         write_parquet(df, inp.out("reports", "products", name))
-    return products.category_ranking(done, inp.products)
+    return products.category_ranking(done, inp.stored("products"))
 
 
 def review_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews, ratings, verified share, helpful votes and blank texts per product category."""
     inp = Inputs(spark, data_dir)
-    with_cat = products.with_product(inp.reviews, inp.products)
+    with_cat = products.with_product(inp.reviews, inp.stored("products"))
     return products.review_rating_summary(with_cat)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of completed line amounts per category."""
     inp, done = _done(spark, data_dir)
-    return approx.approx_amount_quantiles(products.with_product(done, inp.products))
+    return approx.approx_amount_quantiles(products.with_product(done, inp.stored("products")))
 
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,3 +263,15 @@ SELECT p.category, count(*) AS reviews, count(r.rating) AS rated, avg(r.rating)
        count(*) FILTER (WHERE r.review_text IS NULL OR regexp_full_match(r.review_text, '[\\s\\p{Z}]*')) AS blank_text
 FROM rev r LEFT JOIN prod p USING (product_id) GROUP BY p.category
 """
+
+STOCK_REVIEW_SQL = TABLES_SQL + """
+, sold AS (
+    SELECT product_id, max(transaction_ts) AS last_sold,
+           sum(quantity) FILTER (transaction_ts > (SELECT max(transaction_ts) - INTERVAL 90 DAY FROM done)) AS sold
+    FROM done GROUP BY 1),
+joined AS (SELECT p.*, CAST(coalesce(sold, 0) AS BIGINT) AS units, last_sold FROM prod p LEFT JOIN sold USING (product_id))
+SELECT product_id, category, stock_quantity, units, last_sold,
+       CASE WHEN units > 0 THEN (stock_quantity * 90)::DOUBLE / units END AS days_of_cover,
+       stock_quantity > units AS slow_mover, CAST(stock_quantity * price AS DECIMAL(38,2)) AS stock_value
+FROM joined
+"""

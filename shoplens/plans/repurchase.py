@@ -47,13 +47,14 @@ class RepurchaseData:
         return self.inp.done()
 
     def tx_features(self) -> DataFrame:
-        return features.transaction_features(self.done, self.inp.products)
+        return features.transaction_features(self.done, self.inp.stored("products"))
 
     def session_features(self) -> DataFrame:
         return features.session_features(self.inp.sessions)
 
     def feature_matrix(self) -> DataFrame:
-        return features.feature_matrix(self.tx_features(), self.session_features(), self.inp.shoppers)
+        purchases = write_and_read(self.tx_features(), self.inp.out("repurchase", "transaction_features"))
+        return features.feature_matrix(purchases, self.session_features(), self.inp.stored("shoppers"))
 
     def labels(self) -> DataFrame:
         return features.repurchase_labels(self.done)
@@ -251,7 +252,7 @@ def high_intent_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-probability buyers under the chosen model, exported as headed CSV parts without a byte-order mark."""
     data = RepurchaseData(spark, data_dir)
     name, _ = _chosen(data)
-    audience = features.high_intent_audience(score_buyers(data, name), data.tx_features(), data.inp.shoppers)
+    audience = features.high_intent_audience(score_buyers(data, name), data.tx_features(), data.inp.stored("shoppers"))
     export_csv(audience, data.inp.out("exports", "high_intent_audience"), bom=False, single_file=False)
     return audience
 
@@ -273,7 +274,7 @@ def repurchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(evaluation.roc_points(chosen), data.inp.out("repurchase", "roc_curve"))
     write_parquet(evaluation.confusion_matrix(chosen), data.inp.out("repurchase", "confusion_matrix"))
     scored = write_and_read(score_buyers(data, name), data.inp.out("repurchase", "scores"))
-    audience = features.high_intent_audience(scored, data.tx_features(), data.inp.shoppers)
+    audience = features.high_intent_audience(scored, data.tx_features(), data.inp.stored("shoppers"))
     export_csv(audience, data.inp.out("exports", "high_intent_audience"), bom=False, single_file=False)
     return scored
 

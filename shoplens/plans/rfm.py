@@ -12,7 +12,7 @@ VALUE_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "segment", "
 
 
 def _values(inp: Inputs) -> DataFrame:
-    return rfm.rfm_values(inp.done(), inp.shoppers)
+    return rfm.rfm_values(inp.done(), inp.stored("shoppers"))
 
 
 def _staged_values(inp: Inputs, job: str) -> DataFrame:

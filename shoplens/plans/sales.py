@@ -57,13 +57,13 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed sales per shopper country with shares, running share and the top-three share."""
     inp = Inputs(spark, data_dir)
-    return sales.country_pareto(inp.done(require_ts=False), inp.shoppers)
+    return sales.country_pareto(inp.done(require_ts=False), inp.stored("shoppers"))
 
 
 def shipping_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed orders' shipping cost per shopper country and payment method, with the free-shipping share."""
     inp = Inputs(spark, data_dir)
-    return sales.shipping_cost_summary(inp.done(require_ts=False), inp.shoppers)
+    return sales.shipping_cost_summary(inp.done(require_ts=False), inp.stored("shoppers"))
 
 
 def discount_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def sales_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "mom_growth": sales.mom_growth(done),
         "growth_summary": sales.growth_summary(done),
         "payment_mix": sales.payment_mix(all_done),
-        "country_pareto": sales.country_pareto(all_done, inp.shoppers),
+        "country_pareto": sales.country_pareto(all_done, inp.stored("shoppers")),
         "discount_comparison": sales.discount_comparison(all_done),
         "discount_trend": sales.discount_trend(done),
     }

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.sources.schemas import RAW_TABLES
+from shoplens.sources.schemas import EVENT_TABLES, RAW_TABLES
 
 
 def table_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
@@ -20,7 +20,7 @@ def table_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table with its declared schema."""
-    schema = RAW_TABLES[table]
+    schema = (RAW_TABLES | EVENT_TABLES)[table]
     path = table_path(data_dir, table, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
@@ -37,7 +37,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     leading and trailing spaces: normalizing them is the cleaning step's job.
     """
     return (
-        spark.read.schema(RAW_TABLES[table])
+        spark.read.schema((RAW_TABLES | EVENT_TABLES)[table])
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
@@ -57,7 +57,7 @@ class RawTables:
         self.fmt = fmt
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
+        if name in RAW_TABLES or name in EVENT_TABLES:
             return read_table(self.spark, self.data_dir, name, self.fmt)
         raise AttributeError(name)
 

@@ -82,6 +82,16 @@ REVIEWS = _schema(
     ("verified_purchase", T.IntegerType()),
 )
 
+SITE_EVENTS = _schema(
+    ("event_id", T.LongType()),
+    ("visitor_id", T.LongType()),
+    ("event_ts", T.TimestampNTZType()),
+    ("event_type", T.StringType()),
+    ("product_id", T.LongType()),
+    ("channel", T.StringType()),
+    ("transaction_id", T.LongType()),
+)
+
 RAW_TABLES = {
     "shoppers": SHOPPERS,
     "products": PRODUCTS,
@@ -90,6 +100,9 @@ RAW_TABLES = {
     "reviews": REVIEWS,
 }
 
+# Tables that only some jobs read.
+EVENT_TABLES = {"site_events": SITE_EVENTS}
+
 # Key of each raw table: the columns that should identify one row.
 TABLE_KEYS = {
     "shoppers": ("customer_id",),

@@ -59,8 +59,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet, optionally partitioned."""
-    writer = df.write.mode("overwrite")
+    """Overwrite ``path`` with ``df`` as Parquet, optionally partitioned.
+
+    Rows of one partition are brought together first, in tasks of similar size, so
+    each partition has few files and a large one is still written by many tasks.
+    """
+    writer = (df.hint("rebalance", F.col(partition_by)) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

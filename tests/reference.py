@@ -10,12 +10,12 @@ import os
 
 import duckdb
 
-from shoplens.sources.schemas import RAW_TABLES
+from shoplens.sources.schemas import EVENT_TABLES, RAW_TABLES
 
 PLAN_MODULES = [
     "shoplens.plans.preparation", "shoplens.plans.audits", "shoplens.plans.sales", "shoplens.plans.customers",
     "shoplens.plans.products", "shoplens.plans.funnel", "shoplens.plans.rfm", "shoplens.plans.marts",
-    "shoplens.plans.repurchase",
+    "shoplens.plans.repurchase", "shoplens.plans.visits",
 ]
 
 
@@ -34,7 +34,7 @@ def reference_queries() -> dict[str, tuple]:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in RAW_TABLES | EVENT_TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
@@ -73,7 +73,7 @@ def _close(a, b) -> bool:
 # Spark type names and the DuckDB types the same values have.
 DUCK_TYPES = {
     "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR", "date": "DATE",
-    "timestamp_ntz": "TIMESTAMP", "boolean": "BOOLEAN", "decimal(18,2)": "DECIMAL(18,2)",
+    "timestamp_ntz": "TIMESTAMP", "boolean": "BOOLEAN", "decimal(18,2)": "DECIMAL(18,2)", "decimal(38,2)": "DECIMAL(38,2)",
     "array<bigint>": "BIGINT[]", "array<double>": "DOUBLE[]", "array<string>": "VARCHAR[]",
 }
 

@@ -86,32 +86,25 @@ def test_running_totals_match_a_window_per_group(spark):
     assert {(r["g"] or "<null>", r["p"]): (r["cum_a"], r["cum_b"]) for r in got} == want
 
 
-def test_bracketed_quantile_frame_matches_percentile(spark, monkeypatch):
+def test_quantile_frame_matches_pandas(spark):
     rnd = np.random.default_rng(11)
     n = 5000
-    a = rnd.integers(0, 40, n).astype(float)  # many ties
-    b = rnd.lognormal(3, 1, n).round(2)
-    rows = [(float(a[i]), float(b[i]) if i % 17 else None, float(i % 9)) for i in range(n)]
-    df = spark.createDataFrame(rows, "a double, b double, c double")
-    specs = {"qa": ("a", [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]), "mb": ("b", 0.5), "qb": ("b", [0.33, 0.77]),
-             "qc": ("c", [0.5])}
-    want = df.agg(
-        F.percentile("a", F.array(*[F.lit(q) for q in specs["qa"][1]])).alias("qa"),
-        F.percentile("b", F.lit(0.5)).alias("mb"),
-        F.percentile("b", F.array(F.lit(0.33), F.lit(0.77))).alias("qb"),
-        F.percentile("c", F.array(F.lit(0.5))).alias("qc"),
-    ).first()
-    exact = stats.quantile_frame(df, specs, small=10_000_000).first()
-    # A small threshold and accuracy send every column to the bracketed path,
-    # where the brackets must hold every rank without falling back to percentile.
-    def no_fallback(*args, **kwargs):
-        raise AssertionError("bracket missed a rank")
-
-    monkeypatch.setattr(F, "percentile", no_fallback)
-    bracketed = stats.quantile_frame(df, specs, small=10, accuracy=50).first()
-    for got in (exact, bracketed):
-        assert np.allclose(got["qa"], want["qa"]) and np.allclose(got["qb"], want["qb"])
-        assert abs(got["mb"] - want["mb"]) < 1e-9 and np.allclose(got["qc"], want["qc"])
+    pdf = pd.DataFrame({"a": rnd.integers(0, 40, n).astype(float), "b": rnd.lognormal(3, 1, n).round(2)})
+    pdf.loc[::17, "b"] = np.nan
+    df = spark.createDataFrame(pdf).withColumn("none", F.lit(None).cast("double"))
+    specs = {"qa": ("a", [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]), "mb": ("b", 0.5), "qb": ("b", [0.77, 0.33]),
+             "gone": ("none", 0.5), "all_gone": ("none", [0.1, 0.2])}
+    got = stats.quantile_frame(df, specs).first()
+    assert list(got.asDict()) == list(specs)
+    assert np.allclose(got["qa"], pdf["a"].quantile(specs["qa"][1]))
+    assert np.isclose(got["mb"], pdf["b"].median()) and np.allclose(got["qb"], pdf["b"].quantile([0.77, 0.33]))
+    assert got["gone"] is None and got["all_gone"] is None
+
+
+def test_quantiles_leave_out_nan_and_take_empty_tables(spark):
+    df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4, 5)] + [(float("nan"),)] * 4 + [(None,)], "x double")
+    assert stats.quantile_frame(df, {"m": ("x", 0.5)}).first()["m"] == 3.0
+    assert stats.quantile_frame(df.limit(0), {"m": ("x", 0.5)}).collect() == [(None,)]
 
 
 def test_grouped_quantiles_match_percentile(spark):
@@ -122,20 +115,18 @@ def test_grouped_quantiles_match_percentile(spark):
     rows += [("empty", None), ("one", 2.5)]
     df = spark.createDataFrame(rows, "g string, x double")
     names = {"q10": 0.1, "median": 0.5, "q75": 0.75}
-    # A small accuracy puts the hot group on the bracketed path.
-    for accuracy in (100, 100_000):
-        got = stats.grouped_quantiles(df, ["g"], "x", names, [F.count(F.lit(1)).alias("n")], accuracy=accuracy)
-        assert got.columns == ["g", "n", "q10", "median", "q75"]
-        want = df.groupBy("g").agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.percentile(F.when(~F.isnan("x"), F.col("x")), F.lit(q)).alias(k) for k, q in names.items()],
-        )
-        g = {r["g"]: r.asDict() for r in got.collect()}
-        w = {r["g"]: r.asDict() for r in want.collect()}
-        assert g.keys() == w.keys()
-        for key in w:
-            for k in ["n", *names]:
-                assert (g[key][k] is None and w[key][k] is None) or abs(g[key][k] - w[key][k]) < 1e-9, (key, k)
+    got = stats.grouped_quantiles(df, ["g"], "x", names, [F.count(F.lit(1)).alias("n")])
+    assert got.columns == ["g", "n", "q10", "median", "q75"]
+    want = df.groupBy("g").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.percentile(F.when(~F.isnan("x"), F.col("x")), F.lit(q)).alias(k) for k, q in names.items()],
+    )
+    g = {r["g"]: r.asDict() for r in got.collect()}
+    w = {r["g"]: r.asDict() for r in want.collect()}
+    assert g.keys() == w.keys()
+    for key in w:
+        for k in ["n", *names]:
+            assert (g[key][k] is None and w[key][k] is None) or abs(g[key][k] - w[key][k]) < 1e-9, (key, k)
 
 
 def test_calendar_fields(spark):

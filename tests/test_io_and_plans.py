@@ -7,8 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from shoplens.functions.joins import sized_broadcast
-from shoplens.operators import approx, cleaning, evaluation, marts, products
+from shoplens.operators import approx, cleaning, customers, evaluation, marts, products, wide
 from shoplens.plans import audits, preparation, rfm, sales
 from shoplens.plans.common import Inputs
 from shoplens.sources import raw, sinks
@@ -89,13 +88,23 @@ def test_roc_and_auc_plans_have_no_single_task_stage(spark):
         assert "SinglePartition" not in _plan(df)
 
 
-def test_sized_broadcast_checks_the_size(spark):
-    dim = spark.range(100).withColumnRenamed("id", "product_id")
-    facts = spark.range(1000).select((F.col("id") % 100).alias("product_id"))
-    small = facts.join(sized_broadcast(dim, max_rows=1_000), "product_id")
-    large = facts.join(sized_broadcast(dim, max_rows=10), "product_id")
-    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()
+def test_lines_of_a_large_customer_are_split_in_joins(spark, sf001):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        inp = Inputs(spark, sf001)
+        for df in (wide.attach_shoppers(inp.lines, inp.stored("shoppers")), customers.first_purchase_cohort(inp.done())):
+            df.collect()
+            assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
 
 
 def test_approximate_aggregates_are_close(spark, sf001):
