@@ -133,27 +133,29 @@ def _finite(c: str) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-def model_inputs(features: DataFrame, labels: DataFrame, cols=FEATURES) -> DataFrame:
+def model_inputs(features: DataFrame, labels: DataFrame, cols=FEATURES, held_out: str | None = None) -> DataFrame:
     """Median-impute non-finite values and standardize with the population deviation.
 
     Returns customer_id, label and the scaled features as an array in ``cols`` order.
+    Rows where the flag ``held_out`` of ``labels`` is set are scaled like the
+    others, but have no part in the medians, means and deviations.
     """
-    data = features.join(labels.select("customer_id", "label"), "customer_id")
-    finite = data.select("customer_id", "label", *[_finite(c).alias(c) for c in cols])
-    medians = quantile_frame(finite, {c: (c, 0.5) for c in cols})
+    kept = ["customer_id", "label", *([held_out] if held_out else [])]
+    taught = ~F.col(held_out) if held_out else F.lit(True)
+    data = features.join(labels.select(*kept), "customer_id")
+    finite = data.select(*kept, *[_finite(c).alias(c) for c in cols])
+    medians = quantile_frame(finite.filter(taught), {c: (c, 0.5) for c in cols})
     filled = finite.crossJoin(one_row(medians.select(*[F.col(c).alias(f"med_{c}") for c in cols]))).select(
-        "customer_id", "label", *[F.coalesce(F.col(c), F.col(f"med_{c}")).alias(c) for c in cols]
+        *kept, *[F.coalesce(F.col(c), F.col(f"med_{c}")).alias(c) for c in cols]
     )
-    moments = filled.agg(
+    moments = filled.filter(taught).agg(
         *[F.avg(c).alias(f"mu_{c}") for c in cols], *[F.stddev_pop(c).alias(f"sd_{c}") for c in cols]
     )
     scaled = [
         F.when(F.col(f"sd_{c}") > 0, (F.col(c) - F.col(f"mu_{c}")) / F.col(f"sd_{c}")).otherwise(F.lit(0.0))
         for c in cols
     ]
-    return filled.crossJoin(one_row(moments)).select(
-        "customer_id", "label", F.array(*scaled).alias("features")
-    )
+    return filled.crossJoin(one_row(moments)).select(*kept, F.array(*scaled).alias("features"))
 
 
 def stratified_split(labels: DataFrame, test: float = 0.2, seed: int = 42, buckets_bits: int = 16) -> DataFrame:

@@ -9,6 +9,7 @@ refit whenever the data changes.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.ml.classification import (
@@ -19,9 +20,9 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import evaluation, features, models
+from shoplens.operators import cleaning, evaluation, features, models
 from shoplens.plans.common import TABLES_SQL, Inputs
-from shoplens.sources.sinks import export_csv, path_exists, write_and_read, write_parquet
+from shoplens.sources.sinks import export_csv, path_exists, publish, write_and_read, write_parquet
 
 MODEL_CLASSES = {
     "logistic": LogisticRegressionModel,
@@ -279,6 +280,53 @@ def repurchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+KNOWN_FEATURES = [c for c in features.FEATURES if c != "lifetime_value"]
+
+
+def known_features(inp: Inputs, cutoff: datetime) -> DataFrame:
+    """The feature matrix of every buyer known at ``cutoff``, from rows that had arrived by then.
+
+    Later rows, and later versions of earlier rows, cannot change a feature.
+    """
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    lines = cleaning.curate_lines(inp.raw.order_lines.filter(F.col("ingested_at") <= at))
+    sessions = inp.raw.web_sessions.filter((F.col("session_start") <= at) & (F.col("ingested_at") <= at))
+    shoppers = cleaning.current_shoppers(inp.raw.shoppers.filter(F.col("updated_at") <= at))
+    purchases = write_and_read(features.transaction_features(cleaning.done_lines(lines), inp.stored("products"), as_of=at),
+                               inp.out("repurchase", "known_purchases"))
+    known = write_and_read(shoppers, inp.out("repurchase", "known_shoppers"))
+    return features.feature_matrix(purchases, features.session_features(cleaning.curate_sessions(sessions)), known)
+
+
+def repurchase_model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the repurchase models on what was known at the label cutoff and score every buyer known by then.
+
+    Lifetime value and the churn flag are no features. Writes the metrics of the
+    three models and saves the one with the best test AUC. Without a known buyer
+    the result is empty.
+    """
+    inp = Inputs(spark, data_dir)
+    out = lambda name: inp.out("repurchase_as_of", name)
+    labels = write_and_read(features.repurchase_labels(inp.done()), out("labels"))
+    first = labels.first()
+    if first is None:
+        return spark.createDataFrame([], "customer_id bigint, label int, is_test boolean, orders bigint, spend double, "
+                                         "probability double")
+    matrix = write_and_read(known_features(inp, first["cutoff"]), out("features"))
+    label = F.coalesce("label", F.lit(0)).alias("label")
+    known = matrix.select("customer_id").join(labels, "customer_id", "left").select("customer_id", label)
+    split = write_and_read(features.stratified_split(known), out("split"))
+    data = write_and_read(features.model_inputs(matrix, split, KNOWN_FEATURES, held_out="is_test"), out("model_inputs"))
+    fitted = {name: models.train(name, models.as_vectors(data.filter(~F.col("is_test")))) for name in models.MODEL_NAMES}
+    tested = [models.predict(model, models.as_vectors(data.filter("is_test")), name) for name, model in fitted.items()]
+    predictions = write_and_read(reduce(DataFrame.unionByName, tested), out("test_predictions"))
+    best = best_model_name(publish(evaluation.model_metrics(predictions), out("model_metrics")))
+    fitted[best].write().overwrite().save(out("chosen_model"))
+    scores = models.predict(fitted[best], models.as_vectors(data), best).select("customer_id", F.col("p").alias("probability"))
+    return publish(split.join(matrix.select("customer_id", "orders", "spend"), "customer_id").join(scores, "customer_id").select(
+        "customer_id", "label", "is_test", "orders", "spend", "probability"), out("scores"))
+
+
 # ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _TX = """
