@@ -33,10 +33,15 @@ def test_daily_sales_stream_survives_restart(spark, odd):
     root = output_path(spark, "tests", "stream_sales", uuid.uuid4().hex)
     landing, state, ckpt = (os.path.join(root, p) for p in ("landing", "state", "checkpoint"))
     raw = read_table(spark, odd, "order_lines")
+
+    def run(state, ckpt):
+        stream = sales_stream.order_line_stream(spark, landing)
+        sales_stream.start_daily_sales(stream, state, ckpt, merge_every=2).awaitTermination()
+
     keys = arrivals(raw, landing, keys=[0, 1, 2])
-    sales_stream.start_daily_sales(sales_stream.order_line_stream(spark, landing), state, ckpt).awaitTermination()
+    run(state, ckpt)
     arrivals(raw, landing, keys=list(range(3, len(keys))))
-    sales_stream.start_daily_sales(sales_stream.order_line_stream(spark, landing), state, ckpt).awaitTermination()
+    run(state, ckpt)
     got = sales_stream.read_daily_sales(spark, state)
     want = daily_sales(done_lines(curate_lines(raw))).select(
         "sale_date", F.col("gmv").cast("decimal(18,2)"), "orders", "buyers")
