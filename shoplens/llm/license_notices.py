@@ -1,5 +1,8 @@
 """Wording of common license notices, as their authors ask for it: (license, text)."""
 
+GNU = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+       "Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -11,12 +14,20 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License. You may obtain a copy of the License at"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
+    ("LGPL-2.0", "This library is licensed under the GNU Library General Public License, version 2."),
+    ("LGPL-2.0", "This library is licensed under the GNU Lesser General Public License, version 2."),
+    ("LGPL-2.1", "This library is licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("GPL-2.0", GNU.format("program", "General Public License", "2")),
+    ("GPL-3.0", GNU.format("program", "General Public License", "3")),
+    ("LGPL-2.0", GNU.format("library", "Library General Public License", "2")),
+    ("LGPL-2.0", GNU.format("library", "Lesser General Public License", "2")),
+    ("LGPL-2.1", GNU.format("library", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU.format("library", "Lesser General Public License", "3")),
+    ("AGPL-3.0", GNU.format("program", "Affero General Public License", "3")),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met:"),
     ("BSD", "Released under the BSD License."),

@@ -102,6 +102,28 @@ def test_license_notices_are_found_in_any_place(spark):
     assert license_scan.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_versions_of_a_license_are_told_apart(spark):
+    long = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License "
+            "as published by the Free Software Foundation; {} of the License, or (at your option) any later version. 3 files follow.")
+    cases = [
+        ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        ("This work is licensed under the GNU General Public License v3.", ["GPL-3.0"]),
+        ("This work is licensed under the GNU General Public License, version 7.", []),
+        ("This library is licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
+        ("This library is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+        (long.format("program", "", "either version 2"), ["GPL-2.0"]), (long.format("program", "", "version 3"), ["GPL-3.0"]),
+        (long.format("program", "", "either version 1"), []), (long.format("program", "Affero", "either version 3"), ["AGPL-3.0"]),
+        (long.format("library", "Lesser", "either version 2.1"), ["LGPL-2.1"]),
+        (long.format("program", "Lesser", "either version 3"), ["LGPL-3.0"]),
+        (long.format("library", "Library", "either version 2"), ["LGPL-2.0"]),
+        (long.format("program", "", "either version 2") + " " + long.format("library", "Lesser", "either version 3"), ["GPL-2.0", "LGPL-3.0"]),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r["doc_id"]: r["licenses"] for r in license_scan.scan_licenses(docs).collect()}
+    assert [(text, found[i]) for i, (text, _) in enumerate(cases)] == cases
+
+
 def test_every_stored_license_line_is_found(spark):
     docs = jobs.read(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "documents")
     plain = F.regexp_replace(F.lower("text"), "[^a-z0-9]+", " ")
