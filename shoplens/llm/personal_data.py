@@ -27,7 +27,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 AT_SIGN = re.compile(r"@|[(\[] ?at ?[)\]]")
 TRIGGER = re.compile(r"[0-9]|@|[(\[] ?at ?[)\]]")
-WINDOW, STRIDE, MARGIN = 96, 48, 32
+WINDOW, STRIDE, MARGIN, CROWD = 96, 48, 32, 8
 
 Span = tuple[str, int, int]
 
@@ -159,19 +159,24 @@ def train(docs: DataFrame, rows: int = 1500) -> Tagger | None:
 
 
 def _windows(text: str) -> list[int]:
-    """Starts of overlapping windows that cover the surroundings of every trigger."""
-    starts, covered = [], -1
+    """Starts of windows that show whole what may stand around every trigger.
+
+    An at-sign gets a window with itself in the middle, as names and hosts can be
+    long; only one of several within ``CROWD`` characters does. Around a digit,
+    ``MARGIN`` characters on both sides are shown by windows ``STRIDE`` apart.
+    """
+    starts, last, centred = set(), -WINDOW, -WINDOW
     for m in TRIGGER.finditer(text):
-        if m.end() + MARGIN // 2 <= covered or m.end() <= covered and covered >= len(text):
-            continue
-        start = max(0, m.start() - MARGIN) if m.start() - MARGIN > covered else max(0, covered - STRIDE)
-        while True:
-            starts.append(start)
-            covered = start + WINDOW
-            if covered >= min(len(text), m.end() + MARGIN // 2):
-                break
-            start += STRIDE
-    return starts
+        if not "0" <= m[0] <= "9":
+            start = max(0, (m.start() + m.end() - WINDOW) // 2)
+            if start >= centred + CROWD:
+                starts.add(start)
+                centred, last = start, max(last, start)
+        low, high = max(0, m.start() - MARGIN), min(len(text), m.end() + MARGIN)
+        while last + WINDOW < high:
+            last = last + STRIDE if low <= last + STRIDE else low
+            starts.add(last)
+    return sorted(starts)
 
 
 def _tagged(tags: np.ndarray) -> Iterator[Span]:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.llm import jobs, language_id, license_scan, line_dedup, personal_data, warc
-from shoplens.llm.bilstm_crf import Tagger
+from shoplens.llm.bilstm_crf import Tagger, encode
 from shoplens.llm.storage import shared_folder
 
 PAGES = "page_id long, url string, html string, _host string, _payload string"
@@ -193,6 +193,33 @@ def test_tagger_adds_other_notations_and_keeps_plain_text_clean(spark):
     assert 0 < found.count() <= base
 
 
+class KnowsOneAddress:
+    """Stands in for a trained tagger: tags one address where a window shows all of it, or the part that it shows."""
+
+    def __init__(self, address):
+        self.codes = encode([address], len(address))[0]
+
+    def decode(self, x):
+        tags, n = np.zeros_like(x), len(self.codes)
+        for row, out in zip(x, tags):
+            for start in range(8 - n, len(row) - 8):
+                a, b = max(0, start), min(len(row), start + n)
+                if (row[a:b] == self.codes[a - start:b - start]).all():
+                    out[a:b] = 2
+                    if start >= 0:
+                        out[start] = 1
+        return tags
+
+
+@pytest.mark.parametrize("address", ["jane (at) example-company.com", "jane.of.the.long.family.name (at) mail.example-company.com"])
+def test_addresses_are_seen_at_every_distance_from_numbers(address):
+    # The addresses are made up for this test.
+    for before in range(1, 200):
+        text = "words " * 20 + "7" + ("_ words" * 30)[:before] + " " + address + " words" * 30
+        at = text.index(address)
+        assert personal_data.added_spans(KnowsOneAddress(address), [text], [[]]) == [[("email", at, at + len(address))]], before
+
+
 @pytest.mark.parametrize("scale", ["sf0.1"])
 def test_language_accuracy_on_held_out_rows(spark, scale):
     docs = jobs.read(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale), "documents")
