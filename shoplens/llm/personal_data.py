@@ -105,48 +105,78 @@ def _tags(length: int, spans: list[Span]) -> np.ndarray:
     return tags
 
 
+def _example(text: str, spans: list[Span], at: int, before: int, value: str, kind: str | None) -> tuple[str, np.ndarray]:
+    """A tagged window with ``value`` in place of span number ``at``, ``before`` characters after its start.
+
+    Its other spans are tagged too; it begins and ends where it cuts none of
+    them. ``kind`` is that of ``value``, or ``None`` if it is no personal data.
+    """
+    _, start, end = spans[at]
+    low = max(0, start - before)
+    low = next((b for _, a, b in spans[:at] if a < low < b), low)
+    whole, moved = text[low:start] + value + text[end:], start + len(value) - end - low
+    here = [(k, a - low, b - low) for k, a, b in spans[:at] if a >= low]
+    here += [(kind, start - low, start - low + len(value))] if kind else []
+    here += [(k, a + moved, b + moved) for k, a, b in spans[at + 1:]]
+    high = next((a for _, a, b in here if a < WINDOW < b), min(WINDOW, len(whole)))
+    return whole[:high], _tags(high, [s for s in here if s[2] <= high])
+
+
 def labelled_windows(texts: list[tuple[str, list[Span]]], seed: int = 11) -> list[tuple[str, np.ndarray]]:
-    """Training windows: each span in its surroundings, as it is and rewritten, and windows whose numbers are no data."""
+    """Training windows: a span of each text in its surroundings, as it is, rewritten, and replaced by a number that is no data."""
     rng, out = np.random.default_rng(seed), []
     for text, spans in texts:
-        for kind, start, end in spans:
-            for value in (text[start:end], _reword(kind, text[start:end], rng)):
-                before = text[max(0, start - int(rng.integers(4, MARGIN))):start]
-                whole = (before + value + text[end:])[:WINDOW]
-                if len(before) + len(value) <= WINDOW:
-                    out.append((whole, _tags(len(whole), [(kind, len(before), len(before) + len(value))])))
-            number = "".join(rng.choice(list("0123456789"), int(rng.integers(1, 8))))
-            plain = text[max(0, start - 40):start] + rng.choice(["", "$", "no. ", "v", "#"]) + number
-            plain += rng.choice(["", f".{number[:2]}", f"/{number[:2]}/20{number[:2]}", "%", f":{number[:2]}"]) + text[end:]
-            out.append((plain[:WINDOW], np.zeros(min(WINDOW, len(plain)), np.int64)))
+        if not spans:
+            continue
+        at = int(rng.integers(len(spans)))
+        kind, start, end = spans[at]
+        for value in (text[start:end], _reword(kind, text[start:end], rng)):
+            before = int(rng.integers(4, MARGIN))
+            if before + len(value) <= WINDOW:
+                out.append(_example(text, spans, at, before, value, kind))
+        number = "".join(rng.choice(list("0123456789"), int(rng.integers(1, 8))))
+        number = rng.choice(["", "$", "no. ", "v", "#"]) + number + rng.choice(
+            ["", f".{number[:2]}", f"/{number[:2]}/20{number[:2]}", "%", f":{number[:2]}"])
+        out.append(_example(text, spans, at, 40, number, None))
+    return out
+
+
+def apart(spans: list[Span]) -> list[Span]:
+    """``spans`` by start, without those that overlap an earlier one."""
+    out, free = [], 0
+    for s in sorted(spans, key=lambda s: s[1]):
+        if s[1] >= free:
+            out.append(s)
+            free = s[2]
+    return out
+
+
+def passages(text: str, of_each_kind: int = 4) -> list[str]:
+    """Surroundings of spans drawn from the whole text, at most ``of_each_kind`` of every kind; no span is cut."""
+    rng, spans, out = np.random.default_rng(len(text)), apart(pattern_spans(text)), []
+    for kind in KINDS:
+        own = [s for s in spans if s[0] == kind]
+        for i in rng.permutation(len(own))[:of_each_kind]:
+            low, high = max(0, own[i][1] - WINDOW), own[i][2] + WINDOW
+            low = next((b for _, a, b in spans if a < low < b), low)
+            high = next((a for _, a, b in spans if a < high < b), high)
+            out.append(text[low:high])
     return out
 
 
 def train(docs: DataFrame, rows: int = 1500) -> Tagger | None:
-    """Fit the tagger on at most ``rows`` short passages of ``docs`` that hold spans in usual notation.
+    """Fit the tagger on at most ``rows`` different passages of ``docs`` that hold spans in usual notation.
 
     Passages are drawn by a hash of the text; if no text has such a span, there
     is nothing to learn from and the result is ``None``.
     """
-    def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for text in batch["text"]:
-                for _, start, end in pattern_spans(text)[:4]:
-                    out.append(text[max(0, start - WINDOW):end + WINDOW])
-            yield pd.DataFrame({"passage": out})
+            yield pd.DataFrame({"passage": [p for text in batch["text"] for p in passages(text)]}, dtype=object)
 
-    found = docs.filter("text IS NOT NULL").select("text").mapInPandas(passages, "passage string")
+    found = docs.filter("text IS NOT NULL").select("text").mapInPandas(draw, "passage string").distinct()
     drawn = [r["passage"] for r in found.orderBy(F.xxhash64("passage"), "passage").limit(rows).collect()]
-    examples = []
-    for text in drawn:
-        spans, free = [], 0
-        for s in sorted(pattern_spans(text), key=lambda s: s[1]):
-            if s[1] >= free:
-                spans.append(s)
-                free = s[2]
-        examples.append((text, spans[:1] if len(spans) == 1 else []))
-    windows = labelled_windows(examples)
+    windows = labelled_windows([(text, apart(pattern_spans(text))) for text in drawn])
     if not windows:
         return None
     x = encode([text for text, _ in windows], WINDOW)

@@ -193,6 +193,25 @@ def test_tagger_adds_other_notations_and_keeps_plain_text_clean(spark):
     assert 0 < found.count() <= base
 
 
+def test_tagger_learns_from_data_that_stands_together(spark):
+    # The contact lines are made up for this test.
+    texts = [f"write to ann{i}@mail.example.com or call +1 (348) 555-{1000 + i} about this" for i in range(300)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts[:1] * 50)], "doc_id long, text string")
+    windows = personal_data.labelled_windows([(t, personal_data.pattern_spans(t)) for t in texts])
+    kinds = [{personal_data.KINDS[(tag - 1) // 2] for tag in tags if tag} for _, tags in windows]
+    assert {"email", "phone"} in kinds and all(kinds)
+    tagger = personal_data.train(docs)
+    text = "write to bob (at) mail.example.com or call +1 (348) 555-1234 about this"
+    assert [s[0] for s in personal_data.added_spans(tagger, [text], [personal_data.pattern_spans(text)])[0]] == ["email"]
+
+
+def test_passages_are_drawn_from_the_whole_text():
+    # Made-up addresses and numbers.
+    text = " and ".join([f"a{i}@b.example.com" + " word" * 40 for i in range(20)] + ["10.0.0.1" + " word" * 40, "+1 (348) 555-1234"])
+    kinds = [s[0] for p in personal_data.passages(text) for s in personal_data.pattern_spans(p)]
+    assert kinds == ["email"] * 4 + ["ip", "phone"]
+
+
 class KnowsOneAddress:
     """Stands in for a trained tagger: tags one address where a window shows all of it, or the part that it shows."""
 
