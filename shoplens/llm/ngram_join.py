@@ -56,20 +56,24 @@ def band_hashes(ngrams: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """``_id``, ``_text_hash``, ``_set`` (a digest of the n-gram set), ``_n`` and ``_bands`` of every row."""
+    """``_id``, ``_text_hash``, ``_set`` (a digest of the n-gram set), ``_n`` and ``_bands`` of every row.
+
+    A text without words has no n-grams; its digest is that of its id and text.
+    """
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets, sizes, signs = [], [], []
-            for text_hash, text in zip(batch["_text_hash"], batch["text"]):
+            for row, text in zip(batch["_row"], batch["text"]):
                 ngrams = shingle_set(text, size)
-                sets.append(hashlib.blake2b(ngrams.tobytes() or f"{text_hash}".encode(), digest_size=16).digest())
+                sets.append(hashlib.blake2b(ngrams.tobytes() or row.encode(), digest_size=16).digest())
                 sizes.append(len(ngrams))
                 signs.append(band_hashes(ngrams, bands, rows) if len(ngrams) else [])
             yield pd.DataFrame({"_id": batch["_id"], "_text_hash": batch["_text_hash"], "_set": sets, "_n": sizes,
                                 "_bands": signs})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select(*row_key(), "text").mapInPandas(
+    row = F.concat_ws(" ", F.col("_id").cast("string"), F.col("_text_hash").cast("string"))
+    return docs.select(*row_key(), "text").withColumn("_row", row).mapInPandas(
         sign, f"_id {kind}, _text_hash long, _set binary, _n long, _bands array<long>")
 
 

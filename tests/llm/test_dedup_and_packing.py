@@ -108,6 +108,13 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
     assert ngram_join.link_near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_texts_without_words_are_like_no_other(spark):
+    docs = documents(spark, [(1, None), (2, None), (2, None), (3, "!"), (4, "!"), (None, None)])
+    found = sorted(map(tuple, ngram_join.link_near_duplicates(docs).select("doc_id", "class_id", "n_links").collect()), key=str)
+    assert found == [(1, 1, 0), (2, 2, 1), (2, 2, 1), (3, 3, 0), (4, 4, 0), (None, None, 0)]
+    assert ngram_join.keep_one_per_group(docs).count() == 5
+
+
 def test_connected_groups_follow_long_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100 + i, 100) for i in range(1, 30)]
     found = ngram_join.connected_groups(spark.createDataFrame([(min(p), max(p)) for p in links], "a long, b long"))
