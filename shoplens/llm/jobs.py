@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import (decontamination, exact_dedup, language_id, license_scan, line_dedup, ngram_join, packing,
-                          personal_data, token_counts, warc)
+from shoplens.llm import (collocations, decontamination, exact_dedup, language_id, license_scan, line_dedup, ngram_join,
+                          packing, personal_data, repeated_text, resampling, token_counts, warc)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -70,3 +70,18 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Web pages written as WARC archives and read back."""
     return warc.archive_round_trip(read(spark, folder, "pages"))
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the passages of 50 bytes or more that earlier ones hold."""
+    return repeated_text.remove_repeats(read(spark, folder, "documents")).drop("spans")
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words look like those of the benchmark."""
+    return resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The most closely bound phrases of every language."""
+    return collocations.collocations(read(spark, folder, "documents"))
