@@ -10,7 +10,8 @@ by beginnings, the right part in the stream ordered by endings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ GAP = b"\t"
 #: Bytes 0-8 could be part of a word; there they are written as this byte, which ends a piece and so is never in a word, and one more.
 ESCAPE = b"\x0b"
 _LOWER = bytes.maketrans(bytes(range(65, 91)) + b"\t.,;:!?\x0b\x0c\r", bytes(range(97, 123)) + b" " + b"\n" * 9)
-WINDOWS = "lang string, phrase binary, n long"
+WINDOWS = "part int, lang string, phrase binary, n long"
 COUNTS = "lang string, phrase binary, words int, n long"
 
 
@@ -76,10 +77,11 @@ def _windows(texts: list[bytes], longest: int) -> tuple[pa.Array, np.ndarray]:
     return pc.binary_join_element_wise(*parts, GAP), np.diff(np.append(first, len(at)))
 
 
-def windows(docs: DataFrame, longest: int = 4) -> DataFrame:
-    """``lang``, ``phrase``, ``n``: windows of ``longest`` words, shorter where a piece of text ends.
+def windows(docs: DataFrame, longest: int = 4, limits: Sequence[tuple[str, bytes]] = ()) -> DataFrame:
+    """``part``, ``lang``, ``phrase``, ``n``: windows of ``longest`` words, shorter where a piece of text ends.
 
-    Equal windows are counted within a task first, so a window can come in several rows.
+    Equal windows are counted within a task first, so a window can come in
+    several rows. ``part`` is the number of ``limits`` that are not above the row.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
@@ -88,11 +90,13 @@ def windows(docs: DataFrame, longest: int = 4) -> DataFrame:
         def flush() -> Iterator[pa.RecordBatch]:
             for lang, texts in waiting.items():
                 phrases, n = _windows(texts, longest)
+                below = [bisect_left(phrases, p, key=lambda s: s.as_py()) if l == lang else 0 if l < lang else len(n) for l, p in limits]
+                part = np.searchsorted(below, np.arange(len(n)), side="right")
                 for i in range(0, len(n), 100_000):
-                    part = phrases[i:i + 100_000]
+                    some = slice(i, i + 100_000)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(part), pa.string()), part, pa.array(n[i:i + 100_000], pa.int64())],
-                        ["lang", "phrase", "n"])
+                        [pa.array(part[some], pa.int32()), pa.array([lang] * len(n[some]), pa.string()), phrases[some],
+                         pa.array(n[some], pa.int64())], ["part", "lang", "phrase", "n"])
             waiting.clear()
 
         for batch in batches:
@@ -165,14 +169,27 @@ def _beginnings(longest: int, least: int):
     return count
 
 
+def _limits(docs: DataFrame, longest: int, parts: int) -> list[tuple[str, bytes]]:
+    """Places to cut the sorted windows in ``parts`` of similar size, judged by 100 windows a part.
+
+    They only balance the work: all windows are counted wherever the cuts lie.
+    """
+    sizes = docs.agg(F.count(F.lit(1)), F.sum(F.length("text"))).first()
+    share = min(1.0, 2000 * parts / max(1, sizes[0]))
+    some = windows(docs.sample(share, seed=1), longest).orderBy(F.xxhash64("phrase", "lang", "n")).limit(100 * parts)
+    rows = sorted((r["lang"].encode(), bytes(r["phrase"])) for r in some.collect())
+    return sorted({(lang.decode(), phrase) for lang, phrase in rows[100::100]}, key=lambda r: (r[0].encode(), r[1]))
+
+
 def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFrame:
     """``lang``, ``phrase``, ``words``, ``n``: phrases of 1 to ``longest`` words that occur ``least`` times or more.
 
     The row with 0 words holds the number of all words of the language.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = windows(docs, longest).repartitionByRange(parts, "lang", "phrase").sortWithinPartitions("lang", "phrase")
-    counts = ordered.mapInArrow(_beginnings(longest, least), COUNTS)
+    limits = _limits(docs, longest, parts)
+    ordered = windows(docs, longest, limits).repartitionById(len(limits) + 1, F.col("part")).sortWithinPartitions("lang", "phrase")
+    counts = ordered.drop("part").mapInArrow(_beginnings(longest, least), COUNTS)
     return (counts.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words")
             .agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
 
@@ -222,5 +239,5 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, absorbed: i
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     totals = counts.filter("words = 0").select("lang", "n")
     named = alone.select("lang", _plain(F.col("phrase")).alias("phrase"), "a", "_weakest.l", "_weakest.r", "_weakest.score")
-    ranked = named.withColumn("rank", F.row_number().over(best).cast("long")).filter(F.col("rank") <= top)
-    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = named.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
