@@ -27,10 +27,11 @@ from shoplens.llm.suffix_sort import suffixes_in_order
 from shoplens.llm.words import mix
 
 GRAM = 16
-BLOCK = 1 << 22
+BLOCK = 1 << 16
+BATCH_BYTES = 1 << 22
 SYMBOLS = bytes(min(c + 1, 255) for c in range(256))  # UTF-8 has no byte 255, and 0 ends a string
 STRETCHES = "_id long, _text_hash long, at int, key long"
-PIECES = "key long, part int, hot boolean, _id long, _text_hash long, at int, piece binary"
+PIECES = "shard int, hot boolean, _id long, _text_hash long, at int, piece binary"
 FOUND = "_id long, _text_hash long, at int, until int, window binary"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _FACTOR)
@@ -38,20 +39,25 @@ _BYTES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _FACTOR)
 
 def _run_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``GRAM`` bytes from every place on; the width doubles in each step."""
-    out, width = _BYTES[data], 1
+    out, width, factor = _BYTES[data], 1, np.array([_FACTOR])
     while width < GRAM:
-        out = mix(out[:-width] * _FACTOR + out[width:])
-        width *= 2
-    return out
+        out = out[:-width] * factor + out[width:]
+        width, factor = 2 * width, factor * factor
+    return mix(out)
 
 
-def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, key and number of windows of every stretch: windows of ``length`` bytes in a row with one key.
 
-    A stretch has at most ``length`` windows, so even a text that repeats one
-    character is cut.
+    Starts are places in the joined ``texts``; no window crosses from one text to
+    the next. A stretch has at most ``length`` windows, so even a text that repeats
+    one character is cut.
     """
-    found = []
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.array([len(t) for t in texts], np.int64)
+    whole = np.repeat(np.tile([True, False], len(texts)),
+                      np.column_stack([np.maximum(sizes - length + 1, 0), np.minimum(sizes, length - 1)]).ravel())
+    found = [np.zeros((3, 0), np.int64)]
     for offset in range(0, len(data) - length + 1, BLOCK):
         least = _run_hashes(data[offset:offset + BLOCK + length - 1])
         width, span = 1, length - GRAM + 1
@@ -60,15 +66,19 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
             width *= 2
         if width < span:
             least = np.minimum(least[:width - span], least[span - width:])
-        first = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
-        sizes = np.diff(np.append(first, len(least)))
-        parts = -(-sizes // length)
+        inside = whole[offset:offset + len(least)]
+        new = inside.copy()
+        new[1:] &= ~inside[:-1] | (least[1:] != least[:-1])
+        windows = np.flatnonzero(inside)
+        first = np.flatnonzero(new[windows])
+        runs = np.diff(np.append(first, len(windows)))
+        parts = -(-runs // length)
         within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts = np.repeat(first, parts) + within * length
-        found.append((starts + offset, mix(least[starts]) >> np.uint64(16), np.diff(np.append(starts, len(least)))))
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return tuple(np.concatenate(c).astype(np.int64) for c in zip(*found))
+        first = np.repeat(first, parts) + within * length
+        starts = windows[first]
+        found.append(np.stack([starts + offset, (mix(least[starts]) >> np.uint64(16)).astype(np.int64),
+                               np.diff(np.append(first, len(windows)))]))
+    return tuple(np.concatenate(found, axis=1))
 
 
 def _bytes(text: str | None) -> bytes:
@@ -76,37 +86,59 @@ def _bytes(text: str | None) -> bytes:
 
 
 def _rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_id`` and ``_text_hash``, which name a text; a null id counts as larger than any other."""
-    return docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("_id"),
-                       F.xxhash64("text").alias("_text_hash"))
+    """``doc_id`` and ``text`` with ``_id`` and ``_text_hash``, which name a text.
+
+    A null id counts as larger than any other. Only ids that occur several times
+    need the hash; elsewhere it is 0, which takes no room in a shuffle.
+    """
+    rows = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("_id"))
+    several = store(rows.groupBy("_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1"), "repeated-ids")
+    text_hash = F.when(F.col("_n").isNull(), F.lit(0)).otherwise(F.xxhash64("text"))
+    return rows.join(several, "_id", "left").select("doc_id", "text", "_id", text_hash.alias("_text_hash"))
+
 
+def _groups(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, list[bytes], np.ndarray]]:
+    """Rows of ``batch`` some megabytes at a time, with their texts in UTF-8 and where each starts once they are joined."""
+    texts = [_bytes(t) for t in batch["text"]]
+    starts = np.cumsum([0, *map(len, texts)])
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + BATCH_BYTES, side="right")) - 1)
+        yield batch.iloc[first:last], texts[first:last], starts[first:last] - starts[first]
+        first = last
 
-def shared_pieces(docs: DataFrame, length: int, most: int) -> DataFrame:
-    """Stretches whose key occurs under several ids, with their text, in as many parts as their key needs."""
+
+def shared_pieces(texts: DataFrame, length: int, most: int, shards: int) -> DataFrame:
+    """Stretches whose key occurs under several ids, with their text and the shard where all of their key meet.
+
+    A key with more than ``most`` stretches is ``hot`` and goes to several shards.
+    """
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                at, key, _ = stretches(np.frombuffer(_bytes(row.text), np.uint8), length)
-                if len(at):
-                    yield pd.DataFrame({"_id": row[0], "_text_hash": row[1], "at": at, "key": key})
+            for rows, data, starts in _groups(batch):
+                at, key, _ = stretches(data, length)
+                row = np.searchsorted(starts, at, side="right") - 1
+                yield pd.DataFrame({"_id": rows["_id"].to_numpy()[row], "_text_hash": rows["_text_hash"].to_numpy()[row],
+                                    "at": at - starts[row], "key": key})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                data = _bytes(row.text)
-                at, key, windows = stretches(np.frombuffer(data, np.uint8), length)
-                chosen = np.unique(row.chosen)
-                here = np.searchsorted(at, chosen >> 32)
-                parts = chosen & 0xFFFFFFFF
-                at, ends = at[here], at[here] + windows[here] + length - 1
-                yield pd.DataFrame({"key": key[here], "part": row[0] % parts, "hot": parts > 1, "_id": row[0],
-                                    "_text_hash": row[1], "at": at, "piece": [data[a:b] for a, b in zip(at, ends)]})
-
-    texts = _rows(docs).select("_id", "_text_hash", "text")
+            for rows, data, starts in _groups(batch):
+                at, key, windows = stretches(data, length)
+                chosen = [np.unique(c) for c in rows["chosen"]]
+                row = np.repeat(np.arange(len(rows)), [len(c) for c in chosen])
+                places, parts = np.concatenate(chosen) >> 32, np.concatenate(chosen) & 0xFFFFFFFF
+                here = np.searchsorted(at, places + starts[row])
+                ids = rows["_id"].to_numpy()[row]
+                yield pd.DataFrame({
+                    "shard": (key[here] + ids % parts) % shards, "hot": parts > 1, "_id": ids,
+                    "_text_hash": rows["_text_hash"].to_numpy()[row], "at": places,
+                    "piece": [data[r][a:a + n] for r, a, n in zip(row, places.tolist(), (windows[here] + length - 1).tolist())]})
+
+    texts = texts.select("_id", "_text_hash", "text")
     found = texts.mapInPandas(keys, STRETCHES)
-    ids = F.struct(F.min("_id").alias("first"), F.max("_id").alias("last"))
-    repeated = store(found.groupBy("key").agg(ids.alias("ids"), F.count(F.lit(1)).alias("n")).filter("ids.first < ids.last")
-                     .select("key", F.ceil(F.col("n") / most).alias("parts")), "repeated-keys")
+    repeated = store(found.groupBy("key").agg(F.min("_id").alias("first"), F.max("_id").alias("last"), F.count(F.lit(1)).alias("n"))
+                     .filter("first < last").select("key", F.ceil(F.col("n") / most).alias("parts")), "repeated-keys")
     chosen = found.join(repeated, "key").groupBy("_id", "_text_hash").agg(
         F.collect_list(F.shiftleft(F.col("at").cast("long"), 32) + F.col("parts")).alias("chosen"))
     return texts.join(chosen, ["_id", "_text_hash"]).mapInPandas(cut, PIECES)
@@ -145,7 +177,7 @@ def later_windows(pieces: list[bytes], ids: np.ndarray, length: int, folder: str
 
 
 def repeated_ranges(pieces: DataFrame, length: int, shards: int, room: int) -> DataFrame:
-    """Byte ranges of ``pieces`` that hold repeated windows, as ``at`` and ``until``.
+    """Byte ranges of ``pieces`` that hold repeated windows, as ``at`` and ``until``; each shard is sorted by one task.
 
     Of a hot piece, the windows not found to be repeated come as well, each with
     its text in ``window``, as other parts of its key may hold them.
@@ -153,7 +185,7 @@ def repeated_ranges(pieces: DataFrame, length: int, shards: int, room: int) -> D
     folder = shared_folder(pieces.sparkSession, "suffixes")
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([b.drop(columns=["key", "part"]) for b in batches] or [pd.DataFrame()], ignore_index=True)
+        rows = pd.concat([b.drop(columns="shard") for b in batches] or [pd.DataFrame()], ignore_index=True)
         if not len(rows):
             return
         code, distinct = pd.factorize(rows.pop("piece"))
@@ -182,7 +214,7 @@ def repeated_ranges(pieces: DataFrame, length: int, shards: int, room: int) -> D
             found = rows.merge(single, on="code")
             yield found.assign(at=found["at"] + found["begin"], until=0)[["_id", "_text_hash", "at", "until", "window"]]
 
-    return pieces.repartition(shards, "key", "part").mapInPandas(find, FOUND)
+    return pieces.repartitionById(shards, F.col("shard")).mapInPandas(find, FOUND)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, most: int = 2000, shards: int = 0, room: int = 20_000_000) -> DataFrame:
@@ -197,10 +229,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, most: int = 2000, shards:
     """
     spark = docs.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = store(repeated_ranges(shared_pieces(docs, length, most), length, shards, room), "repeated-ranges")
+    texts = _rows(docs)
+    found = store(repeated_ranges(shared_pieces(texts, length, most, shards), length, shards, room), "repeated-ranges")
     single = found.filter("window IS NOT NULL").select(
-        F.xxhash64("window").alias("key"), F.lit(0).alias("part"), F.lit(False).alias("hot"), "_id", "_text_hash", "at",
-        F.col("window").alias("piece"))
+        F.pmod(F.xxhash64("window"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("hot"), "_id", "_text_hash",
+        "at", F.col("window").alias("piece"))
     ranges = found.filter("window IS NULL").unionByName(repeated_ranges(single, length, shards, room))
     spans = ranges.groupBy("_id", "_text_hash").agg(
         F.collect_list(F.shiftleft(F.col("at").cast("long"), 32) + F.col("until")).alias("spans"))
@@ -223,5 +256,5 @@ def remove_repeats(docs: DataFrame, length: int = 50, most: int = 2000, shards:
             out.append((len(data), sum(b - a for a, b in merged), len(merged), kept.hexdigest(), merged))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
 
-    joined = _rows(docs).join(spans, ["_id", "_text_hash"], "left")
+    joined = texts.join(spans, ["_id", "_text_hash"], "left")
     return joined.select("doc_id", without("text", "spans").alias("_r")).select("doc_id", "_r.*")

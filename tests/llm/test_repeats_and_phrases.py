@@ -78,9 +78,11 @@ def test_repeated_passages_match_brute_force(spark, most):
 
 def test_stretches_cover_every_window_once():
     rng = random.Random(1)
-    for text in (prose(rng, 3000), "a" * 500, "a" * 50, "b" * 49, ""):
-        at, key, windows = repeated_text.stretches(np.frombuffer(text.encode(), np.uint8), 50)
-        assert windows.sum() == max(0, len(text) - 49) and (np.cumsum(windows) - windows == at).all()
+    texts = [t.encode() for t in (prose(rng, 30_000), "a" * 500, "", "a" * 50, "b" * 49, prose(rng, 9))]
+    at, key, windows = repeated_text.stretches(texts, 50)
+    starts = np.cumsum([0, *map(len, texts)])
+    expected = [start + i for start, t in zip(starts, texts) for i in range(len(t) - 49)]
+    assert [i for a, n in zip(at, windows) for i in range(a, a + n)] == expected and windows.max() <= 50
 
 
 def words(text):
