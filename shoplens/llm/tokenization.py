@@ -21,8 +21,9 @@ def load(path: str):
 class _KnownWords(dict):
     """Token ids of words as bytes; a word that is new is encoded when it is asked for.
 
-    One that ends in a comma or full stop, or has capitals, follows from its
-    plain form. ``older`` holds words known before the last clean-up.
+    One that ends in a comma or full stop after an ASCII letter or digit, or has
+    capitals, follows from its plain form. Other letters can change into a letter
+    and a mark that joins the sign, so their words are encoded with it. ``older`` holds words known before the last clean-up.
     """
 
     def __init__(self, inner, older: dict):
@@ -36,7 +37,7 @@ class _KnownWords(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            if word[-1] in ",." and word[-2:-1].isalnum():
+            if word[-1] in ",." and word[-2:-1].isalnum() and word[-2].isascii():
                 ids = self[word[:-1]] + self[word[-1]]
             elif self.ignores_case and word.isascii() and word.isalpha() and not word.islower():
                 ids = self[word.lower()]

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import unicodedata
 import zlib
 from collections import defaultdict
 
@@ -242,3 +243,13 @@ def test_near_occurrences_are_reported_apart(spark):
     found = decontamination.find_contamination(
         documents(spark, [(1, f"x {near} y"), (2, f"x {item} y")]), spark.createDataFrame([(7, item)], "item_id long, text string"))
     assert {r["doc_id"]: (r["n_hit"], r["n_near"]) for r in found.collect()} == {1: (0, 1), 2: (10, 0)}
+
+
+@pytest.mark.parametrize("vocabulary", VOCABULARIES[:2])
+def test_ids_before_signs_equal_the_tokenizer_for_every_letter(vocabulary):
+    tokenizer = load(tokenizer_path(vocabulary))
+    letters = [c for c in map(chr, range(0x110000)) if c.isalnum() or unicodedata.category(c)[0] == "M"]
+    for sign in ",.":
+        texts = [f"KADIKÖY{c}{sign} x" for c in letters]
+        expected = tokenizer.inner.encode_batch_fast(texts, add_special_tokens=False)
+        assert [c for c, t, e in zip(letters, texts, expected) if tokenizer.ids(t).tolist() != e.ids] == []
