@@ -63,8 +63,8 @@ def is_plausible(kind: str, text: str) -> bool:
     if kind == "email":
         return bool(AT_SIGN.search(text)) and len(text) > 6
     if kind == "ip":
-        parts = re.findall("[0-9]+", text)
-        return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        parts = [p.lstrip("0") for p in re.findall("[0-9]+", text)]
+        return len(parts) == 4 and all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
     if kind == "card":
         return 16 <= len(digits) <= 19 and passes_luhn(digits)
     return 8 <= len(digits) <= 15
@@ -241,11 +241,13 @@ def added_spans(tagger: Tagger, texts: list[str], base: list[list[Span]]) -> lis
                     span = kind, s + start, s + end
                     votes[i][span] = votes[i].get(span, 0) + 1
     out = []
-    for known, found in zip(base, votes):
-        taken, kept = [(a, b) for _, a, b in known], []
+    for text, known, found in zip(texts, base, votes):
+        kept, taken = [], bytearray(len(text) if found else 0)  # a 1 for every character that a span holds
+        for _, start, end in known if found else ():
+            taken[start:end] = b"\1" * (end - start)
         for span in sorted(found, key=lambda s: (-found[s], s[1] - s[2], s)):
-            if all(span[2] <= a or span[1] >= b for a, b in taken):
-                taken.append(span[1:])
+            if taken.find(1, *span[1:]) < 0:
+                taken[span[1]:span[2]] = b"\1" * (span[2] - span[1])
                 kept.append(span)
         out.append(kept)
     return out

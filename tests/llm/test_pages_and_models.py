@@ -166,6 +166,26 @@ def test_usual_notations_match_plain_patterns(spark):
     assert personal_data.train(docs.limit(0)) is None and personal_data.find_personal_data(docs.limit(0), None).count() == 0
 
 
+def test_long_numbers_are_no_addresses():
+    zeros = "0" * 5000
+    assert personal_data.pattern_spans(f"{zeros}1.2.3.4") == [("ip", 0, 5007)]
+    assert personal_data.pattern_spans(f"{zeros}999.2.3.4 1.2.3.{'7' * 5000}") == []
+
+
+def test_many_spans_of_one_text_are_reconciled():
+    class Digits:
+        """Tags every digit as part of a phone number."""
+
+        def decode(self, x):
+            return 8 * np.isin(x, encode(["0123456789"], 10)[0])
+
+    # Made-up contact data.
+    text = "a@b.cd 50555519 " * 20_000
+    base = personal_data.pattern_spans(text)
+    added, = personal_data.added_spans(Digits(), [text], [base])
+    assert len(base) == 20_000 and sorted(added) == [("phone", 16 * i + 7, 16 * i + 15) for i in range(20_000)]
+
+
 def test_tagger_gradient_is_exact():
     tagger, rng = Tagger(3, width=4), np.random.default_rng(0)
     tagger.w = {k: v.astype(np.float64) for k, v in tagger.w.items()}
