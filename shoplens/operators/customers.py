@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.counting import count_orders_and_buyers
 from shoplens.functions.joins import one_row
 from shoplens.functions.numeric import money, pct, ratio, round_half_even, whole_days
 from shoplens.functions.stats import equal_width_histogram, grouped_quantiles, quantile_frame
@@ -40,13 +41,12 @@ def first_purchase_cohort(done: DataFrame) -> DataFrame:
 def new_vs_returning(done: DataFrame) -> DataFrame:
     """Per month: gmv, orders and buyers with the first-month (new) part of each."""
     tagged = first_purchase_cohort(done)
-    agg = tagged.groupBy("year_month").agg(
-        F.sum("total_amount").alias("gmv_dec"),
-        F.sum(F.when(F.col("is_new"), F.col("total_amount")).otherwise(F.lit(0))).alias("new_dec"),
-        F.countDistinct("transaction_id").alias("orders"),
-        F.countDistinct("customer_id").alias("buyers"),
-        F.countDistinct(F.when(F.col("is_new"), F.col("transaction_id"))).alias("new_orders"),
-        F.countDistinct(F.when(F.col("is_new"), F.col("customer_id"))).alias("new_buyers"),
+    new = F.col("is_new")
+    agg = count_orders_and_buyers(
+        tagged, ["year_month"],
+        orders={"orders": F.lit(True), "new_orders": new},
+        buyers={"buyers": F.lit(True), "new_buyers": new},
+        sums={"gmv_dec": F.col("total_amount"), "new_dec": F.when(new, F.col("total_amount")).otherwise(F.lit(0))},
     )
     return agg.select(
         "year_month",

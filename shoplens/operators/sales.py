@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import WEEKDAY_NAMES
+from shoplens.functions.counting import count_orders_and_buyers
 from shoplens.functions.joins import one_row
 from shoplens.functions.numeric import money, pct, ratio
 from shoplens.functions.stats import running_sum, share_pct
@@ -30,6 +31,10 @@ def gmv_orders_buyers():
     ]
 
 
+def _with_status(*names: str) -> dict[str, F.Column]:
+    return {s: F.col("status") == s for s in names}
+
+
 def status_mix_monthly(lines: DataFrame) -> DataFrame:
     """Per month of dated lines: lines per status (zero-filled), completed and non-completed shares."""
     dated = lines.filter(F.col("transaction_ts").isNotNull())
@@ -48,13 +53,7 @@ def status_mix_monthly(lines: DataFrame) -> DataFrame:
 
 def status_rates(lines: DataFrame) -> DataFrame:
     """One row: orders and the percents completed, not completed, cancelled and refunded."""
-    agg = lines.agg(
-        F.countDistinct("transaction_id").alias("orders"),
-        *[
-            F.countDistinct(F.when(F.col("status") == s, F.col("transaction_id"))).alias(s)
-            for s in ("completed", "cancelled", "refunded")
-        ],
-    )
+    agg = count_orders_and_buyers(lines, [], {"orders": F.lit(True)} | _with_status("completed", "cancelled", "refunded"))
     return agg.select(
         "orders",
         pct("completed", "orders").alias("completed_pct"),
@@ -66,7 +65,8 @@ def status_rates(lines: DataFrame) -> DataFrame:
 
 def monthly_sales(done: DataFrame) -> DataFrame:
     """Per month of done lines: gmv, orders, buyers and aov."""
-    agg = done.groupBy("year_month").agg(*gmv_orders_buyers())
+    agg = count_orders_and_buyers(
+        done, ["year_month"], {"orders": F.lit(True)}, {"buyers": F.lit(True)}, {"gmv_dec": F.col("total_amount")})
     return agg.select(
         "year_month",
         money("gmv_dec").alias("gmv"),
@@ -254,17 +254,11 @@ def sales_summary(lines: DataFrame) -> DataFrame:
         F.min_by(F.struct("year_month", "gmv"), F.struct(-F.col("gmv"), F.col("year_month"))).alias("peak"),
         F.min_by(F.struct("year_month", "gmv"), F.struct(F.col("gmv"), F.col("year_month"))).alias("trough"),
     )
-    totals = done.agg(
-        F.sum("total_amount").alias("gmv_dec"), F.countDistinct("transaction_id").alias("orders")
-    )
-    rates = lines.agg(
-        F.countDistinct("transaction_id").alias("all_orders"),
-        *[
-            F.countDistinct(F.when(F.col("status") == s, F.col("transaction_id"))).alias(s)
-            for s in ("completed", "cancelled", "refunded")
-        ],
-    )
-    return totals.crossJoin(month_stats).crossJoin(rates).select(
+    totals = count_orders_and_buyers(
+        lines, [], {"all_orders": F.lit(True)} | _with_status("completed", "cancelled", "refunded"),
+        sums={"gmv_dec": F.when(F.col("status") == "completed", F.col("total_amount"))},
+    ).withColumn("orders", F.col("completed"))
+    return totals.crossJoin(month_stats).select(
         money("gmv_dec").alias("gmv"),
         "orders",
         ratio("gmv_dec", "orders").alias("aov"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import approx, baskets, products, quality
+from shoplens.operators import affinity, approx, baskets, products, quality
 from shoplens.plans.common import TABLES_SQL, Inputs, correlation_sql, pct_sql
 from shoplens.sources.sinks import output_path, write_and_read, write_parquet
 
@@ -81,6 +81,12 @@ def category_basket_rules(spark: SparkSession, data_dir: str, min_support: float
     return baskets.association_rules(baskets.frequent_itemsets(category_baskets, min_support))
 
 
+def also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the ten others that its buyers also buy most unusually often."""
+    done = Inputs(spark, data_dir).done(require_ts=False, require_customer=True)
+    return affinity.also_bought(done, output_path(spark, "also_bought"))
+
+
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed gmv, orders and mean price per sold product with its rating and category."""
     inp, done = _done(spark, data_dir)
@@ -275,3 +281,24 @@ SELECT product_id, category, stock_quantity, units, last_sold,
        stock_quantity > units AS slow_mover, CAST(stock_quantity * price AS DECIMAL(38,2)) AS stock_value
 FROM joined
 """
+
+ALSO_BOUGHT_SQL = TABLES_SQL + """
+, bought AS (SELECT DISTINCT customer_id, product_id FROM done_any WHERE customer_id IS NOT NULL),
+total AS (SELECT count(DISTINCT customer_id) AS n FROM bought),
+buyers AS (SELECT product_id, count(*) AS buyers FROM bought GROUP BY 1),
+common AS (
+    SELECT a.product_id, b.product_id AS also_product_id, count(*) AS common_buyers
+    FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+    GROUP BY 1, 2 HAVING count(*) >= 5),
+pairs AS (
+    SELECT c.*, a.buyers, b.buyers AS also_buyers, n
+    FROM common c JOIN buyers a USING (product_id) JOIN buyers b ON b.product_id = also_product_id CROSS JOIN total
+    WHERE common_buyers * n >= a.buyers * b.buyers),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY common_buyers::DOUBLE / also_buyers DESC,
+                                      common_buyers DESC, also_product_id) AS INTEGER) AS rank
+    FROM pairs)
+SELECT product_id, rank, also_product_id, common_buyers, common_buyers::DOUBLE / buyers AS confidence,
+       (common_buyers * n)::DOUBLE / (buyers * also_buyers)::DOUBLE AS lift
+FROM ranked WHERE rank <= 10
+"""
