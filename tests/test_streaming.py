@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.cleaning import curate_sessions, done_lines, curate_lines
 from shoplens.operators.marts import daily_sales
 from shoplens.sources.raw import read_table
+from shoplens.sources.schemas import ORDER_LINES
 from shoplens.sources.sinks import output_path
 from shoplens.streaming import daily_sales as sales_stream
 from shoplens.streaming import session_activity as activity_stream
@@ -63,3 +64,29 @@ def test_session_activity_stream_survives_restart(spark, odd):
         "session_date", "device", "sessions", "conversions", "cart_sessions", "bounces")
     assert _rows(got) == _rows(want)
     assert curate_sessions(raw).count() == got.agg(F.sum("sessions")).first()[0]
+
+
+def test_moved_lines_leave_their_old_day(spark):
+    root = output_path(spark, "tests", "stream_moves", uuid.uuid4().hex)
+    columns = "transaction_id long, line_no int, customer_id long, transaction_ts string, total_amount string, status string, ingested_at string"
+    batches = [
+        [(1, 1, 7, "2024-01-01", "5", "completed", "2024-01-02"), (2, 1, 7, "2024-01-01", "3", "completed", "2024-01-02"),
+         (3, 1, 8, "2024-01-05", "2", "completed", "2024-01-06"), (4, 1, 8, "2024-01-05", "9", "completed", "2024-01-09")],
+        # Order 1 moves to another day, order 3 to no day; order 4's older version arrives late.
+        [(1, 1, 7, "2024-01-03", "5", "completed", "2024-01-10"), (3, 1, 8, None, "2", "completed", "2024-01-10"),
+         (4, 1, 8, "2024-01-04", "9", "completed", "2024-01-07")],
+        # Other lines of the days that were left, then order 1 goes back within one batch.
+        [(5, 1, 9, "2024-01-05", "1", "completed", "2024-01-11"), (6, 1, 9, "2024-01-04", "1", "pending", "2024-01-11")],
+        [(1, 1, 7, "2024-01-08", "5", "completed", "2024-01-12"), (1, 1, 7, "2024-01-01", "6", "completed", "2024-01-13")],
+    ]
+    sink, seen = sales_stream.DailySalesSink(root, merge_every=2), []
+    for i, rows in enumerate(batches):
+        seen += rows
+        everything, batch = (
+            spark.createDataFrame(r, columns).select(*[
+                F.col(f.name).cast(f.dataType).alias(f.name) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in ORDER_LINES]) for r in (seen, rows))
+        sink(batch, i)
+        want = daily_sales(done_lines(curate_lines(everything))).select(
+            "sale_date", F.col("gmv").cast("decimal(18,2)"), "orders", "buyers")
+        assert _rows(sales_stream.read_daily_sales(spark, root)) == _rows(want)
