@@ -170,15 +170,16 @@ def _beginnings(longest: int, least: int):
 
 
 def _limits(docs: DataFrame, longest: int, parts: int) -> list[tuple[str, bytes]]:
-    """Places to cut the sorted windows in ``parts`` of similar size, judged by 100 windows a part.
+    """Places to cut the sorted windows in ``parts`` of similar size, judged by about 100 sampled windows a part.
 
     They only balance the work: all windows are counted wherever the cuts lie.
     """
-    sizes = docs.agg(F.count(F.lit(1)), F.sum(F.length("text"))).first()
-    share = min(1.0, 2000 * parts / max(1, sizes[0]))
-    some = windows(docs.sample(share, seed=1), longest).orderBy(F.xxhash64("phrase", "lang", "n")).limit(100 * parts)
-    rows = sorted((r["lang"].encode(), bytes(r["phrase"])) for r in some.collect())
-    return sorted({(lang.decode(), phrase) for lang, phrase in rows[100::100]}, key=lambda r: (r[0].encode(), r[1]))
+    rows, characters = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    share = min(1.0, 50 * parts / max(1, rows))
+    words = share * characters / 6
+    some = windows(docs.sample(share, seed=1), longest).sample(min(1.0, 100 * parts / max(1.0, words)), seed=1).limit(1000 * parts)
+    found = sorted((r["lang"].encode(), bytes(r["phrase"])) for r in some.select("lang", "phrase").collect())
+    return [(lang.decode(), phrase) for lang, phrase in sorted({found[len(found) * i // parts] for i in range(1, parts)} if found else ())]
 
 
 def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFrame:
