@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import shared_folder, store
+from shoplens.llm.storage import release_shuffles, shared_folder, store
 from shoplens.llm.suffix_sort import suffixes_in_order
 from shoplens.llm.words import mix
 
@@ -139,8 +139,10 @@ def shared_pieces(texts: DataFrame, length: int, most: int, shards: int) -> Data
     found = texts.mapInPandas(keys, STRETCHES)
     repeated = store(found.groupBy("key").agg(F.min("_id").alias("first"), F.max("_id").alias("last"), F.count(F.lit(1)).alias("n"))
                      .filter("first < last").select("key", F.ceil(F.col("n") / most).alias("parts")), "repeated-keys")
-    chosen = found.join(repeated, "key").groupBy("_id", "_text_hash").agg(
-        F.collect_list(F.shiftleft(F.col("at").cast("long"), 32) + F.col("parts")).alias("chosen"))
+    release_shuffles(texts.sparkSession)
+    chosen = store(found.join(repeated, "key").groupBy("_id", "_text_hash").agg(
+        F.collect_list(F.shiftleft(F.col("at").cast("long"), 32) + F.col("parts")).alias("chosen")), "repeated-stretches")
+    release_shuffles(texts.sparkSession)
     return texts.join(chosen, ["_id", "_text_hash"]).mapInPandas(cut, PIECES)
 
 
@@ -231,6 +233,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, most: int = 2000, shards:
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = _rows(docs)
     found = store(repeated_ranges(shared_pieces(texts, length, most, shards), length, shards, room), "repeated-ranges")
+    release_shuffles(spark)
     single = found.filter("window IS NOT NULL").select(
         F.pmod(F.xxhash64("window"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("hot"), "_id", "_text_hash",
         "at", F.col("window").alias("piece"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,6 +30,16 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps that nothing refers to any more.
+
+    It notices them only when the driver's JVM collects garbage, which can be long
+    after a large step has been stored and its files are of no more use.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def row_key(doc_id: str = "doc_id", text: str = "text") -> list:
     """Columns ``_id`` and ``_text_hash``, which tell rows apart even where ids repeat."""
     return [F.col(doc_id).alias("_id"), F.xxhash64(F.col(text)).alias("_text_hash")]
