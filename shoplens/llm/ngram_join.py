@@ -173,7 +173,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     Each round moves every node's links to its smallest neighbour, first from
     the larger and then from the smaller side, until each group is a star. The
     number of rounds grows with the logarithm of the longest chain. Every round
-    is written to shared storage.
+    is written to shared storage, and so are the smallest neighbours, which lets
+    Spark split the links of a node that has very many.
     """
     edges, before = store(links.select("a", "b"), "edges"), None
     while True:
@@ -182,7 +183,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
                 near = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
             else:
                 near = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-            least = near.groupBy("a").agg(F.min("b").alias("_least")).withColumn("_least", F.least("a", "_least"))
+            least = store(near.groupBy("a").agg(F.min("b").alias("_least")).withColumn("_least", F.least("a", "_least")), "least")
             joined = near.join(least, "a")
             moved = joined.filter("b > a" if keeps_larger else "b <> _least").select(F.col("b").alias("a"), F.col("_least").alias("b"))
             if not keeps_larger:
