@@ -107,7 +107,8 @@ def exact_copies(df: DataFrame) -> DataFrame:
 
     Only a 256-bit digest of each row is shuffled, so long texts stay where they are.
     """
-    row = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    times = {option: "yyyy-MM-dd'T'HH:mm:ss.SSSSSS" for option in ("timestampFormat", "timestampNTZFormat")}
+    row = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"} | times)
     per_row = df.groupBy(F.unhex(F.sha2(row, 256)).alias("__row")).agg(F.count(F.lit(1)).alias("__n"))
     return per_row.agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from shoplens.operators import cleaning, wide
 from shoplens.operators.quality import exact_copies
 from shoplens.plans.common import TABLES_SQL, Inputs
 from shoplens.sources.schemas import RAW_TABLES
-from shoplens.sources.sinks import publish, write_and_read, write_parquet
+from shoplens.sources.sinks import output_path, publish, write_and_read, write_parquet
+from shoplens.sources.versions import VersionedTable
 
 
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,26 @@ def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(inp.lines, inp.out("curated", "order_lines"), "year_month")
 
 
+def expire_table_versions(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
+    """Publish the curated lines after every month of deliveries; only the newest ``keep`` versions stay on disk.
+
+    One row per version that is left, with the month of its run, its lines and
+    their completed sales.
+    """
+    raw = Inputs(spark, data_dir).raw.order_lines
+    month = F.date_format("ingested_at", "yyyy-MM")
+    table = VersionedTable(spark, output_path(spark, "versions", uuid.uuid4().hex, "order_lines"), keep)
+    for label in [r[0] for r in raw.select(month.alias("month")).distinct().orderBy("month").collect()]:
+        table.publish(cleaning.curate_lines(raw.filter(month <= label)), label, "year_month")
+    done = F.when(F.col("status") == "completed", F.col("total_amount")).otherwise(F.lit(0))
+    left = table.versions()
+    return reduce(DataFrame.unionByName, [
+        table.read(number).agg(
+            F.lit(number).cast("int").alias("version"), F.lit(label).alias("year_month"), F.count(F.lit(1)).alias("lines"),
+            F.coalesce(F.sum(done), F.lit(0)).cast("decimal(18,2)").alias("gmv"), F.lit(number == left[-1][0]).alias("is_current"))
+        for number, label, _ in left])
+
+
 def line_load_report(inp: Inputs) -> DataFrame:
     """Rows read, exact copies, superseded versions and orphan ids of the raw order lines."""
     copies = cleaning.line_copy_report(inp.raw.order_lines)
@@ -200,3 +222,18 @@ CURATE_RETAIL_TABLES_SQL = "WITH r AS (\n" + "\nUNION ALL\n".join(
 )
 SELECT table_name, rows_read, exact_copies, superseded, rows_read - exact_copies - superseded AS rows_written FROM r
 """
+
+EXPIRE_TABLE_VERSIONS_SQL = """
+WITH months AS (
+    SELECT *, CAST(row_number() OVER (ORDER BY year_month) AS INTEGER) AS version
+    FROM (SELECT DISTINCT strftime(ingested_at, '%Y-%m') AS year_month FROM order_lines)),
+newest AS (SELECT * FROM months ORDER BY version DESC LIMIT 3),
+lines AS (
+    SELECT version, year_month, total_amount, lower(trim(status)) AS status,
+           row_number() OVER (PARTITION BY version, transaction_id, line_no ORDER BY ingested_at DESC) AS place
+    FROM newest JOIN order_lines ON strftime(ingested_at, '%Y-%m') <= year_month)
+SELECT version, year_month, count(*) AS lines,
+       CAST(coalesce(sum(total_amount) FILTER (status = 'completed'), 0) AS DECIMAL(18,2)) AS gmv,
+       version = (SELECT max(version) FROM months) AS is_current
+FROM lines WHERE place = 1 GROUP BY version, year_month
+"""
