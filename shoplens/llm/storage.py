@@ -34,8 +34,10 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps that nothing refers to any more.
 
     It notices them only when the driver's JVM collects garbage, which can be long
-    after a large step has been stored and its files are of no more use.
+    after a large step has been stored and its files are of no more use. The
+    session also holds on to its last query, so a small one goes first.
     """
+    spark.range(1).count()
     gc.collect()
     spark.sparkContext._jvm.System.gc()
 
