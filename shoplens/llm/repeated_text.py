@@ -55,9 +55,10 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray,
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64)
-    whole = np.repeat(np.tile([True, False], len(texts)),
-                      np.column_stack([np.maximum(sizes - length + 1, 0), np.minimum(sizes, length - 1)]).ravel())
-    found = [np.zeros((3, 0), np.int64)]
+    windows = np.maximum(sizes - length + 1, 0)
+    whole = np.repeat(np.tile([True, False], len(texts)), np.column_stack([windows, sizes - windows]).ravel())
+    starts, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    before, inside_before = np.uint64(0), False
     for offset in range(0, len(data) - length + 1, BLOCK):
         least = _run_hashes(data[offset:offset + BLOCK + length - 1])
         width, span = 1, length - GRAM + 1
@@ -67,18 +68,19 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray,
         if width < span:
             least = np.minimum(least[:width - span], least[span - width:])
         inside = whole[offset:offset + len(least)]
-        new = inside.copy()
-        new[1:] &= ~inside[:-1] | (least[1:] != least[:-1])
-        windows = np.flatnonzero(inside)
-        first = np.flatnonzero(new[windows])
-        runs = np.diff(np.append(first, len(windows)))
-        parts = -(-runs // length)
-        within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        first = np.repeat(first, parts) + within * length
-        starts = windows[first]
-        found.append(np.stack([starts + offset, (mix(least[starts]) >> np.uint64(16)).astype(np.int64),
-                               np.diff(np.append(first, len(windows)))]))
-    return tuple(np.concatenate(found, axis=1))
+        new = inside & (np.append(not inside_before, ~inside[:-1]) | (np.append(before, least[:-1]) != least))
+        before, inside_before = least[-1], inside[-1]
+        first = np.flatnonzero(new)
+        starts.append(first + offset)
+        keys.append(least[first])
+    start = np.concatenate(starts)
+    text_starts = np.cumsum(sizes) - sizes
+    text = np.searchsorted(text_starts, start, side="right") - 1
+    runs = np.minimum(np.append(start[1:], len(data)), (text_starts + windows)[text]) - start
+    parts = -(-runs // length)
+    within = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * length
+    return (np.repeat(start, parts) + within, np.repeat((mix(np.concatenate(keys)) >> np.uint64(16)).astype(np.int64), parts),
+            np.minimum(np.repeat(runs, parts) - within, length))
 
 
 def _bytes(text: str | None) -> bytes:

@@ -76,6 +76,15 @@ def test_repeated_passages_match_brute_force(spark, most):
     assert repeated_text.remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_stretches_do_not_depend_on_neighbours_or_blocks(monkeypatch):
+    rng = random.Random(5)
+    texts = [t.encode() for t in ("", prose(rng, 500), "a" * 700, "", "b" * 49, prose(rng, 40), "a" * 130, "")]
+    alone = [np.array(repeated_text.stretches([t], 50)) + [[len(b"".join(texts[:i]))], [0], [0]] for i, t in enumerate(texts)]
+    for block in (64, 1000, 1 << 16):
+        monkeypatch.setattr(repeated_text, "BLOCK", block)
+        assert (np.array(repeated_text.stretches(texts, 50)) == np.concatenate(alone, axis=1)).all()
+
+
 def test_stretches_cover_every_window_once():
     rng = random.Random(1)
     texts = [t.encode() for t in (prose(rng, 30_000), "a" * 500, "", "a" * 50, "b" * 49, prose(rng, 9))]
