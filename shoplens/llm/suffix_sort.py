@@ -139,12 +139,19 @@ def _shared(text: np.ndarray, a: int, b: int, depth: int) -> int:
     return int(stop[0]) if len(stop) else n
 
 
-def _sorted_seeds(text: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes at ``places`` in order of their next ``depth`` symbols within their string."""
-    strings = np.lib.stride_tricks.sliding_window_view(text, depth)[places].copy()
-    over = np.minimum.accumulate(strings, axis=1) == 0
-    strings[over] = 0
-    order = np.argsort(strings.view(f"S{depth}")[:, 0], kind="stable")
+def _sorted_seeds(text: np.ndarray, places: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
+    """Suffixes at ``places`` in order of their next ``depth`` symbols within their string; strings end at ``ends``."""
+    strings = np.lib.stride_tricks.sliding_window_view(text, depth)[places]
+    left = ends[np.searchsorted(ends, places)] - places
+    shown = np.tri(depth + 1, depth, -1, np.uint8) * np.uint8(255)  # row n lets the first n symbols through
+    strings &= shown[np.minimum(left, depth)]
+    start = np.zeros((len(places), 8), np.uint8)
+    start[:, :min(8, depth)] = strings[:, :8]
+    start = start.view(">u8")[:, 0].astype(np.uint64)
+    order = np.argsort(start, kind="stable")
+    same = np.diff(start[order]) == 0  # only suffixes that start alike are compared in full
+    alike = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    order[alike] = order[alike][np.argsort(strings[order[alike]].view(f"S{depth}")[:, 0], kind="stable")]
     strings = strings[order]
     out = np.zeros(len(places), SUFFIX)
     out["at"] = places[order]
@@ -166,6 +173,7 @@ def suffixes_in_order(text: np.ndarray, depth: int, folder: str, room: int = 20_
     seeds = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
     seeds = seeds[np.argsort(text[seeds], kind="stable")]
     limits = np.searchsorted(text[seeds], np.arange(257))
+    ends = np.flatnonzero(text == 0)
     queues, falling = SymbolQueues(folder, room), SymbolQueues(folder, room)
 
     upwards = _Induction(text, ~rising, depth, queues)
@@ -181,7 +189,7 @@ def suffixes_in_order(text: np.ndarray, depth: int, folder: str, room: int = 20_
             block = np.zeros(len(places), SUFFIX)
             block["at"] = places
             if symbol:
-                block = _sorted_seeds(padded, places, depth)
+                block = _sorted_seeds(padded, places, ends, depth)
                 block["shared"][0] = 0 if last is None else _shared(text, last, int(block["at"][0]), depth)
             for i in range(0, len(block), BLOCK):
                 upwards.pass_on(block[i:i + BLOCK])
