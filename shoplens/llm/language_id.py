@@ -4,8 +4,12 @@ A text is lower-cased and cut into runs of two to four characters. Each run is
 hashed to a row of an embedding table; the mean of the rows goes through a
 linear layer and a softmax. The model is trained by stochastic gradient descent
 in numpy on a bounded sample of labelled rows and then scores every text in
-full. Probabilities are calibrated on sampled rows kept out of training, which
-also give the limit below which a text is rejected.
+full. Probabilities are calibrated on sampled rows kept out of training.
+
+The softmax always names a learned language, and is often sure of it for a text
+in none of them. So a text is rejected by how usual its runs are in the language
+it is taken for. The limit lies between the kept-out rows of that language and
+those of the others, which stand for languages that the model has never seen.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ UNKNOWN = "und"
 LONGEST_RUN = 4
 BUCKETS = 1 << 16
 BLOCK = 1 << 18
+DOUBT = 100  # runs of usual text that every text is given, so that a short one is not rejected for a few odd runs
 
 
 def subwords(text: str) -> Iterator[np.ndarray]:
@@ -49,20 +54,32 @@ def has_letter(text: str | None) -> bool:
 
 @dataclass
 class LanguageModel:
-    """``table`` has each bucket's share of every language's logit (embedding times linear layer)."""
+    """Two columns of ``table`` for each language.
+
+    The first half holds each bucket's share of the language's logit (embedding
+    times linear layer), the second half the logarithm of the bucket's frequency
+    in the language. ``usual`` is the mean of the latter in a text of the language,
+    ``limit`` the mean below which a text is rejected.
+    """
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
+    usual: np.ndarray
+    limit: np.ndarray
     scale: float = 1.0
-    limit: float = 0.0
 
-    def probabilities(self, text: str) -> np.ndarray:
-        total, n = np.zeros(len(self.languages)), 0
+    def predict(self, text: str) -> tuple[str, float, bool]:
+        """Likeliest language of a text, its probability, and whether the text is rejected."""
+        total, n = np.zeros(self.table.shape[1]), 0
         for runs in subwords(text):
             total += self.table[runs].sum(axis=0, dtype=np.float64)
             n += len(runs)
-        return _softmax((total / max(1, n) + self.bias) * self.scale)
+        logits, frequency = np.split(total, 2)
+        p = _softmax((logits / max(1, n) + self.bias) * self.scale)
+        best = int(p.argmax())
+        seen = (frequency[best] + DOUBT * self.usual[best]) / (n + DOUBT)
+        return self.languages[best], float(p[best]), bool(seen < self.limit[best])
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
@@ -102,14 +119,16 @@ def train(labelled: DataFrame, rows_per_language: int = 1500, runs_per_row: int
 
     About ``rows_per_language`` rows of every language are drawn by a hash of
     their id, so the sample is the same on every run. A fifth of them calibrates
-    the softmax and sets the limit that ``rejected_share`` of them fall below.
+    the softmax and sets the limits of rejection, which at most ``rejected_share``
+    of them fall below. With ten rows or fewer nothing is calibrated, and only
+    texts without a letter are rejected.
     Rows without language, text or letters are left out. Without any labelled
     row the model knows no language and every prediction is ``und``.
     """
     sample = _draw_examples(labelled, rows_per_language, runs_per_row)
     languages = sorted(sample["lang"].unique())
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), *np.zeros((3, 0)))
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(sample))
     x = np.stack([np.frombuffer(b, np.int32) for b in sample["runs"]])[order]
@@ -128,37 +147,47 @@ def train(labelled: DataFrame, rows_per_language: int = 1500, runs_per_row: int
             linear -= step * hidden.T @ error / len(at)
             bias -= step * error.mean(axis=0)
             np.subtract.at(table, x[at].ravel(), np.repeat(step * back / 8, x.shape[1], axis=0))
-    model = LanguageModel(languages, table @ linear, bias)
+    frequency = _log_frequencies(x[held:], y[held:], len(languages))
+    unlimited = np.full(len(languages), -np.inf)
+    model = LanguageModel(languages, np.hstack([table @ linear, frequency]), bias, np.zeros(len(languages)), unlimited)
     if held:
         _calibrate(model, x[:held], y[:held], rejected_share)
     return model
 
 
+def _log_frequencies(x: np.ndarray, y: np.ndarray, n_languages: int) -> np.ndarray:
+    """Logarithm of each bucket's share of the runs of every language, half a run added to each."""
+    counts = np.stack([np.bincount(x[y == k].ravel(), minlength=BUCKETS) for k in range(n_languages)], axis=1) + 0.5
+    return np.log(counts / counts.sum(axis=0)).astype(np.float32)
+
+
 def _calibrate(model: LanguageModel, x: np.ndarray, y: np.ndarray, rejected_share: float) -> None:
-    logits = model.table[x].mean(axis=1) + model.bias
+    means = np.stack([model.table[runs].mean(axis=0, dtype=np.float64) for runs in x])
+    logits, frequency = np.split(means, 2, axis=1)
+    logits = logits + model.bias
     picked = np.arange(len(y))
     loss = {s: -np.log(_softmax(logits * s)[picked, y] + 1e-12).mean() for s in np.geomspace(0.1, 10, 41)}
     model.scale = min(loss, key=loss.get)
-    model.limit = float(np.quantile(_softmax(logits * model.scale).max(axis=1), rejected_share, method="lower"))
+    for k in np.unique(y):
+        own, others = frequency[y == k, k], frequency[y != k, k]
+        model.usual[k] = np.median(own)
+        lowest = np.quantile(own, rejected_share, method="lower")
+        # Without a second language, text in which all runs are equally frequent stands for the others.
+        strange = np.quantile(others, 0.95) if len(others) else -np.log(BUCKETS)
+        model.limit[k] = min(lowest, (lowest + strange) / 2)
 
 
 def language(model: LanguageModel, text: str = "text") -> Column:
     """A struct of ``lang``, ``score`` and ``rejected`` for the whole text in a column.
 
     ``lang`` is the likeliest language, even where the text is rejected because
-    its score is under the model's limit. A null text and one without a letter
+    its character runs are too unusual in that language. A null text and one without a letter
     are ``und`` with score 0, and rejected.
     """
     @F.pandas_udf("lang string, score double, rejected boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        out = []
-        for t in texts:
-            if not model.languages or not has_letter(t):
-                out.append((UNKNOWN, 0.0, True))
-                continue
-            p = model.probabilities(t)
-            best = int(p.argmax())
-            out.append((model.languages[best], float(p[best]), bool(p[best] < model.limit)))
+        known = (model.languages and has_letter(t) for t in texts)
+        out = [model.predict(t) if k else (UNKNOWN, 0.0, True) for t, k in zip(texts, known)]
         return pd.DataFrame(out, columns=["lang", "score", "rejected"])
 
     return predict(F.col(text))
@@ -180,6 +209,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows whose language the model rejects, columns unchanged."""
+    """``docs`` without the rows whose language the model rejects, columns unchanged.
+
+    Rows with a null text or one without a letter go too; repeated rows are judged alike.
+    """
     named = docs.select(F.struct(*docs.columns).alias("_row"), language(model).alias("_p"))
     return named.filter(~F.col("_p.rejected")).select("_row.*")

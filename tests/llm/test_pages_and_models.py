@@ -268,6 +268,17 @@ def test_language_accuracy_on_held_out_rows(spark, scale):
     assert n > 1000 and right > 0.97 and rejected < 0.01
 
 
+@pytest.mark.parametrize("unlearned", ["de", "en", "es", "fr"])
+def test_texts_in_an_unlearned_language_are_rejected(spark, unlearned):
+    docs = jobs.read(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "documents").filter("lang IS NOT NULL")
+    model = language_id.train(language_id.learnable(docs).filter(F.col("lang") != unlearned))
+    judged = language_id.identify(docs, model).join(docs.select("doc_id", "lang"), "doc_id")
+    share = {r["foreign"]: r["share"] for r in judged.groupBy((F.col("lang") == unlearned).alias("foreign"))
+             .agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+    # A few texts are labelled with a learned language but written in the unlearned one.
+    assert share[True] > 0.9 and share[False] < 0.01
+
+
 def test_language_of_odd_rows(spark):
     rows = [(i, "the and of with that this " * 5, "en") for i in range(40)] + [(50 + i, "der die das und nicht ein " * 5, "de") for i in range(40)]
     docs = spark.createDataFrame([*rows, (90, None, "en"), (91, "12 34 !", "de"), (92, "", None), (None, "the and", None),
