@@ -21,6 +21,7 @@ from shoplens.llm.license_notices import NOTICES
 from shoplens.llm.storage import row_key, store
 
 SHINGLE = 5
+BLOCK = 512  # words of a text whose windows are made at a time
 BANDS = 8  # of one row each: a pair with similarity 0.6 meets with probability 1 - 0.4**8 = 0.9993
 
 
@@ -114,6 +115,37 @@ def windows_around(anchors: str, width: int) -> Column:
                        lambda i: F.struct(i.alias("start"), F.lit(width).alias("width"), F.lit(stride).alias("stride")))
 
 
+def windows_of_blocks(texts: DataFrame, anchors: list[str], widths: list[int]) -> DataFrame:
+    """The windows of every text in ``_words`` that hold an anchor word, each with the words around it.
+
+    A text is first cut into blocks that overlap by the longest window, so that
+    no row holds more than the windows of one block. Columns: ``_id``,
+    ``_text_hash``, ``width``, ``_from`` (place of the first word of ``_around``),
+    ``_window`` and ``_around``.
+    """
+    stride = max(1, widths[-1] // 10)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - 1, F.lit(0)), F.lit(BLOCK))
+
+    def block(start: Column) -> Column:
+        first = F.greatest(start - stride, F.lit(0))
+        return F.struct(start.alias("start"), first.alias("first"),
+                        F.slice("_words", first + 1, F.lit(BLOCK + widths[-1] + 3 * stride)).alias("words"))
+
+    blocks = texts.select("_id", "_text_hash", F.explode(F.transform(starts, block)).alias("_b")).select("_id", "_text_hash", "_b.*")
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).isin(anchors))
+    anchored = blocks.withColumn("_at", F.transform(places, lambda i: i + F.col("first"))).filter(F.size("_at") > 0)
+    own = F.filter(F.concat(*(windows_around("_at", width) for width in widths)),
+                   lambda w: (w["start"] >= F.col("start")) & (w["start"] < F.col("start") + BLOCK))
+
+    def cut(w: Column) -> Column:
+        before = F.greatest(w["start"] - w["stride"], F.lit(0))
+        return F.struct(w["width"].alias("width"), before.alias("_from"),
+                        F.slice("words", w["start"] - F.col("first") + 1, w["width"]).alias("_window"),
+                        F.slice("words", before - F.col("first") + 1, w["width"] + 2 * w["stride"]).alias("_around"))
+
+    return anchored.select("_id", "_text_hash", F.explode(F.transform(own, cut)).alias("_w")).select("_id", "_text_hash", "_w.*")
+
+
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
     """A row for each band of each notice.
 
@@ -156,13 +188,7 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, thr
         hinted = hinted | F.contains("_text", F.lit(word))
     spelled = F.regexp_replace("_text", SHORT_VERSION, "version ")
     words = lowered.filter(hinted).withColumn("_words", F.regexp_extract_all(spelled, F.lit("[a-z0-9]+"), F.lit(0)))
-    anchored = F.filter(F.sequence(F.lit(0), F.size("_words") - 1), lambda i: F.get("_words", i).isin(anchors))
-    windows = [windows_around("_at", width) for width in widths]
-    placed = words.withColumn("_at", anchored).select("_id", "_text_hash", "_words", F.explode(F.concat(*windows)).alias("_w"))
-    sliced = placed.select("_id", "_text_hash", "_w.width", F.greatest(F.col("_w.start") - F.col("_w.stride"), F.lit(0)).alias("_from"),
-                           F.slice("_words", F.col("_w.start") + 1, F.col("_w.width")).alias("_window"),
-                           F.slice("_words", F.greatest(F.col("_w.start") - F.col("_w.stride"), F.lit(0)) + 1,
-                                   F.col("_w.width") + 2 * F.col("_w.stride")).alias("_around"))
+    sliced = windows_of_blocks(words, anchors, widths)
     banded = sliced.filter(F.size("_window") >= SHINGLE).select(
         "_id", "_text_hash", "width", "_from", "_around", F.explode(signature(shingle_hashes(F.col("_window")))).alias("_b"))
     # The notices are a list held in memory, a few rows each, so every task can have them all.

@@ -77,6 +77,29 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert line_dedup.drop_boilerplate(pages(spark, [])).count() == 0
 
 
+def test_visible_lines_match_plain_patterns(spark):
+    # Malformed pages made up for this test.
+    pieces = ["<script", "<SCRIPT>", "</script >", "<style>", "</style>", "<!--", "-->", "<!-->", "<p>", "<p", "<br/>", "<b>", "<", ">",
+              "one", " two ", "é\U0001f600", "\n", "<scripts>", "<template>", "</template>"]
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(pieces, rng.integers(1, 25))) for _ in range(3000)]
+
+    def brute(text):
+        text = re.sub(line_dedup.BREAKS, "\n", re.sub(line_dedup.HIDDEN, " ", text))
+        return [x for x in (re.sub(r"\s+", " ", line).strip() for line in re.sub(line_dedup.TAGS, "", text).split("\n")) if x]
+
+    table = spark.createDataFrame(list(enumerate(texts)), "page_id long, html string")
+    found = {r["page_id"]: r["lines"] for r in table.select("page_id", line_dedup.visible_lines().alias("lines")).collect()}
+    assert [(t, found[i]) for i, t in enumerate(texts) if found[i] != brute(t)] == []
+
+
+@pytest.mark.parametrize("piece", ["<script ", "<!--", "<style>", "<", "<p ", "</script "])
+def test_malformed_pages_take_linear_time(spark, piece):
+    # A search for each missing end would take hours on a page of this length.
+    table = spark.range(1).select(F.repeat(F.lit(piece), F.lit(500_000)).alias("html"))
+    assert table.select(F.size(line_dedup.visible_lines())).first()[0] <= 1
+
+
 def test_boilerplate_counts_match_sql(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table = spark.read.parquet(f"{folder}/pages.parquet")
@@ -102,6 +125,30 @@ def test_license_notices_are_found_in_any_place(spark):
     assert license_scan.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_windows_of_long_texts_match_brute_force(spark):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.choice(["license", "a", "b", "c"], n, p=[0.01, 0.33, 0.33, 0.33])) for n in (1, 4, 30, 511, 512, 513, 700, 3000)]
+    widths = [7, 40, 170]
+
+    def brute(words):
+        found = set()
+        for width in widths:
+            stride = max(1, width // 10)
+            for start in range(0, len(words), stride):
+                if "license" in words[start:start + width + stride]:
+                    before = max(0, start - stride)
+                    found.add((width, before, tuple(words[start:start + width]), tuple(words[before:before + width + 2 * stride])))
+        return found
+
+    table = spark.createDataFrame([(i, i, t.split()) for i, t in enumerate(texts)], "_id long, _text_hash long, _words array<string>")
+    rows = license_scan.windows_of_blocks(table, ["license"], widths).collect()
+    for i, text in enumerate(texts):
+        found = {(r["width"], r["_from"], tuple(r["_window"]), tuple(r["_around"])) for r in rows if r["_id"] == i}
+        plain = brute(text.split())
+        must = {w for w in plain if "license" in w[2]}
+        assert must <= found <= plain, i
+
+
 def test_versions_of_a_license_are_told_apart(spark):
     long = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License "
             "as published by the Free Software Foundation; {} of the License, or (at your option) any later version. 3 files follow.")
