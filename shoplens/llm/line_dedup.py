@@ -15,12 +15,8 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.storage import store
 
-HIDDEN = r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->"
-HIDDEN_PARTS = [  # how each begins and ends
-    *((rf"(?i)<(?={name}\b)", rf"</{name}\s*>") for name in ("script", "style", "noscript", "template")),
-    ("<(?=!--)", "-->"),
-]
-UNCLOSED = "\uf8ff"  # a character for private use, put into the start of a part that never ends
+# As in a browser, a part that never ends hides the rest of the page.
+HIDDEN = r"(?is)<(script|style|noscript|template)\b.*?(?:</\1\s*>|\z)|<!--(?:-?>|.*?(?:-->|\z))"
 BREAKS = r"(?i)<(?:/?(?:p|div|li|ul|ol|nav|article|section|header|footer|aside|main|table|tr|td|th|h[1-6]|title|head|body|html|pre|form|blockquote)\b[^>]*|br\b[^>]*)>"
 TAGS = r"<[^>]*>"
 
@@ -31,39 +27,24 @@ def host_of(url: str = "url") -> Column:
     return F.coalesce(F.regexp_replace(host, r"^www\.", ""), F.lit(""))
 
 
-def _part_at_last(text: Column, end: str, join: Callable[[Column, Column], Column]) -> Column:
-    """``join`` of the text up to its last match of ``end``, and of what follows."""
-    def once(value: Column, use: Callable[[Column], Column]) -> Column:
-        # An array of one element, so that the value is made once and not for every use.
-        return F.get(F.transform(F.array(value), use), F.lit(0))
-
-    def parts(whole: Column) -> Column:
-        return once(F.regexp_extract(whole, f"(?is)^.*{end}", 0),
-                    lambda head: F.struct(head.alias("head"), F.substr(whole, F.char_length(head) + 1).alias("rest")))
-
-    return once(once(text, parts), lambda p: join(p["head"], p["rest"]))
-
-
-def _mark_unclosed(text: Column) -> Column:
-    """Mark the start of every hidden part that never ends, so that its end is not searched for."""
-    for start, end in HIDDEN_PARTS:
-        text = _part_at_last(text, end, lambda head, rest: F.concat(head, F.regexp_replace(rest, start, "<" + UNCLOSED)))
-    return text
-
-
 def _replace_tags(text: Column, tags: str, by: str) -> Column:
-    return _part_at_last(text, ">", lambda head, rest: F.concat(F.regexp_replace(head, tags, by), rest))
+    """Replace tags up to the last ``>``. What follows holds none, and a search there would start again at every ``<``."""
+    def replaced(whole: Column) -> Column:
+        rest = F.substring_index(whole, ">", -1)
+        return F.concat(F.regexp_replace(F.left(whole, F.char_length(whole) - F.char_length(rest)), tags, by), rest)
+
+    # An array of one element, so that the text is made once and not for every use.
+    return F.get(F.transform(F.array(text), replaced), F.lit(0))
 
 
 def visible_lines(html: str = "html") -> Column:
     """The non-blank lines of a page that a reader sees, white space reduced, in order.
 
-    Scripts, styles and comments that never end are shown, without their tags.
-    The time grows with the length of the page, however malformed it is.
+    A script, style or comment that never ends hides the rest of the page. The
+    time grows with the length of the page, however malformed it is.
     """
-    shown = F.regexp_replace(_mark_unclosed(F.coalesce(html, F.lit(""))), HIDDEN, " ")
-    text = _replace_tags(_replace_tags(shown, BREAKS, "\n"), TAGS, "")
-    lines = F.split(F.replace(text, F.lit("<" + UNCLOSED), F.lit("<")), "\n")
+    shown = F.regexp_replace(F.coalesce(html, F.lit("")), HIDDEN, " ")
+    lines = F.split(_replace_tags(_replace_tags(shown, BREAKS, "\n"), TAGS, ""), "\n")
     return F.filter(F.transform(lines, lambda x: F.trim(F.regexp_replace(x, r"\s+", " "))), lambda x: x != "")
 
 

@@ -77,7 +77,7 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert line_dedup.drop_boilerplate(pages(spark, [])).count() == 0
 
 
-def test_visible_lines_match_plain_patterns(spark):
+def test_visible_lines_match_brute_force(spark):
     # Malformed pages made up for this test.
     pieces = ["<script", "<SCRIPT>", "</script >", "<style>", "</style>", "<!--", "-->", "<!-->", "<p>", "<p", "<br/>", "<b>", "<", ">",
               "one", " two ", "é\U0001f600", "\n", "<scripts>", "<template>", "</template>"]
@@ -85,7 +85,15 @@ def test_visible_lines_match_plain_patterns(spark):
     texts = ["".join(rng.choice(pieces, rng.integers(1, 25))) for _ in range(3000)]
 
     def brute(text):
-        text = re.sub(line_dedup.BREAKS, "\n", re.sub(line_dedup.HIDDEN, " ", text))
+        shown, at = "", 0
+        while start := re.compile(r"(?i)<!--|<(script|style|noscript|template)\b").search(text, at):
+            if start[1]:
+                end = re.compile(rf"(?i)</{start[1]}\s*>").search(text, start.end())
+            else:
+                end = re.compile("-?>").match(text, start.end()) or re.compile("-->").search(text, start.end())
+            shown += text[at:start.start()] + " "
+            at = end.end() if end else len(text)
+        text = re.sub(line_dedup.BREAKS, "\n", shown + text[at:])
         return [x for x in (re.sub(r"\s+", " ", line).strip() for line in re.sub(line_dedup.TAGS, "", text).split("\n")) if x]
 
     table = spark.createDataFrame(list(enumerate(texts)), "page_id long, html string")
