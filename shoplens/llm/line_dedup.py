@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.storage import store
 
 # As in a browser, a part that never ends hides the rest of the page.
-HIDDEN = r"(?is)<(script|style|noscript|template)\b.*?(?:</\1\s*>|\z)|<!--(?:-?>|.*?(?:-->|\z))"
+HIDDEN = r"(?is)<(script|style|noscript|template)\b(?:.*?</\1\s*>|.*)|<!--(?:-?>|.*?-->|.*)"
 BREAKS = r"(?i)<(?:/?(?:p|div|li|ul|ol|nav|article|section|header|footer|aside|main|table|tr|td|th|h[1-6]|title|head|body|html|pre|form|blockquote)\b[^>]*|br\b[^>]*)>"
 TAGS = r"<[^>]*>"
 
