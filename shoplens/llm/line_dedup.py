@@ -68,7 +68,8 @@ def drop_boilerplate(pages: DataFrame, ratio: float = 0.3, least_pages: int = 3)
     no lines; pages without a host are treated as one site. Repeated rows count
     as pages of their own.
     """
-    lined = pages.select("page_id", host_of().alias("_host"), visible_lines().alias("_lines"))
+    # Stored, as the lines are read twice and cost far more to find than to read.
+    lined = store(pages.select("page_id", host_of().alias("_host"), visible_lines().alias("_lines")), "page_lines")
     frequent = store(boilerplate_lines(lined, ratio, least_pages), "boilerplate")
     known = F.coalesce("_dropped", F.array().cast("array<bigint>"))
     stays = F.filter("_lines", lambda x: ~F.array_contains(known, F.xxhash64(x)))
