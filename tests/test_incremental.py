@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
@@ -79,3 +80,43 @@ def test_shopper_history_merge_equals_rebuild(spark, odd):
     assert _rows(got, cols) == want
     current = got.filter("is_current").groupBy("customer_id").count().filter("count > 1").count()
     assert current == 0
+
+
+def _files_by_bucket(table):
+    data = os.path.join(table, "data")
+    return {name: set(os.listdir(os.path.join(data, name))) for name in os.listdir(data) if name.startswith("bucket=")}
+
+
+def test_full_history_buckets_split_and_a_small_merge_rewrites_few(spark, odd):
+    raw = read_table(spark, odd, "shoppers")
+    table = output_path(spark, "tests", "history", uuid.uuid4().hex)
+    one = raw.filter("customer_id IS NOT NULL").orderBy("customer_id").limit(1).collect()
+    later = spark.createDataFrame(one, raw.schema).withColumn("updated_at", F.lit("2031-01-01").cast("timestamp_ntz"))
+    half = F.pmod(F.xxhash64("customer_id", "updated_at"), F.lit(2)) == 0
+    for part in (raw.filter(half), raw.filter(~half)):
+        incremental.merge_shopper_versions(spark, table, part, bucket_rows=20)
+    before = _files_by_bucket(table)
+    assert len(before) > 4
+    incremental.merge_shopper_versions(spark, table, later, bucket_rows=20)
+    after = _files_by_bucket(table)
+    assert sum(before[name] != after[name] for name in before) == 1
+    want = incremental.rebuild_shopper_history(raw.unionByName(later))
+    cols = incremental.HISTORY_COLUMNS
+    assert sorted(map(str, _rows(incremental.read_shopper_history(spark, table), cols))) == sorted(map(str, _rows(want, cols)))
+
+
+def test_a_small_delivery_reads_few_buckets_of_the_month_index(spark, odd):
+    raw = read_table(spark, odd, "order_lines")
+    table = output_path(spark, "tests", "lines", uuid.uuid4().hex)
+    incremental.merge_order_lines(spark, table, raw, bucket_rows=50)
+    before = _files_by_bucket(os.path.join(table, "_months"))
+    assert len(before) > 4
+    line = raw.filter("transaction_id IS NOT NULL AND year(transaction_ts) = 2023").orderBy("transaction_id", "line_no").limit(1)
+    moved = spark.createDataFrame(line.collect(), raw.schema).withColumns({
+        "transaction_ts": F.lit("2030-05-01").cast("timestamp_ntz"), "ingested_at": F.lit("2031-01-01").cast("timestamp_ntz")})
+    incremental.merge_order_lines(spark, table, moved, bucket_rows=50)
+    after = _files_by_bucket(os.path.join(table, "_months"))
+    assert sum(before[name] != after[name] for name in before) == 1
+    got = incremental.read_order_lines_table(spark, table)
+    want = curate_lines(raw.unionByName(moved))
+    assert sorted(map(str, _rows(got, CURATED_LINE_COLUMNS))) == sorted(map(str, _rows(want, CURATED_LINE_COLUMNS)))
