@@ -195,6 +195,24 @@ def rating_band_sales(performance: DataFrame) -> DataFrame:
     )
 
 
+def rating_reconciliation(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every product's stored rating and number of ratings beside those of its reviews.
+
+    Stored ratings have one decimal, so a mean within ``0.05`` agrees. The test
+    compares exact decimals: the sum of the ratings with the stored mean times their
+    number.
+    """
+    rated = reviews.groupBy("product_id").agg(F.count("rating").alias("_rated"), F.sum("rating").alias("_sum"))
+    stored = products.select("product_id", "avg_rating", "num_ratings", F.lit(True).alias("_known"))
+    both = stored.join(rated, "product_id", "full").withColumn("rated", F.coalesce("_rated", F.lit(0)))
+    gap = F.abs(F.col("avg_rating").cast("decimal(12,6)") * F.col("rated").cast("decimal(15,0)") - F.col("_sum"))
+    return both.select(
+        "product_id", F.col("_known").isNotNull().alias("in_catalog"), "avg_rating", "num_ratings", "rated",
+        ratio("_sum", "rated").alias("mean_rating"),
+        F.when(F.col("rated") > 0, gap * 20 <= F.col("rated")).alias("rating_agrees"),
+        (F.col("num_ratings") == F.col("rated")).alias("count_agrees"))
+
+
 def review_rating_summary(reviews_with_category: DataFrame) -> DataFrame:
     """Per category of deduplicated reviews: counts, mean rating, verified share, votes, blanks."""
     text = F.col("review_text")

@@ -16,6 +16,12 @@ def _done(spark, data_dir):
     return inp, inp.done(require_ts=False)
 
 
+def rating_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog ratings checked against the reviews they should come from."""
+    inp = Inputs(spark, data_dir)
+    return products.rating_reconciliation(inp.raw.products, inp.reviews)
+
+
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products and categories in the catalog, products ever sold and orphan product ids."""
     inp = Inputs(spark, data_dir)
@@ -270,6 +276,17 @@ SELECT p.category, count(*) AS reviews, count(r.rating) AS rated, avg(r.rating)
 FROM rev r LEFT JOIN prod p USING (product_id) GROUP BY p.category
 """
 
+RATING_RECONCILIATION_SQL = TABLES_SQL + """
+, r AS (SELECT product_id, count(rating) AS rated, sum(rating) AS total FROM rev GROUP BY 1),
+joined AS (
+    SELECT product_id, p.product_id IS NOT NULL AS in_catalog, avg_rating, num_ratings, coalesce(rated, 0) AS rated, total
+    FROM products p FULL JOIN r USING (product_id))
+SELECT product_id, in_catalog, avg_rating, num_ratings, rated, CASE WHEN rated > 0 THEN total::DOUBLE / rated END AS mean_rating,
+       CASE WHEN rated > 0 THEN abs(avg_rating::DECIMAL(12,6) * rated - total) <= 0.05 * rated END AS rating_agrees,
+       num_ratings = rated AS count_agrees
+FROM joined
+"""
+
 STOCK_REVIEW_SQL = TABLES_SQL + """
 , sold AS (
     SELECT product_id, max(transaction_ts) AS last_sold,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import visits
 from shoplens.plans.common import TABLES_SQL, Inputs
-from shoplens.sources.sinks import publish
+from shoplens.sources.sinks import publish, write_and_read
 
 
 def site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +22,13 @@ def visit_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.visit_funnel(stored, orders, inp.done(require_ts=False))
 
 
+def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visits view every product, put it in the cart and buy it."""
+    inp = Inputs(spark, data_dir)
+    slices = write_and_read(visits.visit_slices(inp.raw.site_events), inp.out("staged", "product_conversion", "slices"))
+    return visits.product_conversion(slices, inp.raw.site_events, inp.done(require_ts=False), inp.products)
+
+
 # ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _VISITS = """
@@ -45,6 +52,27 @@ visits AS (
 
 SITE_VISITS_SQL = "WITH " + _VISITS + "SELECT * FROM visits"
 
+PRODUCT_CONVERSION_SQL = TABLES_SQL + ", " + _VISITS + """
+, steps AS (
+    SELECT product_id, visitor_id, visit, event_type AS step FROM numbered
+    WHERE event_type IN ('product_view', 'add_to_cart') AND product_id IS NOT NULL
+    UNION
+    SELECT d.product_id, visitor_id, visit, 'bought' FROM numbered n JOIN placed USING (event_id)
+    JOIN done_any d USING (transaction_id) WHERE d.product_id IS NOT NULL),
+per_visit AS (
+    SELECT product_id, visitor_id, visit, bool_or(step = 'product_view') AS v, bool_or(step = 'add_to_cart') AS c,
+           bool_or(step = 'bought') AS b
+    FROM steps GROUP BY ALL),
+counts AS (
+    SELECT product_id, count(*) FILTER (v) AS viewed, count(*) FILTER (c) AS carted, count(*) FILTER (b) AS bought,
+           count(*) FILTER (c AND NOT b) AS abandoned
+    FROM per_visit GROUP BY 1)
+SELECT product_id, category, discount_pct, viewed, carted, bought, abandoned,
+       CASE WHEN viewed > 0 THEN 100.0::DOUBLE * carted / viewed END AS cart_pct,
+       CASE WHEN viewed > 0 THEN 100.0::DOUBLE * bought / viewed END AS buy_pct
+FROM counts LEFT JOIN prod USING (product_id)
+"""
+
 VISIT_FUNNEL_REPORT_SQL = TABLES_SQL + ", " + _VISITS + """
 , amounts AS (SELECT transaction_id, sum(total_amount) AS amount FROM done_any GROUP BY 1),
 per_visit AS (
