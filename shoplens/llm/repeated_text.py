@@ -8,7 +8,9 @@ mostly share theirs, so a text falls into short stretches with one key each. Key
 found in one document alone are set aside; the other stretches meet in the task of
 their key, where an external suffix sort brings equal windows together.
 
-A key that very many documents share is dealt to several tasks. What each of them
+The number of tasks follows from the stretches that were found, so a task holds
+about as many of a large corpus as of a small one. A key that very many documents
+share is dealt to several tasks. What each of them
 has left is then dealt by the text of the single window and sorted once more.
 """
 
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import release_shuffles, shared_folder, store
@@ -29,6 +31,7 @@ from shoplens.llm.words import mix
 GRAM = 16
 BLOCK = 1 << 16
 BATCH_BYTES = 1 << 22
+PIECES_IN_TASK = 250_000
 SYMBOLS = bytes(min(c + 1, 255) for c in range(256))  # UTF-8 has no byte 255, and 0 ends a string
 STRETCHES = "_id long, _text_hash long, at int, key long"
 PIECES = "shard int, hot boolean, _id long, _text_hash long, at int, piece binary"
@@ -110,10 +113,16 @@ def _groups(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, list[bytes], np
         first = last
 
 
-def shared_pieces(texts: DataFrame, length: int, most: int, shards: int) -> DataFrame:
+def shards_for(spark: SparkSession, pieces: int) -> int:
+    """How many tasks sort ``pieces``: as many as any shuffle has, and more if one would get over ``PIECES_IN_TASK``."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-pieces // PIECES_IN_TASK))
+
+
+def shared_pieces(texts: DataFrame, length: int, most: int, shards: int) -> tuple[DataFrame, int]:
     """Stretches whose key occurs under several ids, with their text and the shard where all of their key meet.
 
-    A key with more than ``most`` stretches is ``hot`` and goes to several shards.
+    Also returns the number of shards, which is ``shards`` unless that is 0. A key
+    with more than ``most`` stretches is ``hot`` and goes to several shards.
     """
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -140,12 +149,13 @@ def shared_pieces(texts: DataFrame, length: int, most: int, shards: int) -> Data
     texts = texts.select("_id", "_text_hash", "text")
     found = texts.mapInPandas(keys, STRETCHES)
     repeated = store(found.groupBy("key").agg(F.min("_id").alias("first"), F.max("_id").alias("last"), F.count(F.lit(1)).alias("n"))
-                     .filter("first < last").select("key", F.ceil(F.col("n") / most).alias("parts")), "repeated-keys")
+                     .filter("first < last").select("key", "n", F.ceil(F.col("n") / most).alias("parts")), "repeated-keys")
     release_shuffles(texts.sparkSession)
-    chosen = store(found.join(repeated, "key").groupBy("_id", "_text_hash").agg(
+    shards = shards or shards_for(texts.sparkSession, repeated.agg(F.sum("n")).first()[0] or 0)
+    chosen = store(found.join(repeated.drop("n"), "key").groupBy("_id", "_text_hash").agg(
         F.collect_list(F.shiftleft(F.col("at").cast("long"), 32) + F.col("parts")).alias("chosen")), "repeated-stretches")
     release_shuffles(texts.sparkSession)
-    return texts.join(chosen, ["_id", "_text_hash"]).mapInPandas(cut, PIECES)
+    return texts.join(chosen, ["_id", "_text_hash"]).mapInPandas(cut, PIECES), shards
 
 
 def _runs_of_equals(blocks: Iterator[np.ndarray], length: int) -> Iterator[np.ndarray]:
@@ -221,7 +231,7 @@ def repeated_ranges(pieces: DataFrame, length: int, shards: int, room: int) -> D
     return pieces.repartitionById(shards, F.col("shard")).mapInPandas(find, FOUND)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, most: int = 2000, shards: int = 0, room: int = 20_000_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, most: int = 20_000, shards: int = 0, room: int = 20_000_000) -> DataFrame:
     """Remove from every ``text`` the bytes of each ``length``-byte string that also starts under a smaller ``doc_id``.
 
     Texts are taken as UTF-8. Returns ``doc_id``, ``n_bytes``, ``n_removed``,
@@ -229,17 +239,19 @@ def remove_repeats(docs: DataFrame, length: int = 50, most: int = 2000, shards:
     of starts and ends. ``doc_id`` must be a whole number; a null one counts as the
     largest. Rows with equal ids do not repeat each other. A null text is empty,
     and other columns are ignored. A key with over ``most`` stretches is dealt to
-    several tasks; ``room`` is how many suffixes a task keeps in memory.
+    several tasks. ``shards`` is how many tasks sort; by default it grows with the
+    texts. ``room`` is how many suffixes a task keeps in memory.
     """
     spark = docs.sparkSession
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = _rows(docs)
-    found = store(repeated_ranges(shared_pieces(texts, length, most, shards), length, shards, room), "repeated-ranges")
+    pieces, parts = shared_pieces(texts, length, most, shards)
+    found = store(repeated_ranges(pieces, length, parts, room), "repeated-ranges")
     release_shuffles(spark)
+    parts = shards or shards_for(spark, found.filter("until = 0").count())
     single = found.filter("window IS NOT NULL").select(
-        F.pmod(F.xxhash64("window"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("hot"), "_id", "_text_hash",
+        F.pmod(F.xxhash64("window"), F.lit(parts)).cast("int").alias("shard"), F.lit(False).alias("hot"), "_id", "_text_hash",
         "at", F.col("window").alias("piece"))
-    ranges = found.filter("window IS NULL").unionByName(repeated_ranges(single, length, shards, room))
+    ranges = found.filter("window IS NULL").unionByName(repeated_ranges(single, length, parts, room))
     spans = ranges.groupBy("_id", "_text_hash").agg(
         F.collect_list(F.shiftleft(F.col("at").cast("long"), 32) + F.col("until")).alias("spans"))
 

@@ -76,6 +76,19 @@ def test_repeated_passages_match_brute_force(spark, most):
     assert repeated_text.remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_more_text_is_sorted_by_more_tasks(spark, monkeypatch):
+    rng = random.Random(7)
+    shared = prose(rng, 60)
+    rows = [(i, prose(rng, 10) + shared[i:]) for i in range(30)]
+    tasks, ranges = [], repeated_text.repeated_ranges
+    monkeypatch.setattr(repeated_text, "PIECES_IN_TASK", 20)
+    monkeypatch.setattr(repeated_text, "repeated_ranges", lambda pieces, length, shards, room: (
+        tasks.append(shards), ranges(pieces, length, shards, room))[1])
+    found = repeated_text.remove_repeats(documents(spark, rows))
+    assert sorted((tuple(r)[:5] for r in found.collect()), key=str) == brute_repeats(rows, 50)
+    assert tasks[0] > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_stretches_do_not_depend_on_neighbours_or_blocks(monkeypatch):
     rng = random.Random(5)
     texts = [t.encode() for t in ("", prose(rng, 500), "a" * 700, "", "b" * 49, prose(rng, 40), "a" * 130, "")]
