@@ -33,6 +33,23 @@ def test_a_stopped_publication_changes_nothing_and_is_cleaned_up(spark, tmp_path
     assert other.read().count() == 5 and len(os.listdir(tmp_path / "t" / "data")) == 2
 
 
+def test_versions_share_the_partitions_that_do_not_change(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame(values, "id long, month string")
+
+    table = VersionedTable(spark, str(tmp_path / "t"), keep=2)
+    assert table.publish_changes(rows((1, "a"), (2, "b"), (3, None), (None, "b")), rows(), "first", "month")
+    assert table.publish_changes(rows((2, "c"), (None, None)), rows((2, "b"), (None, "b")), "second", "month")
+    assert not table.publish_changes(rows((9, "c")), rows(), "second", "month")
+    first, second = (folders for _, _, folders in table.versions())
+    assert first["a"] == second["a"] and "b" not in second
+    assert sorted(table.read(1).collect(), key=str) == sorted([(1, "a"), (2, "b"), (3, None), (None, "b")], key=str)
+    assert sorted(table.read().collect(), key=str) == sorted([(1, "a"), (2, "c"), (3, None), (None, None)], key=str)
+    table.publish_changes(rows((4, "c")), rows(), "third", "month")
+    assert os.path.exists(first["a"]) and not os.path.exists(first["b"])
+    assert sorted(table.read().collect(), key=str) == sorted([(1, "a"), (2, "c"), (4, "c"), (3, None), (None, None)], key=str)
+
+
 def test_rows_a_microsecond_apart_are_no_copies(spark):
     rows = spark.sql("SELECT * FROM VALUES ('2024-01-01 00:00:00.000001'), ('2024-01-01 00:00:00.000002'), "
                      "('2024-01-01 00:00:00.000002') AS t(at)")
