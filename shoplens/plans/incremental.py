@@ -41,7 +41,7 @@ from shoplens.operators.cleaning import (
     normalize_status,
 )
 from shoplens.sources.buckets import BUCKET_ROWS, Buckets
-from shoplens.sources.sinks import path_exists
+from shoplens.sources.sinks import path_exists, write_and_read
 
 LINE_TABLE_COLUMNS = CURATED_LINE_COLUMNS + ["ingested_at"]
 
@@ -191,8 +191,10 @@ def stage_order_lines(spark: SparkSession, table_dir: str, raw_lines: DataFrame,
     max_ts = raw_lines.agg(F.max("ingested_at")).first()[0]
     incoming = curate_for_merge(raw_lines)
 
-    def rebuild(stored, new):
-        return latest_version(stored.unionByName(new), ["transaction_id", "line_no"], "ingested_at")
+    every = add_order_calendar(raw_lines.withColumn("status", normalize_status(F.col("status")))).select(*LINE_TABLE_COLUMNS)
+
+    def rebuild(stored, new):  # from all raw versions, so that whole rows are compared and shuffled once
+        return latest_version(stored.unionByName(every), ["transaction_id", "line_no"], "ingested_at")
 
     months = _index_months(spark, table_dir, incoming, merge_id, max_ts, bucket_rows)
     return stage_merge(spark, table_dir, incoming, merge_id, rebuild, "year_month", _line_schema(), max_ts, months)
@@ -216,7 +218,7 @@ def _index_months(spark, table_dir, lines, merge_id, max_ts, bucket_rows) -> Dat
         return stored.unionByName(new).distinct()
 
     finish_pending(spark, index_dir, "bucket")
-    new = entries(lines)
+    new = write_and_read(entries(lines), os.path.join(index_dir, "_new"))
     known = new
     if not path_exists(spark, os.path.join(index_dir, "data")):
         known = entries(_without_blanks(_stored(spark, table_dir, _line_schema()), "year_month")).unionByName(new).distinct()
