@@ -38,6 +38,40 @@ def _pairs(own: np.ndarray, products: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield a[a != b], b[a != b]
 
 
+def _common(batches: Iterator[pd.DataFrame], min_common: int) -> Iterator[pd.DataFrame]:
+    """Common buyers of the pairs in ``batches`` of ``block``, ``whole``, ``own`` and ``products``.
+
+    Pairs are added to the counts only when they are as many as these, so the counts
+    are gone through a few times in all and not once for every few million pairs.
+    """
+    known: dict[tuple[int, bool], pd.DataFrame] = {}
+    waiting: dict[tuple[int, bool], list] = {}
+
+    def add(key: tuple[int, bool]) -> None:
+        pairs = [np.concatenate(c) for c in zip(*waiting.pop(key))]
+        found, before = _counted(*pairs), known.get(key)
+        if before is not None:
+            both = pd.concat([before, found])
+            found = _counted(*(both[c].to_numpy() for c in found.columns))
+        known[key] = found
+
+    size, room = 0, BATCH_PAIRS
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            for pair in _pairs(row.own, row.products):
+                waiting.setdefault((row.block, row.whole), []).append(pair)
+                size += len(pair[0])
+                if size > room:
+                    for key in list(waiting):
+                        add(key)
+                    size, room = 0, max(BATCH_PAIRS, sum(map(len, known.values())))
+    for key in list(waiting):
+        add(key)
+    for (_, whole), found in known.items():
+        enough = found[found["common_buyers"] >= min_common] if whole else found
+        yield enough.assign(whole=whole)
+
+
 def common_buyers(purchases: DataFrame, path: str, min_common: int, per_block: int = 200, most: int = 5_000_000) -> DataFrame:
     """``product_id``, ``also_product_id`` and ``common_buyers`` of all pairs that at least ``min_common`` customers buy.
 
@@ -57,32 +91,7 @@ def common_buyers(purchases: DataFrame, path: str, min_common: int, per_block: i
         F.expr("filter(products, (p, i) -> blocks[i] = block)").alias("own"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[tuple[int, bool], pd.DataFrame] = {}
-        waiting: dict[tuple[int, bool], list] = {}
-
-        def add(key: tuple[int, bool]) -> None:
-            pairs = [np.concatenate(c) for c in zip(*waiting.pop(key))]
-            found, before = _counted(*pairs), known.get(key)
-            if before is not None:
-                both = pd.concat([before, found])
-                found = _counted(*(both[c].to_numpy() for c in found.columns))
-            known[key] = found
-
-        size = 0
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                for pair in _pairs(row.own, row.products):
-                    waiting.setdefault((row.block, row.whole), []).append(pair)
-                    size += len(pair[0])
-                    if size > BATCH_PAIRS:
-                        for key in list(waiting):
-                            add(key)
-                        size = 0
-        for key in list(waiting):
-            add(key)
-        for (_, whole), found in known.items():
-            enough = found[found["common_buyers"] >= min_common] if whole else found
-            yield enough.assign(whole=whole)
+        return _common(batches, min_common)
 
     parts = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = dealt.repartition(parts, "block", "part").select("block", "whole", "products", "own").mapInPandas(count, COMMON)

@@ -8,10 +8,13 @@ from collections import defaultdict
 from contextlib import redirect_stdout
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.counting import count_orders_and_buyers
+from shoplens.operators import affinity
 from shoplens.operators.affinity import also_bought
 from shoplens.operators.marts import mart_monthly_kpi
 from shoplens.plans.common import Inputs
@@ -69,3 +72,15 @@ def test_orders_and_buyers_are_counted_once(spark):
     assert sorted(map(tuple, found.collect()), key=str) == [("a", 14, 2, 1, 2, 2), (None, 2, 2, 0, 1, 0)]
     nothing = count_orders_and_buyers(lines.limit(0), [], {"orders": F.lit(True)}, {"buyers": F.lit(True)})
     assert [tuple(r) for r in nothing.collect()] == [(0, 0)]
+
+
+def test_counts_are_gone_through_few_times(monkeypatch):
+    rows = pd.DataFrame([(0, True, [10 * i, 10 * i + 1], [10 * i, 10 * i + 1, 10 * i + 2]) for i in range(1000)],
+                        columns=["block", "whole", "own", "products"])
+    rows[["own", "products"]] = rows[["own", "products"]].map(np.array)
+    handled, counted = [], affinity._counted
+    monkeypatch.setattr(affinity, "BATCH_PAIRS", 20)
+    monkeypatch.setattr(affinity, "_counted", lambda own, *rest: (handled.append(len(own)), counted(own, *rest))[1])
+    found = pd.concat(affinity._common(iter([rows, rows]), 2))
+    assert len(found) == 4000 and (found["common_buyers"] == 2).all()
+    assert sum(handled) < 10 * 8000
