@@ -90,3 +90,12 @@ def test_moved_lines_leave_their_old_day(spark):
         want = daily_sales(done_lines(curate_lines(everything))).select(
             "sale_date", F.col("gmv").cast("decimal(18,2)"), "orders", "buyers")
         assert _rows(sales_stream.read_daily_sales(spark, root)) == _rows(want)
+
+
+def test_a_batch_writes_one_file_for_a_day(spark, tmp_path):
+    given = {"transaction_id": F.col("id"), "line_no": F.lit(1), "status": F.lit("completed"), "total_amount": F.lit(2),
+             "transaction_ts": F.lit("2024-01-05 10:00:00"), "ingested_at": F.lit("2024-01-06 10:00:00")}
+    rows = spark.range(40).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ORDER_LINES.fields])
+    sales_stream.DailySalesSink(str(tmp_path))(rows.repartition(4), 0)
+    assert len(list(tmp_path.glob("versions/batch=0/sale_date=2024-01-05/*.parquet"))) == 1
+    assert [tuple(r)[2:] for r in sales_stream.read_daily_sales(spark, str(tmp_path)).collect()] == [(40, 0)]
