@@ -32,6 +32,7 @@ GRAM = 16
 BLOCK = 1 << 16
 BATCH_BYTES = 1 << 22
 PIECES_IN_TASK = 250_000
+LEAST_HOT = 2000
 SYMBOLS = bytes(min(c + 1, 255) for c in range(256))  # UTF-8 has no byte 255, and 0 ends a string
 STRETCHES = "_id long, _text_hash long, at int, key long"
 PIECES = "shard int, hot boolean, _id long, _text_hash long, at int, piece binary"
@@ -122,7 +123,8 @@ def shared_pieces(texts: DataFrame, length: int, most: int, shards: int) -> tupl
     """Stretches whose key occurs under several ids, with their text and the shard where all of their key meet.
 
     Also returns the number of shards, which is ``shards`` unless that is 0. A key
-    with more than ``most`` stretches is ``hot`` and goes to several shards.
+    with more than ``most`` stretches is ``hot`` and goes to several shards; 0 stands for
+    a tenth of a shard, ``LEAST_HOT`` at least.
     """
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -149,10 +151,13 @@ def shared_pieces(texts: DataFrame, length: int, most: int, shards: int) -> tupl
     texts = texts.select("_id", "_text_hash", "text")
     found = texts.mapInPandas(keys, STRETCHES)
     repeated = store(found.groupBy("key").agg(F.min("_id").alias("first"), F.max("_id").alias("last"), F.count(F.lit(1)).alias("n"))
-                     .filter("first < last").select("key", "n", F.ceil(F.col("n") / most).alias("parts")), "repeated-keys")
+                     .filter("first < last").select("key", "n"), "repeated-keys")
     release_shuffles(texts.sparkSession)
-    shards = shards or shards_for(texts.sparkSession, repeated.agg(F.sum("n")).first()[0] or 0)
-    chosen = store(found.join(repeated.drop("n"), "key").groupBy("_id", "_text_hash").agg(
+    total = repeated.agg(F.sum("n")).first()[0] or 0
+    shards = shards or shards_for(texts.sparkSession, total)
+    most = most or max(LEAST_HOT, total // shards // 10)
+    repeated = repeated.select("key", F.ceil(F.col("n") / most).alias("parts"))
+    chosen = store(found.join(repeated, "key").groupBy("_id", "_text_hash").agg(
         F.collect_list(F.shiftleft(F.col("at").cast("long"), 32) + F.col("parts")).alias("chosen")), "repeated-stretches")
     release_shuffles(texts.sparkSession)
     return texts.join(chosen, ["_id", "_text_hash"]).mapInPandas(cut, PIECES), shards
@@ -231,7 +236,7 @@ def repeated_ranges(pieces: DataFrame, length: int, shards: int, room: int) -> D
     return pieces.repartitionById(shards, F.col("shard")).mapInPandas(find, FOUND)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, most: int = 20_000, shards: int = 0, room: int = 20_000_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, most: int = 0, shards: int = 0, room: int = 20_000_000) -> DataFrame:
     """Remove from every ``text`` the bytes of each ``length``-byte string that also starts under a smaller ``doc_id``.
 
     Texts are taken as UTF-8. Returns ``doc_id``, ``n_bytes``, ``n_removed``,
@@ -239,8 +244,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, most: int = 20_000, shards
     of starts and ends. ``doc_id`` must be a whole number; a null one counts as the
     largest. Rows with equal ids do not repeat each other. A null text is empty,
     and other columns are ignored. A key with over ``most`` stretches is dealt to
-    several tasks. ``shards`` is how many tasks sort; by default it grows with the
-    texts. ``room`` is how many suffixes a task keeps in memory.
+    several tasks, by default one with over a tenth of what a task holds. ``shards`` is
+    how many tasks sort; by default it grows with the texts. ``room`` is how many suffixes a task keeps in memory.
     """
     spark = docs.sparkSession
     texts = _rows(docs)
