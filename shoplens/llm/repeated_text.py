@@ -9,7 +9,8 @@ found in one document alone are set aside; the other stretches meet in the task
 their key, where an external suffix sort brings equal windows together.
 
 The number of tasks follows from the stretches that were found, so a task holds
-about as many of a large corpus as of a small one. A key that very many documents
+about as many of a large corpus as of a small one. It sorts them in several turns,
+as a sort takes many times the memory of its text. A key that very many documents
 share is dealt to several tasks. What each of them
 has left is then dealt by the text of the single window and sorted once more.
 """
@@ -32,6 +33,7 @@ GRAM = 16
 BLOCK = 1 << 16
 BATCH_BYTES = 1 << 22
 PIECES_IN_TASK = 250_000
+TURNS = 5
 LEAST_HOT = 2000
 SYMBOLS = bytes(min(c + 1, 255) for c in range(256))  # UTF-8 has no byte 255, and 0 ends a string
 STRETCHES = "_id long, _text_hash long, at int, key long"
@@ -114,17 +116,17 @@ def _groups(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, list[bytes], np
         first = last
 
 
-def shards_for(spark: SparkSession, pieces: int) -> int:
+def tasks_for(spark: SparkSession, pieces: int) -> int:
     """How many tasks sort ``pieces``: as many as any shuffle has, and more if one would get over ``PIECES_IN_TASK``."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-pieces // PIECES_IN_TASK))
 
 
-def shared_pieces(texts: DataFrame, length: int, most: int, shards: int) -> tuple[DataFrame, int]:
+def shared_pieces(texts: DataFrame, length: int, most: int, tasks: int) -> tuple[DataFrame, int]:
     """Stretches whose key occurs under several ids, with their text and the shard where all of their key meet.
 
-    Also returns the number of shards, which is ``shards`` unless that is 0. A key
-    with more than ``most`` stretches is ``hot`` and goes to several shards; 0 stands for
-    a tenth of a shard, ``LEAST_HOT`` at least.
+    Also returns the number of tasks, which is ``tasks`` unless that is 0; each has
+    ``TURNS`` shards. A key with more than ``most`` stretches is ``hot`` and goes to several
+    shards; 0 stands for a tenth of what a task holds, ``LEAST_HOT`` at least.
     """
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -144,7 +146,7 @@ def shared_pieces(texts: DataFrame, length: int, most: int, shards: int) -> tupl
                 here = np.searchsorted(at, places + starts[row])
                 ids = rows["_id"].to_numpy()[row]
                 yield pd.DataFrame({
-                    "shard": (key[here] + ids % parts) % shards, "hot": parts > 1, "_id": ids,
+                    "shard": (key[here] + ids % parts) % (tasks * TURNS), "hot": parts > 1, "_id": ids,
                     "_text_hash": rows["_text_hash"].to_numpy()[row], "at": places,
                     "piece": [data[r][a:a + n] for r, a, n in zip(row, places.tolist(), (windows[here] + length - 1).tolist())]})
 
@@ -154,13 +156,13 @@ def shared_pieces(texts: DataFrame, length: int, most: int, shards: int) -> tupl
                      .filter("first < last").select("key", "n"), "repeated-keys")
     release_shuffles(texts.sparkSession)
     total = repeated.agg(F.sum("n")).first()[0] or 0
-    shards = shards or shards_for(texts.sparkSession, total)
-    most = most or max(LEAST_HOT, total // shards // 10)
+    tasks = tasks or tasks_for(texts.sparkSession, total)
+    most = most or max(LEAST_HOT, total // tasks // 10)
     repeated = repeated.select("key", F.ceil(F.col("n") / most).alias("parts"))
     chosen = store(found.join(repeated, "key").groupBy("_id", "_text_hash").agg(
         F.collect_list(F.shiftleft(F.col("at").cast("long"), 32) + F.col("parts")).alias("chosen")), "repeated-stretches")
     release_shuffles(texts.sparkSession)
-    return texts.join(chosen, ["_id", "_text_hash"]).mapInPandas(cut, PIECES), shards
+    return texts.join(chosen, ["_id", "_text_hash"]).mapInPandas(cut, PIECES), tasks
 
 
 def _runs_of_equals(blocks: Iterator[np.ndarray], length: int) -> Iterator[np.ndarray]:
@@ -195,8 +197,8 @@ def later_windows(pieces: list[bytes], ids: np.ndarray, length: int, folder: str
     return np.sort(np.concatenate(found)) if found else np.zeros(0, np.int64)
 
 
-def repeated_ranges(pieces: DataFrame, length: int, shards: int, room: int) -> DataFrame:
-    """Byte ranges of ``pieces`` that hold repeated windows, as ``at`` and ``until``; each shard is sorted by one task.
+def repeated_ranges(pieces: DataFrame, length: int, tasks: int, room: int) -> DataFrame:
+    """Byte ranges of ``pieces`` that hold repeated windows, as ``at`` and ``until``; a task sorts its shards in turn.
 
     Of a hot piece, the windows not found to be repeated come as well, each with
     its text in ``window``, as other parts of its key may hold them.
@@ -204,9 +206,11 @@ def repeated_ranges(pieces: DataFrame, length: int, shards: int, room: int) -> D
     folder = shared_folder(pieces.sparkSession, "suffixes")
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([b.drop(columns="shard") for b in batches] or [pd.DataFrame()], ignore_index=True)
-        if not len(rows):
-            return
+        rows = pd.concat([*batches] or [pd.DataFrame({"shard": []})], ignore_index=True)
+        for _, shard in rows.groupby("shard"):
+            yield from find_in(shard.drop(columns="shard").reset_index(drop=True))
+
+    def find_in(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         code, distinct = pd.factorize(rows.pop("piece"))
         rows["code"] = code
         ids = rows.groupby("code")["_id"].min().to_numpy()
@@ -226,14 +230,14 @@ def repeated_ranges(pieces: DataFrame, length: int, shards: int, room: int) -> D
             ["_id", "_text_hash", "at", "until", "window"]]
 
         hot = np.unique(rows["code"][rows["hot"]])
-        for some in np.array_split(hot, len(hot) // 10_000 + 1):
+        for some in np.array_split(hot, len(hot) // 2000 + 1):
             places = [(c, i, distinct[c][i:i + length]) for c in some for i in range(size[c] - length + 1)]
             single = pd.DataFrame(places, columns=["code", "begin", "window"]).astype({"code": int, "begin": int})
             single = single[~np.isin(start[single["code"]] + single["begin"], later)]
             found = rows.merge(single, on="code")
             yield found.assign(at=found["at"] + found["begin"], until=0)[["_id", "_text_hash", "at", "until", "window"]]
 
-    return pieces.repartitionById(shards, F.col("shard")).mapInPandas(find, FOUND)
+    return pieces.repartitionById(tasks, F.col("shard")).mapInPandas(find, FOUND)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, most: int = 0, shards: int = 0, room: int = 20_000_000) -> DataFrame:
@@ -249,14 +253,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, most: int = 0, shards: int
     """
     spark = docs.sparkSession
     texts = _rows(docs)
-    pieces, parts = shared_pieces(texts, length, most, shards)
-    found = store(repeated_ranges(pieces, length, parts, room), "repeated-ranges")
+    pieces, tasks = shared_pieces(texts, length, most, shards)
+    found = store(repeated_ranges(pieces, length, tasks, room), "repeated-ranges")
     release_shuffles(spark)
-    parts = shards or shards_for(spark, found.filter("until = 0").count())
+    tasks = shards or tasks_for(spark, found.filter("until = 0").count())
     single = found.filter("window IS NOT NULL").select(
-        F.pmod(F.xxhash64("window"), F.lit(parts)).cast("int").alias("shard"), F.lit(False).alias("hot"), "_id", "_text_hash",
+        F.pmod(F.xxhash64("window"), F.lit(tasks * TURNS)).cast("int").alias("shard"), F.lit(False).alias("hot"), "_id", "_text_hash",
         "at", F.col("window").alias("piece"))
-    ranges = found.filter("window IS NULL").unionByName(repeated_ranges(single, length, parts, room))
+    ranges = found.filter("window IS NULL").unionByName(repeated_ranges(single, length, tasks, room))
     spans = ranges.groupBy("_id", "_text_hash").agg(
         F.collect_list(F.shiftleft(F.col("at").cast("long"), 32) + F.col("until")).alias("spans"))
 

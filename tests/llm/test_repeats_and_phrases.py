@@ -89,6 +89,14 @@ def test_more_text_is_sorted_by_more_tasks(spark, monkeypatch):
     assert tasks[0] > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_a_task_sorts_its_text_in_several_turns(spark):
+    rng = random.Random(8)
+    shared = prose(rng, 400)
+    docs = repeated_text._rows(documents(spark, [(i, shared[i:]) for i in range(6)]))
+    pieces, tasks = repeated_text.shared_pieces(docs, 50, 0, 2)
+    assert tasks == 2 and pieces.select("shard").distinct().count() == 2 * repeated_text.TURNS
+
+
 def test_stretches_do_not_depend_on_neighbours_or_blocks(monkeypatch):
     rng = random.Random(5)
     texts = [t.encode() for t in ("", prose(rng, 500), "a" * 700, "", "b" * 49, prose(rng, 40), "a" * 130, "")]
