@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from shoplens.functions.stats import global_rank
 from shoplens.operators.products import with_product
 
 MONEY = "decimal(18,2)"
+CHANGE_DIMENSIONS = ("country", "category", "payment_method")
 
 
 def _by_dimension(lines: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
@@ -32,16 +34,17 @@ def with_country_and_category(done: DataFrame, shoppers: DataFrame, products: Da
 def sales_change_drivers(lines: DataFrame) -> DataFrame:
     """Each month's change in gmv, split into the effects of more orders and of larger ones.
 
-    ``lines`` are those of :func:`with_country_and_category`. A month is compared
-    with the closest earlier one that has sales. The orders effect values the change
+    ``lines`` are those of :func:`with_country_and_category`, best stored, as they are
+    read once for each dimension. A month is compared with the closest earlier one that has sales. The orders effect values the change
     in orders at the mean order value of both months, the value effect the change in
     order value at their mean number of orders; together they are the whole change.
     A group without orders in one of the months owes all of it to orders.
     """
-    dimensions = ("country", "category", "payment_method")
-    orders = lines.groupBy("year_month", "transaction_id", *dimensions).agg(F.sum("total_amount").alias("gmv"))
-    cells = _by_dimension(orders, dimensions).groupBy("dimension", "value", "year_month").agg(
-        F.sum("gmv").alias("gmv"), F.count_distinct("transaction_id").alias("orders"))
+    # One dimension after the other, so a task holds the ids of its orders once and not once for each of them.
+    cells = reduce(DataFrame.unionByName, [
+        lines.groupBy("year_month", value.alias("value")).agg(
+            F.sum("total_amount").alias("gmv"), F.count_distinct("transaction_id").alias("orders")).withColumn("dimension", F.lit(name))
+        for name, value in [("all", F.lit("all")), *((d, F.col(d)) for d in CHANGE_DIMENSIONS)]])
     in_order = Window.orderBy("year_month")
     months = lines.select("year_month").distinct().select(
         "year_month", F.lag("year_month").over(in_order).alias("_before"), F.lead("year_month").over(in_order).alias("_next"))

@@ -22,7 +22,8 @@ def _described(inp: Inputs) -> DataFrame:
 def sales_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly changes in sales by country, category and payment method, split into more and larger orders."""
     inp = Inputs(spark, data_dir).materialize("sales_change_drivers", "lines", "shoppers", "products")
-    return campaigns.sales_change_drivers(_described(inp))
+    lines = _described(inp).select("year_month", "transaction_id", "total_amount", *campaigns.CHANGE_DIMENSIONS)
+    return campaigns.sales_change_drivers(write_and_read(lines, inp.out("staged", "sales_change_drivers", "described")))
 
 
 def promotion_impact(spark: SparkSession, data_dir: str, first_day: dt.date = PROMOTION[0],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from shoplens.operators import campaigns, products
@@ -29,6 +30,13 @@ def test_a_change_is_split_between_more_and_larger_orders(spark):
     assert got["payment_method", None]["gmv"] == 60
 
 
+def test_orders_are_counted_for_one_dimension_at_a_time(spark):
+    changes = campaigns.sales_change_drivers(_lines(spark, [(1, 1, "2024-01-05", "10", "DE"), (2, 1, "2024-02-06", "10", "DE")]))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    by_order = [keys for keys in re.findall(r"keys=\[([^]]*)", plan) if "transaction_id" in keys]
+    assert by_order and not any("dimension" in keys or "country" in keys and "category" in keys for keys in by_order)
+
+
 def test_a_promotion_wins_buyers_without_earlier_orders(spark):
     first, last = dt.date(2024, 3, 10), dt.date(2024, 3, 11)
     lines = _lines(spark, [
