@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from shoplens.operators import evaluation, features, models
+from shoplens.plans import repurchase
 
 
 def labels_frame(spark, n=5000, share=0.3, seed=1):
@@ -64,3 +65,10 @@ def test_features_ignore_rows_after_as_of(spark):
     cut = F.lit("2024-02-01 00:00:00").cast("timestamp_ntz")
     f = features.transaction_features(lines, products, as_of=cut).first()
     assert f["orders"] == 1 and f["spend"] == 10.0 and f["recency_days"] == 30
+
+
+def test_features_and_labels_read_stored_purchases(spark, odd):
+    data = repurchase.RepurchaseData(spark, odd)
+    assert all("/repurchase/purchases/" in f for f in data.done.inputFiles())
+    assert data.done.exceptAll(data.inp.done().select(*data.done.columns)).isEmpty()
+    assert data.done is data.done
