@@ -7,10 +7,12 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from shoplens.functions.calendar import add_order_calendar
 from shoplens.operators import approx, cleaning, customers, evaluation, marts, products, wide
 from shoplens.plans import audits, preparation, rfm, sales
 from shoplens.plans.common import Inputs
 from shoplens.sources import raw, sinks
+from shoplens.sources.schemas import RAW_TABLES
 
 
 def test_csv_export_with_byte_order_mark_round_trips(spark, sf001):
@@ -143,3 +145,40 @@ def test_jobs_can_start_from_curated_tables(spark, sf001):
         assert sorted(map(tuple, sales.monthly_sales(spark, sf001).collect())) == want
     finally:
         spark.conf.unset("shoplens.inputs")
+
+
+def write_made_up_tables(spark, folder, products):
+    """Raw tables made up for a test: 40 lines and sessions over two months, each sent twice, and the given product ids."""
+    time = F.expr("timestamp_ntz'2024-01-20 10:00:00' + make_interval(0, 0, 0, CAST(id % 20 AS int))")
+    given = {"transaction_id": F.col("id"), "line_no": F.lit(1), "session_id": F.col("id"), "review_id": F.col("id"),
+             "customer_id": F.col("id") % 5, "transaction_ts": time, "session_start": time, "ingested_at": time,
+             "updated_at": time, "category": F.lit("Toys")}
+    for name, schema in RAW_TABLES.items():
+        rows = spark.range(40).union(spark.range(40)).withColumn("product_id", F.col("id") % 2)
+        if name == "products":
+            rows = spark.createDataFrame([(p, p) for p in products], "id long, product_id long")
+        columns = given | {"product_id": F.col("product_id")}
+        rows.select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(
+            raw.table_path(folder, name))
+
+
+def test_prepared_lines_and_sessions_are_the_clean_ones(spark, tmp_path):
+    for name, listed in (("once", [0, 1]), ("twice", [0, 0, 1])):
+        folder = str(tmp_path / name)
+        write_made_up_tables(spark, folder, listed)
+        preparation.curate_retail_tables(spark, folder)
+        inp = Inputs(spark, folder)
+        wide_lines = sinks.read_published(spark, inp.out("wide", "transactions"))
+        assert wide_lines.count() == (40 if name == "once" else 60)
+        for table, clean in (("order_lines", inp.lines), ("web_sessions", inp.sessions)):
+            stored = sinks.read_published(spark, inp.out("curated", table)).select(*clean.columns)
+            assert stored.count() == 40
+            assert stored.exceptAll(clean).isEmpty()
+
+
+def test_calendar_fields_do_not_move_with_the_rows(spark, odd):
+    lines = cleaning.current_lines(Inputs(spark, odd).raw.order_lines)
+    df = preparation.by_month(lines, "transaction_ts", add_order_calendar, cleaning.CURATED_LINE_COLUMNS)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    before, moved = plan.split("RebalancePartitions")
+    assert "weekday(" in before and "weekday(" not in moved
