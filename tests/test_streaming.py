@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.cleaning import curate_sessions, done_lines, curate_lines
 from shoplens.operators.marts import daily_sales
 from shoplens.sources.raw import read_table
-from shoplens.sources.schemas import ORDER_LINES
+from shoplens.sources.schemas import ORDER_LINES, WEB_SESSIONS
 from shoplens.sources.sinks import output_path
 from shoplens.streaming import daily_sales as sales_stream
 from shoplens.streaming import session_activity as activity_stream
@@ -66,6 +66,23 @@ def test_session_activity_stream_survives_restart(spark, odd):
     assert curate_sessions(raw).count() == got.agg(F.sum("sessions")).first()[0]
 
 
+def test_session_totals_need_no_state_and_a_repeated_trigger_counts_once(spark, tmp_path):
+    given = {"session_id": F.col("id"), "session_start": F.lit("2024-01-05 10:00:00"), "device": F.lit("mobile"), "converted": F.lit(1)}
+    rows = spark.range(40).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in WEB_SESSIONS])
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "checkpoint"))
+    rows.coalesce(1).write.parquet(landing)
+    sink = activity_stream.ActivitySink(out)
+    for batch_id in (0, 1):  # totals of an earlier stream, which the new one replaces
+        sink(rows, batch_id)
+    query = activity_stream.start_session_activity(activity_stream.session_stream(spark, landing), out, ckpt)
+    query.awaitTermination()
+    assert all(len(p.stateOperators) == 1 for p in query.recentProgress)
+    assert [tuple(r)[1:] for r in activity_stream.read_session_activity(spark, out).collect()] == [("mobile", 40, 40, 0, 0)]
+    for batch_id in (1, 1, 2, 2):
+        sink(rows, batch_id)
+    assert [tuple(r)[1:] for r in activity_stream.read_session_activity(spark, out).collect()] == [("mobile", 120, 120, 0, 0)]
+
+
 def test_moved_lines_leave_their_old_day(spark):
     root = output_path(spark, "tests", "stream_moves", uuid.uuid4().hex)
     columns = "transaction_id long, line_no int, customer_id long, transaction_ts string, total_amount string, status string, ingested_at string"
