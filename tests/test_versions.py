@@ -55,3 +55,8 @@ def test_rows_a_microsecond_apart_are_no_copies(spark):
                      "('2024-01-01 00:00:00.000002') AS t(at)")
     for kind in ("timestamp", "timestamp_ntz"):
         assert exact_copies(rows.selectExpr(f"CAST(at AS {kind}) AS at")).first()[0] == 1
+
+
+def test_rows_are_copies_if_all_values_are_equal(spark):
+    rows = spark.createDataFrame([(1, None, 0.0), (None, 1, 0.0), (1, None, -0.0), (1, 1, 0.0)], "a int, b int, c double")
+    assert exact_copies(rows).first()[0] == rows.count() - rows.distinct().count() == 1
